@@ -1,0 +1,49 @@
+"""Spark session helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+T = TypeVar("T")
+
+# No result depends on these. They let adaptive execution split skewed joins and writes, and
+# make the written files easy to read for other tools.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def build_session(
+    name: str = "ampcast", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session with the recommended settings, overridden by ``settings``."""
+    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=options)
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that their stages share the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of figures as a table that Spark can read without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
