@@ -1,0 +1,54 @@
+"""The standard names and types of a reading."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ampcast.functions import parsing
+from ampcast.functions.numeric import finite
+from ampcast.sources.tables import require_columns
+
+# Standard name -> the name under which vehicles and exports deliver the column.
+RAW_NAMES = {
+    "asset_id": "vehicle_id",
+    "timestamp": "interval_start_utc",
+    "is_plugged_in": "plugged_in",
+    "soc": "soc_percent",
+}
+CORE_COLUMNS = tuple(RAW_NAMES)
+READING_KEY = ("asset_id", "timestamp")
+READING_COLUMNS = ("seq", *CORE_COLUMNS)
+
+
+def standardize_columns(rows: DataFrame) -> DataFrame:
+    """Give the four core columns their standard names. A standard name wins over a raw one."""
+    renames = {raw: name for name, raw in RAW_NAMES.items() if name not in rows.columns}
+    return require_columns(rows.withColumnsRenamed(renames), CORE_COLUMNS)
+
+
+def cast_types(rows: DataFrame) -> DataFrame:
+    """Type the standard columns: a UTC instant, a plug state of 0 or 1, and a finite SOC.
+
+    Columns that hold text are parsed, with null for what cannot be read.
+    """
+    kinds = dict(rows.dtypes)
+    plug, soc = F.col("is_plugged_in"), F.col("soc")
+    if kinds["is_plugged_in"] == "string":
+        plug = parsing.parse_plug_state(F.trim(plug))
+    if kinds["soc"] == "string":
+        soc = parsing.parse_decimal(F.trim(soc))
+    return rows.withColumns(
+        {
+            "timestamp": _as_instant(F.col("timestamp"), kinds["timestamp"]),
+            "is_plugged_in": plug.cast("boolean").cast("int"),
+            "soc": finite(soc.cast("double")),
+        }
+    )
+
+
+def _as_instant(time: Column, kind: str) -> Column:
+    if kind == "timestamp":
+        return time
+    # Going through text reads zone-less times and dates as UTC instead of as session time.
+    return parsing.parse_timestamp(F.trim(time.cast("string")), parsing.MIXED_LAYOUTS)

@@ -1,0 +1,96 @@
+"""Listings and small bookkeeping files, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class DataFile(NamedTuple):
+    """A file's URI, size in bytes and modification time in epoch milliseconds."""
+
+    uri: str
+    size: int
+    modified: int
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, as opposed to a folder, at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's visible entries; none if the folder is missing."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not _is_hidden(name))
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """Lazily walk the visible files at or below ``path``."""
+    file_system, location = _resolve(spark, path)
+    folders = [location] if file_system.exists(location) else []
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            entry = status.getPath()
+            if _is_hidden(entry.getName()):
+                continue
+            if status.isDirectory():
+                folders.append(entry)
+            else:
+                yield DataFile(entry.toString(), status.getLen(), status.getModificationTime())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write ``value`` as a single JSON file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(f"{json.dumps(value)}\n".encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file, or None if the file is missing or was cut off."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -1,0 +1,161 @@
+"""Parquet tables that are updated in place and lose nothing when an update is stopped midway."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ampcast.operators.ranking import keep_latest
+from ampcast.sources import files
+from ampcast.sources.workspace import materialize, write_table
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A plain Parquet table in ``<path>/data``, with one writer at a time.
+
+    An update rewrites only the partitions that it touches. Their new content is first written to
+    ``<path>/staged`` and noted in ``pending.json``; only then does Spark overwrite them. If that
+    is interrupted, reads fall back on the staged copy and the next update completes the overwrite.
+    Every update can therefore simply be repeated.
+
+    Attributes:
+        spark: The session.
+        path: The table's folder.
+        partition_by: A date column that is never null, or None for a table rewritten whole.
+    """
+
+    spark: SparkSession
+    path: str
+    partition_by: str | None = None
+
+    def exists(self) -> bool:
+        """Whether a first write has been completed."""
+        return files.read_json(self.spark, f"{self.path}/schema.json") is not None
+
+    def read(self) -> DataFrame:
+        """The table as stored. Read it again after an update."""
+        pending = self._pending()
+        if pending is None:
+            return self._scan("data")
+        if not self.partition_by:
+            return self._scan("staged")
+        untouched = self._scan("data").where(~self._within(pending))
+        return untouched.unionByName(self._scan("staged"))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions in which ``rows`` fall."""
+        return self.read().where(self._within(self._partitions_of(rows)))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        if not self.exists():
+            stored = write_table(rows, f"{self.path}/data", self.partition_by)
+            files.write_json(self.spark, f"{self.path}/schema.json", stored.schema.jsonValue())
+            return
+        self._publish()
+        self._rewrite(rows, self._partitions_in("data"))
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Set the partitions that ``changes`` fall in to ``combine(stored rows, changes)``."""
+        self._publish()
+        touched = self._partitions_of(changes)
+        self._rewrite(combine(self.read().where(self._within(touched)), changes), touched)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
+        """Keep, per key, the stored or new row that is greatest in the ``precedence`` columns.
+
+        The outcome is the same for any order, grouping or repetition of the changes. The keys
+        must determine a row's partition.
+        """
+        if self.exists():
+            self.merge(changes, lambda old, new: keep_latest(old.unionByName(new), keys, precedence))
+        else:
+            self.overwrite(keep_latest(changes, keys, precedence))
+
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that match a row of ``scope`` in its columns.
+
+        Partitions whose content comes out the same are not written.
+        """
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        self._publish()
+        self._check_columns(rows)
+        rows = materialize(rows)
+        by_partition = self.partition_by in scope.columns
+        stored = self.read_partitions_of(scope) if by_partition else self.read()
+        # Adaptive execution splits these joins where one key of the scope has very many rows.
+        outgoing = stored.join(scope, scope.columns, "left_semi")
+        staying = stored.join(scope, scope.columns, "left_anti")
+        changed = self._partitions_of(_differences(outgoing, rows))
+        self._rewrite(staying.unionByName(rows).where(self._within(changed)), changed)
+
+    def _rewrite(self, rows: DataFrame, partitions: list[str]) -> None:
+        if self.partition_by and not partitions and rows.isEmpty():
+            return
+        self._check_columns(rows)
+        write_table(rows, f"{self.path}/staged", self.partition_by)
+        pending = sorted({*partitions, *self._partitions_in("staged")})
+        files.write_json(self.spark, f"{self.path}/pending.json", pending)
+        self._publish()
+
+    def _publish(self) -> None:
+        """Overwrite the pending partitions, if there are any, with their staged content."""
+        pending = self._pending()
+        if pending is None:
+            return
+        staged, data = self._scan("staged"), f"{self.path}/data"
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(data, partitionBy=self.partition_by)
+        for emptied in set(pending) - set(self._partitions_in("staged")):
+            nothing = staged.drop(self.partition_by).limit(0)
+            nothing.write.parquet(f"{data}/{self.partition_by}={emptied}", mode="overwrite")
+        files.write_json(self.spark, f"{self.path}/pending.json", None)
+
+    def _pending(self) -> list[str] | None:
+        return files.read_json(self.spark, f"{self.path}/pending.json")
+
+    def _schema(self) -> StructType:
+        stored = files.read_json(self.spark, f"{self.path}/schema.json")
+        if stored is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        return StructType.fromJson(stored)
+
+    def _check_columns(self, rows: DataFrame) -> None:
+        stored = {field.name: field.dataType.simpleString() for field in self._schema()}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{self.path} has columns {stored}, not {dict(rows.dtypes)}.")
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = self._schema()
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").select(*schema.names)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The dates in ``rows``: a list that grows with the calendar, not with the data."""
+        if not self.partition_by:
+            return []
+        dates = rows.select(self.partition_by).distinct()
+        return [row[0] for row in dates.select(F.col(self.partition_by).cast("string")).collect()]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = files.child_names(self.spark, f"{self.path}/{folder}") if self.partition_by else []
+        return [name.split("=", 1)[1] for name in names if "=" in name]
+
+    def _within(self, partitions: list[str]) -> Column:
+        if not self.partition_by:
+            return F.lit(True)
+        return F.col(self.partition_by).cast("string").isin(partitions)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that occur more often in one table than in the other."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    return signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")

@@ -1,0 +1,59 @@
+"""Intermediate results, kept where they survive the loss of any executor."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ampcast.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session in local mode, where every task sees the same disk, may go without one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="ampcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lasts as long as this application."""
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/ampcast/scratch", label)
+
+
+def write_table(rows: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet in place of any earlier table, and return them as stored.
+
+    Without a ``path`` the table goes to a scratch folder.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
+    if partition_by:
+        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = rows.write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for a result that is read more than once."""
+    return write_table(rows, None)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeping the partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
