@@ -1,0 +1,73 @@
+"""A date-partitioned training table that takes new, late and corrected readings in increments."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ampcast.operators.features import FeatureSpec, training_table
+from ampcast.sources.stored_table import StoredTable
+from ampcast.sources.workspace import materialize
+from ampcast.streaming.history import ReadingHistory, with_reading_date
+
+
+@dataclass(frozen=True)
+class FeatureStore:
+    """Holds exactly the training table of all readings applied so far, however they were cut."""
+
+    spark: SparkSession
+    path: str
+    spec: FeatureSpec = FeatureSpec()
+
+    @property
+    def features(self) -> StoredTable:
+        """The training rows, partitioned by ``reading_date``."""
+        return StoredTable(self.spark, f"{self.path}/features", "reading_date")
+
+    @property
+    def ledger(self) -> StoredTable:
+        """One row per increment that has been applied in full."""
+        return StoredTable(self.spark, f"{self.path}/applied")
+
+    def applied_until(self) -> datetime | None:
+        """The latest ``received_at`` among the applied readings."""
+        if not self.ledger.exists():
+            return None
+        return self.ledger.read().agg(F.max("last_received_at")).toArrow()[0][0].as_py()
+
+    def apply(self, increment: DataFrame) -> None:
+        """Take in readings with their ``received_at``, rewriting only the dates that change.
+
+        The ledger is written last: an increment that it lists is skipped, and any other can be
+        applied again, however far an earlier attempt came.
+        """
+        record = materialize(
+            increment.agg(
+                F.count("*").alias("rows"),
+                F.zeroifnull(F.bit_xor(F.xxhash64("seq"))).alias("checksum"),
+                F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"),
+            )
+        )
+        if self.ledger.exists() and record.subtract(self.ledger.read()).isEmpty():
+            return
+        history = ReadingHistory(self.spark, f"{self.path}/history", keep_repeats=True)
+        touched = history.add(increment.where(F.isnotnull("asset_id")))
+        # Whether a vehicle has enough rows shows within that many rows of any one of them.
+        others = self.spec.min_points - 1
+        history.refresh(
+            self.features,
+            touched,
+            self._derive,
+            before=max(self.spec.rows_back, others),
+            after=max(self.spec.horizon_steps, others),
+        )
+        self.ledger.upsert(record, ["rows", "checksum"], ["last_received_at"])
+
+    def _derive(self, readings: DataFrame) -> DataFrame:
+        seq, *others = self.spec.columns
+        rows = with_reading_date(training_table(readings, self.spec))
+        return rows.select(seq, "reading_date", *others)
