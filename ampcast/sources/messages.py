@@ -46,6 +46,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .otherwise("unreadable_time"),
     )
     is_usable = F.isnull("reason")
+    # A rejected message goes on as a single row.
+    elements = F.when(is_usable, F.col("elements")).otherwise(F.array(F.lit(None).cast("variant")))
     return (
         spread(messages)
         .withColumn("document", F.try_parse_json(sealed))
@@ -58,7 +60,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "asset_id",
             "reason",
             F.when(~is_usable, F.col("payload")).alias("content"),
-            F.posexplode_outer(F.when(is_usable, F.col("elements"))).alias("position", "element"),
+            F.posexplode(elements).alias("position", "element"),
         )
         .withColumn("time_text", _field(element, "$.timestamp", "string"))
         .withColumn("timestamp", parse_timestamp(F.col("time_text")))
@@ -76,7 +78,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The messages and elements to quarantine. A whole message has no ``position``."""
+    """The messages and elements to quarantine, each with its reason and JSON text."""
     columns = [*UPLOAD_ORDER, "received_at", "reason", "content"]
     return parsed.where(F.isnotnull("reason")).select(*columns)
 

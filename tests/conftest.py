@@ -7,6 +7,7 @@ import pytest
 
 from ampcast.operators.slicing import SLICE_ROWS_SETTING
 from ampcast.session import build_session
+from tests.builders import awkward_tables, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,13 @@ def slice_rows(spark):
     """A function that sets the slice size for one test, so that small groups get cut too."""
     yield lambda rows: spark.conf.set(SLICE_ROWS_SETTING, str(rows))
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def awkward_fleet(tmp_path_factory):
+    return write_fleet(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory):
+    return write_fleet(tmp_path_factory.mktemp("empty"))
