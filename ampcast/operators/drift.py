@@ -98,14 +98,14 @@ def seasonal_change(counts: DataFrame, threshold: float = RHYTHM_THRESHOLD) -> D
 
 def ks_distances(rows: DataFrame, features: Sequence[str], is_baseline: Column) -> DataFrame:
     """Per feature, the exact Kolmogorov-Smirnov distance between baseline rows and the others."""
-    numbers = [F.col(name).cast("double") for name in features]
+    numbers = F.array(*[F.col(name).cast("double") for name in features])
     # One row of nulls, so that every feature is reported for an empty table too.
     nulls = rows.sparkSession.range(1, numPartitions=1).drop("id")
     in_baseline = F.when(F.isnotnull("value"), F.col("is_baseline"))
     counts = (
-        rows.select(is_baseline.alias("is_baseline"), *numbers)
+        rows.select(is_baseline.alias("is_baseline"), *features)
         .unionByName(nulls, allowMissingColumns=True)
-        .unpivot("is_baseline", list(features), "feature", "value")
+        .select("is_baseline", F.posexplode(numbers).alias("feature", "value"))
         .groupBy("feature", "value")
         .agg(F.count_if(in_baseline).alias("baseline"), F.count_if(~in_baseline).alias("recent"))
     )
@@ -119,6 +119,7 @@ def ks_distances(rows: DataFrame, features: Sequence[str], is_baseline: Column)
             F.sum("recent").alias("recent_rows"),
             F.max(F.abs(baseline_share - recent_share)).alias("ks_distance"),
         )
+        .withColumn("feature", F.get(F.lit(list(features)), "feature"))
     )
 
 

@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ampcast.functions.numeric import holds
+
 # Session setting: the number of rows aimed at per slice.
 SLICE_ROWS_SETTING = "spark.ampcast.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 250_000
 # A table that fills no more slices than this is sorted sooner than it is sampled.
-MIN_SLICES = 10
+MIN_SLICES = 8
 # Beyond this many, slices grow instead. This bounds the sample and the list of cuts.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 256
@@ -48,13 +50,13 @@ class Sliced:
         rows: The input rows, plus the copies lent to neighbouring slices.
         keys: The columns that make up a group.
         order: The columns that order a group, ascending with nulls last.
-        cut_groups: The groups that were cut, or None if all groups are whole.
+        was_cut: A condition that the groups which were cut meet, or None if all are whole.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cut_groups: DataFrame | None = None
+    was_cut: Column | None = None
 
     @property
     def window(self) -> WindowSpec:
@@ -98,7 +100,7 @@ class Sliced:
             outside[f"{name}_so_far"] = F.sum(name).over(_earlier_slices())
             outside[f"{name}_total"] = F.sum(name).over(Window.partitionBy(_GROUP)) - F.col(name)
         rows = self.owned().withColumns(local)
-        if self.cut_groups is not None:
+        if self.was_cut is not None:
             sums = self._per_cut_slice(*[F.sum(name).alias(name) for name in names])
             other = F.struct(*[value.alias(name) for name, value in outside.items()])
             rows = self._attach(rows, sums, other).withColumns(
@@ -110,7 +112,7 @@ class Sliced:
         """Every row once, with nulls in ``name`` replaced by the group's last value before."""
         filled = F.last(name, ignorenulls=True)
         rows = self.owned().withColumn(name, filled.over(self.slice_so_far))
-        if self.cut_groups is not None:
+        if self.was_cut is not None:
             position = F.when(F.isnotnull(name), _position(self.keys, self.order))
             last_values = self._per_cut_slice(F.max_by(name, position).alias(name))
             rows = self._attach(rows, last_values, filled.over(_earlier_slices()))
@@ -119,13 +121,8 @@ class Sliced:
 
     def _per_cut_slice(self, *aggregates: Column) -> DataFrame:
         """One row per slice of the groups that were cut: at most two per zone."""
-        was_cut = F.struct(*self.keys) == F.col(_GROUP)
-        return (
-            self.owned()
-            .join(F.broadcast(self.cut_groups), was_cut, "left_semi")
-            .groupBy(F.struct(*self.keys).alias(_GROUP), SLICE)
-            .agg(*aggregates)
-        )
+        rows = self.owned().where(self.was_cut)
+        return rows.groupBy(F.struct(*self.keys).alias(_GROUP), SLICE).agg(*aggregates)
 
     def _attach(self, rows: DataFrame, per_slice: DataFrame, value: Column) -> DataFrame:
         """Give each row its slice's ``value`` as ``_other``; it is null in whole groups."""
@@ -177,8 +174,9 @@ def slice_groups(
         recency = F.col(version) if version else F.lit(0)
         zones = _find_zones(rows, position, recency, slice_rows, before, after, min_rows)
         if len(zones):
-            groups = spark.createDataFrame(pa.table({_GROUP: zones.field("start").field(_GROUP)}))
-            sliced = replace(sliced, rows=_route(rows, position, recency, zones), cut_groups=groups)
+            was_cut = _in_groups(keys, zones)
+            routed = _route(rows, F.when(was_cut, position), recency, zones)
+            sliced = replace(sliced, rows=routed, was_cut=was_cut)
 
     if version:
         repeated = F.lead(version).over(sliced.window).isNotNull()
@@ -242,7 +240,7 @@ def _find_zones(
         .withColumn("placements", F.transform("nearby", lambda n: _placement(n, F.col("owner"))))
         .withColumn("changes", F.col("placements") != previous)
         .where(F.col("changes") | (F.col("weight") >= samples))
-        .select("start", "newest", "placements")
+        .select("start", "newest", "placements", F.xxhash64(f"start.{_GROUP}").alias("hash"))
         # Zones past the limit would merge into the one before: a longer slice, the same result.
         .orderBy("start")
         .limit(_MAX_ZONES)
@@ -250,29 +248,37 @@ def _find_zones(
     return zones.select(F.struct("*")).toArrow().column(0).combine_chunks()
 
 
+def _in_groups(keys: Sequence[str], zones: pa.StructArray) -> Column:
+    """A cheap test that all rows of the zones' groups pass, and next to no others."""
+    return F.xxhash64(*keys).isin(zones.field("hash").unique().to_pylist())
+
+
 def _route(rows: DataFrame, position: Column, recency: Column, zones: pa.StructArray) -> DataFrame:
-    """Look up each row's zone by binary search, and emit the row once per slice that needs it."""
-    spark, starts = rows.sparkSession, zones.field("start")
+    """Look up each row's zone by binary search, and emit the row once per slice that needs it.
+
+    Rows with a null ``position`` skip the search and go to the first slice.
+    """
+    starts, depth = zones.field("start"), len(zones).bit_length()
+    levels = [starts[2**level - 1 :: 2 ** (level + 1)] for level in reversed(range(depth))]
+    all_zones, *midpoints_by_level = _constant_arrays(rows.sparkSession, [zones, *levels])
+    here, passed, zone = F.col("_position"), F.col("_passed"), F.col("_zone")
     routed = rows.withColumns({"_position": position, "_passed": F.lit(0)})
-    for level in reversed(range(len(zones).bit_length())):
-        midpoints = _constant_array(spark, starts[2**level - 1 :: 2 ** (level + 1)])
-        upper_half = F.get(midpoints, F.col("_passed")) <= F.col("_position")
-        passed = F.col("_passed") * 2 + F.when(upper_half, 1).otherwise(0)
-        routed = routed.withColumn("_passed", passed)
-    routed = routed.withColumn("_zone", F.get(_constant_array(spark, zones), F.col("_passed") - 1))
+    for midpoints in midpoints_by_level:
+        in_upper_half = holds(here >= F.get(midpoints, passed))
+        routed = routed.withColumn("_passed", passed * 2 + in_upper_half.cast("int"))
+    routed = routed.withColumn("_zone", F.get(all_zones, passed - 1))
 
     # A row that a sampled row supersedes is dropped here, so a flood of copies is never shuffled.
-    superseded = (F.col("_position") == F.col("_zone.start")) & (recency < F.col("_zone.newest"))
-    in_zone = F.col(f"_position.{_GROUP}") == F.col(f"_zone.start.{_GROUP}")
     placements = (
-        F.when(superseded, None)
-        .when(in_zone, F.col("_zone.placements"))
+        F.when((here == zone["start"]) & (recency < zone["newest"]), None)
+        .when(here[_GROUP] == zone["start"][_GROUP], zone["placements"])
         .otherwise(_first_slice_only())
     )
     return routed.select("*", F.inline(placements)).drop("_position", "_passed", "_zone")
 
 
-def _constant_array(spark: SparkSession, values: pa.Array) -> Column:
-    """``values`` as an array that each task holds once, instead of once per row."""
-    one_row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
-    return spark.createDataFrame(one_row).scalar()
+def _constant_arrays(spark: SparkSession, arrays: Sequence[pa.Array]) -> list[Column]:
+    """The arrays as expressions that each task holds once, instead of once per row."""
+    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in arrays]
+    one_row = spark.createDataFrame(pa.table(lists, [f"array_{i}" for i in range(len(lists))]))
+    return [one_row.select(name).scalar() for name in one_row.columns]

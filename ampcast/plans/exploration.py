@@ -20,12 +20,13 @@ from ampcast.operators.series import GAP_THRESHOLD, clean_readings, reading_step
 from ampcast.session import run_together
 from ampcast.sources.columns import CORE_COLUMNS
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import materialize, scratch_folder, write_table
+from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder, write_table
 
 SOC_HISTOGRAM_BINS = 50
 DELTA_HISTOGRAM_BINS = 200
 
 
+@intermediates_scope()
 def explore_fleet(
     spark: SparkSession,
     source: str,

@@ -12,10 +12,11 @@ from ampcast.sources import csv_export, csv_ingest
 from ampcast.sources.columns import READING_COLUMNS, READING_KEY
 from ampcast.sources.tables import spread
 from ampcast.sources.telemetry import read_raw, read_telemetry
-from ampcast.sources.workspace import materialize, scratch_folder, write_table
+from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder, write_table
 from ampcast.streaming.history import with_reading_date
 
 
+@intermediates_scope()
 def ingest_csv_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read CSV files with varying headers into one typed table, setting bad files and lines aside.
 

@@ -15,9 +15,10 @@ from ampcast.plans.periods import BASELINE_UNTIL
 from ampcast.sources.stored_table import StoredTable
 from ampcast.sources.tables import read_table
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import materialize, scratch_folder
+from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder
 
 
+@intermediates_scope()
 def accuracy_over_time(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Log AUC and MAE of each deployed version by week. A rerun replaces the weeks it covers."""
     return _log_weeks(_weekly_accuracy(spark, source), output)
@@ -58,6 +59,7 @@ def seasonal_change(
     return drift.seasonal_change(drift.daily_counts(read_telemetry(spark, source)), threshold)
 
 
+@intermediates_scope()
 def retraining_flags(
     spark: SparkSession,
     source: str,

@@ -14,9 +14,10 @@ from ampcast.operators.series import GAP_THRESHOLD
 from ampcast.sources import csv_ingest
 from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import materialize, write_table
+from ampcast.sources.workspace import intermediates_scope, materialize, write_table
 
 
+@intermediates_scope()
 def prepare_dataset(
     spark: SparkSession,
     source: str,
@@ -31,6 +32,7 @@ def prepare_dataset(
     return write_table(features.training_table(read_telemetry(spark, source), spec), output)
 
 
+@intermediates_scope()
 def prepare_csv_dataset(
     spark: SparkSession,
     source: str,

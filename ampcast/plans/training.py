@@ -20,7 +20,7 @@ from ampcast.plans.periods import BACKTEST_WEEKS, BASELINE_UNTIL, CUTOFF
 from ampcast.session import run_together, small_table
 from ampcast.sources.columns import READING_KEY
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import materialize, scratch_folder, write_table
+from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder, write_table
 
 # Jobs that fit several pairs take fewer, longer boosting steps by default.
 QUICK_TREES = 20
@@ -54,6 +54,7 @@ class Trial:
         return self.roc_auc >= other.roc_auc and self.mae <= other.mae
 
 
+@intermediates_scope()
 def train_models(
     spark: SparkSession,
     source: str,
@@ -66,7 +67,7 @@ def train_models(
     ``models`` is the model folder. Without it, they are kept in the shared folder for this input.
     """
     spec = BoostingSpec(trees, learning_rate)
-    dataset = _split_dataset(spark, source, HORIZON_STEPS)
+    dataset = splits.random_split(_dataset(spark, source, "seq"))
     trial = _run_trial(splits.train_rows(dataset), splits.held_out_rows(dataset), spec)
     if trial.models is None:
         raise ValueError(f"There are no complete rows to train on in {source}.")
@@ -94,10 +95,11 @@ def holdout_predictions(
     spark: SparkSession, source: str, trees: int = TREES, learning_rate: float = LEARNING_RATE
 ) -> DataFrame:
     """Train both models and put their predictions beside the truth on the held-out rows."""
-    dataset = _split_dataset(spark, source, HORIZON_STEPS)
+    dataset = splits.random_split(_dataset(spark, source, "seq", *READING_KEY))
     return _predict_held_out(dataset, BoostingSpec(trees, learning_rate))
 
 
+@intermediates_scope()
 def evaluate_models(
     spark: SparkSession,
     source: str,
@@ -111,8 +113,8 @@ def evaluate_models(
     Writes ``classification_report``, and each test row's ``predictions`` with its residual.
     """
     output = output or scratch_folder(spark, "evaluation")
-    dataset = _split_dataset(spark, source, horizon_steps)
-    predictions = _predict_held_out(dataset, BoostingSpec(trees, learning_rate))
+    dataset = _dataset(spark, source, "seq", *READING_KEY, horizon_steps=horizon_steps)
+    predictions = _predict_held_out(splits.random_split(dataset), BoostingSpec(trees, learning_rate))
     cases = write_table(predictions, f"{output}/predictions")
     write_table(metrics.classification_report(cases), f"{output}/classification_report")
     tn, fp, fn, tp = metrics.confusion_counts(cases).first()
@@ -127,6 +129,7 @@ def evaluate_models(
     return small_table(spark, [row], schema)
 
 
+@intermediates_scope()
 def weekly_backtest(
     spark: SparkSession,
     source: str,
@@ -135,7 +138,7 @@ def weekly_backtest(
     learning_rate: float = QUICK_LEARNING_RATE,
 ) -> DataFrame:
     """For each week, train only on what was known before it and measure on the week itself."""
-    dataset = materialize(training_table(read_telemetry(spark, source), target_time=True))
+    dataset = _dataset(spark, source, "timestamp", "target_timestamp")
 
     def backtest(week: date) -> tuple:
         test = _from(dataset, week).where(F.col("timestamp") < instant(week + timedelta(weeks=1)))
@@ -147,6 +150,7 @@ def weekly_backtest(
     return small_table(spark, rows, schema)
 
 
+@intermediates_scope()
 def retrain_and_promote(
     spark: SparkSession,
     source: str,
@@ -162,7 +166,7 @@ def retrain_and_promote(
     version is trained up to ``first_cutoff`` and goes live before the comparison.
     """
     registry = ModelRegistry(spark, models or scratch_folder(spark, "models"))
-    dataset = materialize(training_table(read_telemetry(spark, source), target_time=True))
+    dataset = _dataset(spark, source, "timestamp", "target_timestamp")
     validation = _from(dataset, cutoff)
 
     def train_until(moment: date | datetime) -> tuple[Trial, str | None]:
@@ -214,7 +218,7 @@ def logistic_plug_baseline(
     spark: SparkSession, source: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Fit a logistic plug model on the rows before ``cutoff``, and score all rows."""
-    dataset = _dated_dataset(spark, source, cutoff)
+    dataset = splits.chronological_split(_dataset(spark, source, "seq", "timestamp"), cutoff)
     scored = linear.logistic_forecast(splits.train_rows(dataset), dataset)
     return scored.select("seq", "split", "plug_future", "plug_probability")
 
@@ -223,7 +227,7 @@ def linear_energy_baseline(
     spark: SparkSession, source: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Fit a linear energy model on the rows before ``cutoff``, and score all rows."""
-    dataset = _dated_dataset(spark, source, cutoff)
+    dataset = splits.chronological_split(_dataset(spark, source, "seq", "timestamp"), cutoff)
     scored = linear.linear_forecast(splits.train_rows(dataset), dataset)
     return scored.select("seq", "split", "energy_to_full_future", "predicted_energy_to_full")
 
@@ -234,14 +238,13 @@ def _registry(
     return ModelRegistry(spark, models) if models else ModelRegistry.for_source(spark, source, spec)
 
 
-def _split_dataset(spark: SparkSession, source: str, horizon_steps: int) -> DataFrame:
-    rows = training_table(read_telemetry(spark, source), FeatureSpec(horizon_steps=horizon_steps))
-    return splits.random_split(materialize(rows))
-
-
-def _dated_dataset(spark: SparkSession, source: str, cutoff: datetime) -> DataFrame:
-    rows = training_table(read_telemetry(spark, source))
-    return splits.chronological_split(materialize(rows), cutoff)
+def _dataset(
+    spark: SparkSession, source: str, *columns: str, horizon_steps: int = HORIZON_STEPS
+) -> DataFrame:
+    """The training table's inputs, targets and further ``columns``, stored for several passes."""
+    spec = FeatureSpec(horizon_steps=horizon_steps)
+    rows = training_table(read_telemetry(spark, source), spec, target_time=True)
+    return materialize(rows.select(*columns, *MODEL_INPUTS, "plug_future", "energy_to_full_future"))
 
 
 def _from(dataset: DataFrame, moment: date | datetime) -> DataFrame:

@@ -19,11 +19,12 @@ from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
 from ampcast.sources.stored_table import StoredTable
 from ampcast.sources.tables import read_table
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import materialize, scratch_folder
+from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder
 from ampcast.streaming.feature_store import FeatureStore
 from ampcast.streaming.history import with_reading_date
 
 
+@intermediates_scope()
 def merge_edge_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge buffered device uploads into the stored telemetry, filling holes and correcting rows.
 

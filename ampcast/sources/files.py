@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names that Spark gives to part files and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=")
+
 
 class DataFile(NamedTuple):
     """A file's URI, size in bytes and modification time in epoch milliseconds."""
@@ -87,10 +91,25 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but an earlier Spark output, such as a mistyped input folder."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in child_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output.")
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that goes away at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

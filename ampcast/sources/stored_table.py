@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ampcast.operators.ranking import keep_latest
 from ampcast.sources import files
-from ampcast.sources.workspace import materialize, write_table
+from ampcast.sources.workspace import materialize, save_table
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         if not self.exists():
-            stored = write_table(rows, f"{self.path}/data", self.partition_by)
-            files.write_json(self.spark, f"{self.path}/schema.json", stored.schema.jsonValue())
+            save_table(rows, f"{self.path}/data", self.partition_by)
+            files.write_json(self.spark, f"{self.path}/schema.json", rows.schema.jsonValue())
             return
         self._publish()
         self._rewrite(rows, self._partitions_in("data"))
@@ -102,7 +102,7 @@ class StoredTable:
         if self.partition_by and not partitions and rows.isEmpty():
             return
         self._check_columns(rows)
-        write_table(rows, f"{self.path}/staged", self.partition_by)
+        save_table(rows, f"{self.path}/staged", self.partition_by)
         pending = sorted({*partitions, *self._partitions_in("staged")})
         files.write_json(self.spark, f"{self.path}/pending.json", pending)
         self._publish()

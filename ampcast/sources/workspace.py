@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from ampcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[files.TemporaryFolder]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -29,31 +34,55 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as this application."""
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/ampcast/scratch", label)
+    return _temporary_folder(spark, label).path
 
 
-def write_table(rows: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet in place of any earlier table, and return them as stored.
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` as Parquet in place of any earlier table."""
+    files.require_replaceable(rows.sparkSession, path)
+    if partition_by:
+        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
 
-    Without a ``path`` the table goes to a scratch folder.
-    """
+
+def write_table(rows: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
+    """Save ``rows``, to a scratch folder if there is no ``path``, and return them as stored."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
-    if partition_by:
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    save_table(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that is read more than once."""
-    return write_table(rows, None)
+    """Compute ``rows`` once, for a result that is read more than once.
+
+    It lasts until the enclosing :func:`intermediates_scope` ends, or else the application.
+    """
+    folder = _temporary_folder(rows.sparkSession, "intermediate")
+    _intermediates.get([]).append(folder)
+    return write_table(rows, folder.path)
+
+
+@contextmanager
+def intermediates_scope() -> Iterator[None]:
+    """Discard what was materialized inside, for a job or micro-batch that has stored its result."""
+    made: list[files.TemporaryFolder] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeping the partitions and their order."""
+    """Compute ``rows`` once, keeping the partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _temporary_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{shared_folder(spark)}/ampcast/scratch", label)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ampcast.operators.features import FeatureSpec, training_table
 from ampcast.sources.stored_table import StoredTable
-from ampcast.sources.workspace import materialize
+from ampcast.sources.workspace import intermediates_scope, materialize
 from ampcast.streaming.history import ReadingHistory, with_reading_date
 
 
@@ -38,6 +38,7 @@ class FeatureStore:
             return None
         return self.ledger.read().agg(F.max("last_received_at")).toArrow()[0][0].as_py()
 
+    @intermediates_scope()
     def apply(self, increment: DataFrame) -> None:
         """Take in readings with their ``received_at``, rewriting only the dates that change.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampcast.sources import csv_ingest, messages
 from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
-from ampcast.sources.workspace import write_table
+from ampcast.sources.workspace import materialize
 from ampcast.streaming.history import with_reading_date
 from ampcast.streaming.runner import StreamJob
 
@@ -29,7 +29,7 @@ def stream_ingest_messages(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = job.keep("landing", batch, batch_id)
-        parsed = write_table(messages.parse_messages(landed), f"{job.output}/last_parsed")
+        parsed = materialize(messages.parse_messages(landed))
         job.keep("quarantine", messages.rejected(parsed), batch_id)
         uploads = with_reading_date(messages.accepted(parsed))
         readings.upsert(uploads, _STORED_KEY, messages.UPLOAD_ORDER)
@@ -53,8 +53,7 @@ def stream_landing_files(
     readings = job.table("readings", "reading_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = csv_ingest.lines_of_deliveries(batch)
-        parsed = write_table(csv_ingest.parse_lines(lines), f"{job.output}/last_parsed")
+        parsed = materialize(csv_ingest.parse_lines(csv_ingest.lines_of_deliveries(batch)))
         job.keep("quarantine", csv_ingest.rejected(parsed), batch_id)
         delivered = with_reading_date(csv_ingest.accepted(parsed))
         readings.upsert(delivered, _STORED_KEY, csv_ingest.LINE_KEY)

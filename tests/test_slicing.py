@@ -55,7 +55,7 @@ def test_neighbours_are_exact(spark, keep_last, before, after, min_rows):
         ids = list({row[2] if keep_last else row[0]: row[0] for row in group}.values())
         if len(ids) >= min_rows:
             expected += zip(ids, [None] * before + ids, ids[after:] + [None] * after)
-    assert sliced.cut_groups is not None
+    assert sliced.was_cut is not None
     assert [(r["id"], r["back"], r["ahead"]) for r in records(result, "id")] == sorted(expected)
 
 
@@ -95,4 +95,4 @@ def test_neither_a_hot_key_nor_a_flood_of_copies_fills_one_slice(
 
 
 def test_a_small_table_is_left_whole(spark):
-    assert slice_groups(table(spark, skewed_rows(1)[:500]), ["key"], ["id"]).cut_groups is None
+    assert slice_groups(table(spark, skewed_rows(1)[:500]), ["key"], ["id"]).was_cut is None
