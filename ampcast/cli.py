@@ -25,8 +25,8 @@ from ampcast.plans import (
     training,
     upserts,
 )
-from ampcast.session import build_session
-from ampcast.sources.workspace import write_table
+from ampcast.runtime.session import build_session
+from ampcast.runtime.workspace import write_table
 from ampcast.streaming import fleet, forecasting, uploads
 
 _JOB_MODULES = (
@@ -66,7 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="a fleet folder, or the location of the job's input")
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ampcast.incremental.history import ReadingHistory, with_reading_date
+from ampcast.incremental.stored_table import StoredTable
 from ampcast.operators.features import FeatureSpec, training_table
-from ampcast.sources.stored_table import StoredTable
-from ampcast.sources.workspace import intermediates_scope, materialize
-from ampcast.streaming.history import ReadingHistory, with_reading_date
+from ampcast.runtime.workspace import intermediates_scope, materialize
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ampcast.operators.joins import lookup_join
 from ampcast.operators.ranking import keep_latest
-from ampcast.sources import files
-from ampcast.sources.workspace import materialize, save_table
+from ampcast.runtime import files
+from ampcast.runtime.workspace import materialize, save_table
 
 
 @dataclass(frozen=True)
@@ -74,27 +76,28 @@ class StoredTable:
         The outcome is the same for any order, grouping or repetition of the changes. The keys
         must determine a row's partition.
         """
+        latest = partial(keep_latest, keys=keys, precedence=precedence)
         if self.exists():
-            self.merge(changes, lambda old, new: keep_latest(old.unionByName(new), keys, precedence))
+            self.merge(changes, lambda stored, new: latest(stored.unionByName(new)))
         else:
-            self.overwrite(keep_latest(changes, keys, precedence))
+            self.overwrite(latest(changes))
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``scope`` in its columns.
+        """Within ``scope``, a table of distinct keys, put ``rows`` in place of the stored rows.
 
-        Partitions whose content comes out the same are not written.
+        Rows outside the scope are ignored, except by a new table, which takes them all. Partitions
+        whose content comes out the same are not written.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         self._publish()
         self._check_columns(rows)
-        rows = materialize(rows)
+        rows = lookup_join(materialize(rows), scope, scope.columns, "left_semi")
         by_partition = self.partition_by in scope.columns
         stored = self.read_partitions_of(scope) if by_partition else self.read()
-        # Adaptive execution splits these joins where one key of the scope has very many rows.
-        outgoing = stored.join(scope, scope.columns, "left_semi")
-        staying = stored.join(scope, scope.columns, "left_anti")
+        outgoing = lookup_join(stored, scope, scope.columns, "left_semi")
+        staying = lookup_join(stored, scope, scope.columns, "left_anti")
         changed = self._partitions_of(_differences(outgoing, rows))
         self._rewrite(staying.unionByName(rows).where(self._within(changed)), changed)
 

@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from ampcast.models.boosted import BoostingSpec, InputBins, ModelPair
-from ampcast.sources import files
+from ampcast.runtime import files
+from ampcast.runtime.workspace import shared_folder
 from ampcast.sources.tables import locate
-from ampcast.sources.workspace import shared_folder
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampcast.operators.slicing import slice_groups
-from ampcast.session import small_table
-from ampcast.sources.workspace import materialize
+from ampcast.runtime.session import small_table
+from ampcast.runtime.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 # Approximate quartiles are off by at most one rank in this many values.

@@ -17,7 +17,7 @@ from ampcast.functions.numeric import holds
 from ampcast.operators.preprocessing import MIN_POINTS, flag_gaps, time_diff_column
 from ampcast.operators.series import GAP_THRESHOLD, clean_series, earlier, later, raw_series
 from ampcast.operators.slicing import slice_groups
-from ampcast.sources.columns import READING_COLUMNS, READING_KEY
+from ampcast.schema import READING_COLUMNS, READING_KEY
 
 LAGS = (1, 2, 3)
 HORIZON_STEPS = 4

@@ -10,9 +10,10 @@ from ampcast.functions.clock import monday_of, utc_date
 from ampcast.functions.numeric import finite
 from ampcast.operators import metrics
 from ampcast.operators.features import HORIZON_STEPS
+from ampcast.operators.joins import lookup_join
 from ampcast.operators.ranking import keep_latest
 from ampcast.operators.series import clean_series
-from ampcast.sources.workspace import materialize
+from ampcast.runtime.workspace import materialize
 
 PREDICTIONS = ("plug_probability", "predicted_energy_to_full")
 SCORED_READING = ("asset_id", "reading_at")
@@ -70,13 +71,10 @@ def asset_accuracy(cases: DataFrame) -> DataFrame:
     """Errors per model version and vehicle; ``mae_ratio`` compares with the version's fleet MAE."""
     keys = ["model_version", "asset_id"]
     sums = materialize(metrics.error_sums(cases, keys))
-    fleet = metrics.mean_errors(sums, ["model_version"])
-    return (
-        metrics.mean_errors(sums, keys)
-        .join(fleet.select("model_version", F.col("mae").alias("fleet_mae")), "model_version")
-        .withColumn("mae_ratio", F.try_divide("mae", "fleet_mae"))
-        .drop("fleet_mae")
-    )
+    by_version = metrics.mean_errors(sums, ["model_version"])
+    fleet = by_version.select("model_version", F.col("mae").alias("fleet_mae"))
+    compared = lookup_join(metrics.mean_errors(sums, keys), fleet, ["model_version"])
+    return compared.withColumn("mae_ratio", F.try_divide("mae", "fleet_mae")).drop("fleet_mae")
 
 
 def compare_versions(cases: DataFrame) -> DataFrame:
@@ -97,7 +95,9 @@ def compare_versions(cases: DataFrame) -> DataFrame:
     )
     agree = (F.col("a.plug_class") == F.col("b.plug_class")).cast("int")
     errors = [
-        F.avg(f"{side}.{name}").alias(f"{name}_{side}") for name in ("brier", "mae") for side in "ab"
+        F.avg(f"{side}.{name}").alias(f"{name}_{side}")
+        for name in ("brier", "mae")
+        for side in ("a", "b")
     ]
     return (
         cases.where(metrics.squared_plug_error().isNotNull() & metrics.residual().isNotNull())

@@ -16,7 +16,7 @@ from ampcast.functions.clock import minutes_between
 from ampcast.functions.numeric import clamp, finite, holds
 from ampcast.operators.ranking import number_rows
 from ampcast.operators.series import GAP_THRESHOLD, earlier, raw_series, series_order
-from ampcast.sources.columns import READING_KEY
+from ampcast.schema import READING_KEY
 
 # Vehicles with fewer readings than this are too short to learn from.
 MIN_POINTS = 20

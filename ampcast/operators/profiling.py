@@ -57,6 +57,11 @@ def sampling_interval_stats(steps: DataFrame) -> DataFrame:
     return describe(steps, minutes, ["asset_id"]).drop("column_name")
 
 
+def asset_count(readings: DataFrame) -> DataFrame:
+    """One row with the exact number of vehicles in the clean series."""
+    return identified(readings).agg(F.count_distinct("asset_id").alias("asset_count"))
+
+
 def rows_per_asset(clean: DataFrame) -> DataFrame:
     """Each vehicle's number of ``readings`` and its ``asset_rank``, largest first."""
     order = [F.desc("readings"), F.asc("asset_id")]

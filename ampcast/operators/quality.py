@@ -9,8 +9,7 @@ from ampcast.functions.battery import FULL_SOC
 from ampcast.functions.numeric import finite
 from ampcast.operators.ranking import keep_latest
 from ampcast.operators.slicing import slice_groups
-from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
-from ampcast.sources.tables import require_columns
+from ampcast.schema import CORE_COLUMNS, READING_KEY, require_columns
 
 
 def _rules() -> dict[str, Column]:

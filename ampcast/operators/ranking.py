@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ampcast.sources.workspace import checkpoint
+from ampcast.runtime.workspace import checkpoint
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

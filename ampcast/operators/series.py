@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ampcast.functions.clock import minutes_between
 from ampcast.operators.ranking import keep_latest
 from ampcast.operators.slicing import Sliced, slice_groups
-from ampcast.sources.columns import READING_KEY
+from ampcast.schema import READING_KEY
 
 # A vehicle that is silent for more than this many minutes has a gap in its series.
 GAP_THRESHOLD = 240.0

@@ -131,6 +131,11 @@ class Sliced:
         return grouped.join(values, [_GROUP, SLICE], "left").drop(_GROUP)
 
 
+def wanted_slice_rows(spark: SparkSession) -> int:
+    """How many rows of one group the session wants a single task to take."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def slice_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -158,14 +163,12 @@ def slice_groups(
             in keys and order. The reach and ``min_rows`` then count kept rows.
         min_rows: Smaller groups are left out.
     """
-    spark = rows.sparkSession
     # Counting before any filter lets Parquet answer from its footers.
     total = rows.count()
     for name in required:
         rows = rows.where(F.isnotnull(name))
 
-    wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, total // MAX_SLICES + 1)
+    slice_rows = max(wanted_slice_rows(rows.sparkSession), total // MAX_SLICES + 1)
     full_order = (*order, version) if version else tuple(order)
     whole = rows.withColumns({SLICE: F.lit(0), _OWNED: F.lit(True)})
     sliced = Sliced(whole, tuple(keys), full_order)

@@ -1,4 +1,4 @@
-"""Batch jobs: each reads its tables, composes operators, writes what it has to, and returns a table.
+"""Batch jobs: each reads its tables, composes operators and returns a table.
 
 All jobs take the session and a ``source`` (see ``ampcast.sources.tables``). Those that write also
 take an ``output`` folder; without one they use a scratch folder under ``spark.checkpoint.dir``.

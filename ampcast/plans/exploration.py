@@ -17,10 +17,10 @@ from ampcast.operators import distributions, outages, profiling, quality
 from ampcast.operators.distributions import value_counts
 from ampcast.operators.ranking import top_rows
 from ampcast.operators.series import GAP_THRESHOLD, clean_readings, reading_steps, series_order
-from ampcast.session import run_together
-from ampcast.sources.columns import CORE_COLUMNS
+from ampcast.runtime.session import run_together
+from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder, write_table
+from ampcast.schema import CORE_COLUMNS
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder, write_table
 
 SOC_HISTOGRAM_BINS = 50
 DELTA_HISTOGRAM_BINS = 200
@@ -90,6 +90,11 @@ def describe_telemetry(spark: SparkSession, source: str) -> DataFrame:
     return profiling.describe_readings(_clean(spark, source))
 
 
+def asset_count(spark: SparkSession, source: str) -> DataFrame:
+    """Count the vehicles that have reported, exactly."""
+    return profiling.asset_count(read_telemetry(spark, source))
+
+
 def rows_per_asset(spark: SparkSession, source: str) -> DataFrame:
     """Show how unevenly the readings are spread over the vehicles, largest first."""
     return profiling.rows_per_asset(_clean(spark, source))

@@ -57,6 +57,8 @@ UNION ALL
 SELECT 'timestamp', * REPLACE (NULL AS std)
 FROM (SELECT {summary("epoch_us(timestamp) / 1e6")} FROM clean)"""
 
+ASSET_COUNT = f"WITH {CLEAN} SELECT count(DISTINCT asset_id) AS asset_count FROM clean"
+
 ROWS_PER_ASSET = f"""WITH {CLEAN}
 SELECT asset_id, count(*) AS readings,
     row_number() OVER (ORDER BY count(*) DESC, asset_id) AS asset_rank

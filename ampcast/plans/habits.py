@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampcast.operators import profiling, sessions
 from ampcast.operators.series import GAP_THRESHOLD, clean_readings, reading_steps
-from ampcast.sources.columns import READING_KEY
+from ampcast.schema import READING_KEY
 from ampcast.sources.telemetry import read_telemetry
 
 

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampcast.incremental.history import with_reading_date
 from ampcast.operators import preprocessing, quality
-from ampcast.session import run_together
+from ampcast.runtime.session import run_together
+from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder, write_table
+from ampcast.schema import READING_COLUMNS, READING_KEY
 from ampcast.sources import csv_export, csv_ingest
-from ampcast.sources.columns import READING_COLUMNS, READING_KEY
 from ampcast.sources.tables import spread
 from ampcast.sources.telemetry import read_raw, read_telemetry
-from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder, write_table
-from ampcast.streaming.history import with_reading_date
 
 
 @intermediates_scope()

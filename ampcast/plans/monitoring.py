@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.functions.clock import instant
+from ampcast.incremental.stored_table import StoredTable
 from ampcast.operators import drift, forecasts
 from ampcast.operators.drift import PSI_THRESHOLD, RHYTHM_THRESHOLD, RetrainingLimits
 from ampcast.operators.features import MODEL_INPUTS, training_table
 from ampcast.plans.periods import BASELINE_UNTIL
-from ampcast.sources.stored_table import StoredTable
+from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder
 from ampcast.sources.tables import read_table
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder
 
 
 @intermediates_scope()

@@ -27,7 +27,9 @@ FROM weekly LEFT JOIN ({rank_sum_auc("weekly", "model_version, week_start")})
     USING (model_version, week_start)
 GROUP BY 1, 2"""
 
-SOC_DRIFT = _stability("CASE WHEN soc < 10 THEN 0 WHEN soc >= 90 THEN 9 ELSE floor(soc / 10) END", 10)
+SOC_DRIFT = _stability(
+    "CASE WHEN soc < 10 THEN 0 WHEN soc >= 90 THEN 9 ELSE floor(soc / 10) END", 10
+)
 
 PLUG_DRIFT = _stability("hour(timestamp) + 24 * is_plugged_in", 48)
 

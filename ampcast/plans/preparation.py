@@ -11,10 +11,10 @@ from ampcast.operators import features, preprocessing
 from ampcast.operators.features import HORIZON_STEPS, LAGS, FeatureSpec
 from ampcast.operators.preprocessing import MIN_POINTS
 from ampcast.operators.series import GAP_THRESHOLD
+from ampcast.runtime.workspace import intermediates_scope, materialize, write_table
+from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.sources import csv_ingest
-from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import intermediates_scope, materialize, write_table
 
 
 @intermediates_scope()

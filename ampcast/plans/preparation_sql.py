@@ -1,14 +1,6 @@
 """What the preparation jobs return, in DuckDB SQL."""
 
-from ampcast.plans.shared_sql import (
-    CLEAN,
-    CSV_LINES,
-    PREPARED,
-    READINGS,
-    STEPS,
-    features,
-    minutes,
-)
+from ampcast.plans.shared_sql import CLEAN, CSV_LINES, PREPARED, READINGS, STEPS, features, minutes
 
 
 def _half_even(value: str, decimals: int) -> str:

@@ -15,12 +15,12 @@ from ampcast.models import linear, splits
 from ampcast.models.boosted import LEARNING_RATE, TREES, BoostingSpec, ModelPair, fit_models
 from ampcast.models.registry import ModelRegistry
 from ampcast.operators import metrics
-from ampcast.operators.features import HORIZON_STEPS, FeatureSpec, training_table
+from ampcast.operators.features import HORIZON_STEPS, MODEL_INPUTS, FeatureSpec, training_table
 from ampcast.plans.periods import BACKTEST_WEEKS, BASELINE_UNTIL, CUTOFF
-from ampcast.session import run_together, small_table
-from ampcast.sources.columns import READING_KEY
+from ampcast.runtime.session import run_together, small_table
+from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder, write_table
+from ampcast.schema import READING_KEY
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder, write_table
 
 # Jobs that fit several pairs take fewer, longer boosting steps by default.
 QUICK_TREES = 20
@@ -95,7 +95,7 @@ def holdout_predictions(
     spark: SparkSession, source: str, trees: int = TREES, learning_rate: float = LEARNING_RATE
 ) -> DataFrame:
     """Train both models and put their predictions beside the truth on the held-out rows."""
-    dataset = splits.random_split(_dataset(spark, source, "seq", *READING_KEY))
+    dataset = _dataset(spark, source, "seq", *READING_KEY)
     return _predict_held_out(dataset, BoostingSpec(trees, learning_rate))
 
 
@@ -114,7 +114,7 @@ def evaluate_models(
     """
     output = output or scratch_folder(spark, "evaluation")
     dataset = _dataset(spark, source, "seq", *READING_KEY, horizon_steps=horizon_steps)
-    predictions = _predict_held_out(splits.random_split(dataset), BoostingSpec(trees, learning_rate))
+    predictions = _predict_held_out(dataset, BoostingSpec(trees, learning_rate))
     cases = write_table(predictions, f"{output}/predictions")
     write_table(metrics.classification_report(cases), f"{output}/classification_report")
     tn, fp, fn, tp = metrics.confusion_counts(cases).first()
@@ -186,7 +186,10 @@ def retrain_and_promote(
     promoted = candidate.is_no_worse_than(current)
     if promoted:
         registry.promote(version)
-    rows = [("current", *current.figures, not promoted), ("candidate", *candidate.figures, promoted)]
+    rows = [
+        ("current", *current.figures, not promoted),
+        ("candidate", *candidate.figures, promoted),
+    ]
     schema = (
         "model_role string, train_rows bigint, validation_rows bigint, roc_auc double,"
         " mae double, is_live boolean"
@@ -264,6 +267,7 @@ def _measure(models: ModelPair | None, train_rows: int | None, test: DataFrame)
 
 
 def _predict_held_out(dataset: DataFrame, spec: BoostingSpec) -> DataFrame:
+    dataset = splits.random_split(dataset)
     models = fit_models(splits.train_rows(dataset), spec)
     return models.score(splits.held_out_rows(dataset)).select(
         "seq",

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.functions.clock import instant
-from ampcast.operators import forecasts
+from ampcast.incremental.feature_store import FeatureStore
+from ampcast.incremental.history import with_reading_date
+from ampcast.incremental.stored_table import StoredTable
+from ampcast.operators.forecasts import FORECAST_RECENCY, complete_forecasts
 from ampcast.operators.grid import SIGNAL_KEY
 from ampcast.operators.ranking import keep_latest
 from ampcast.operators.series import clean_readings
 from ampcast.plans.periods import CUTOFF
+from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder
+from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.sources import messages
-from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
-from ampcast.sources.stored_table import StoredTable
 from ampcast.sources.tables import read_table
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import intermediates_scope, materialize, scratch_folder
-from ampcast.streaming.feature_store import FeatureStore
-from ampcast.streaming.history import with_reading_date
 
 
 @intermediates_scope()
@@ -63,8 +63,8 @@ def latest_forecast_upsert(
 ) -> DataFrame:
     """Keep the serving table with each vehicle's newest complete forecast."""
     table = StoredTable(spark, output or scratch_folder(spark, "serving"))
-    log = forecasts.complete_forecasts(read_table(spark, source, "forecast_log"))
-    return _load(table, log, "scored_at", first_load_until, ["asset_id"], forecasts.FORECAST_RECENCY)
+    log = complete_forecasts(read_table(spark, source, "forecast_log"))
+    return _load(table, log, "scored_at", first_load_until, ["asset_id"], FORECAST_RECENCY)
 
 
 def grid_signal_upsert(

@@ -92,7 +92,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but an earlier Spark output, such as a mistyped input folder."""
+    """Fail unless ``path`` is free or an earlier Spark output, so that a typo destroys nothing."""
     if exists(spark, f"{path}/_SUCCESS"):
         return
     foreign = [name for name in child_names(spark, path) if not _SPARK_OUTPUT.match(name)]

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampcast.sources import files
+from ampcast.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

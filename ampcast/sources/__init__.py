@@ -1 +1 @@
-"""Reading and writing: fleet tables, CSV files, broker messages and stored results."""
+"""Reading and writing the fleet tables, CSV files and broker messages."""

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from ampcast.functions import parsing
 from ampcast.operators.ranking import number_rows
-from ampcast.sources.columns import CORE_COLUMNS, RAW_NAMES
-from ampcast.sources.tables import holds_csv, locate, read_table, spread
-from ampcast.sources.workspace import materialize
+from ampcast.runtime.workspace import materialize
+from ampcast.schema import CORE_COLUMNS, RAW_NAMES
+from ampcast.sources.tables import file_stream, holds_csv, locate, read_table, spread, stream_table
 
 LINE_KEY = ("file_id", "line_number")
 MISSING_COLUMN = "missing_column"
+_TIE_BREAKERS = 1_000_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -34,6 +35,25 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return lines_of_deliveries(read_table(spark, source, "landing_files"))
 
 
+def stream_deliveries(
+    spark: SparkSession, source: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream with one delivered file per row, from a ``landing_files`` table or a CSV folder.
+
+    In a folder, a file is known by its path, so a corrected file has to land under a new name.
+    Its ``file_id`` is its modification time, with a hash of the path to tell equal times apart.
+    """
+    location = locate(spark, source, "landing_files")
+    if not holds_csv(spark, location):
+        return stream_table(spark, source, "landing_files", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    file_id = F.unix_millis(modified) * _TIE_BREAKERS + F.pmod(F.xxhash64(path), _TIE_BREAKERS)
+    return reader.text(location, wholetext=True, recursiveFileLookup=True).select(
+        file_id.alias("file_id"), path.alias("file_name"), F.col("value").alias("csv_text")
+    )
+
+
 def lines_of_deliveries(deliveries: DataFrame) -> DataFrame:
     """Cut a table with one whole file per row into numbered lines for :func:`parse_lines`."""
     header = F.regexp_replace(F.substring_index("csv_text", "\n", 1), "\\A\ufeff", "")

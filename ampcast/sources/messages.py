@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ampcast.functions.numeric import finite
 from ampcast.functions.parsing import parse_timestamp
-from ampcast.sources.columns import CORE_COLUMNS
+from ampcast.schema import CORE_COLUMNS
 from ampcast.sources.tables import spread
 
 # Among uploads of one reading the later message wins, and within a message the later element.

@@ -7,12 +7,13 @@ folder of files. A job that reads a single table may be given that table's own l
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ampcast.sources import files
+from ampcast.runtime import files
+from ampcast.schema import require_columns
 
 SCHEMAS = {
     "telemetry": (
@@ -34,14 +35,6 @@ SCHEMAS = {
 }
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Return ``rows``, or fail before any work is done if one of ``names`` is missing."""
-    missing = [name for name in names if name not in rows.columns]
-    if missing:
-        raise ValueError(f"Missing required columns {missing}; found {rows.columns}.")
-    return rows
-
-
 def locate(spark: SparkSession, source: str, table: str) -> str:
     """Where ``table`` lies: inside the folder ``source``, or else at ``source`` itself."""
     nested = f"{str(source).rstrip('/')}/{table}.parquet"
@@ -60,6 +53,13 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return require_columns(spark.read.parquet(locate(spark, source, table)), names).select(*names)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes at most that many new files per micro-batch, or all of them."""
+    # By default Spark skips a file that was modified a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -68,13 +68,10 @@ def stream_table(
     if any(files.data_files(spark, location)):
         # A declared schema reads absent columns as nulls, so check the files that are there.
         read_table(spark, source, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, location):
         # A file stream takes a folder or a pattern, so name a single file by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    return reader.parquet(location)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(location)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.functions.parsing import MIXED_LAYOUTS
+from ampcast.runtime.workspace import materialize
+from ampcast.schema import (
+    CORE_COLUMNS,
+    READING_COLUMNS,
+    cast_types,
+    require_columns,
+    standardize_columns,
+)
 from ampcast.sources import csv_ingest
-from ampcast.sources.columns import CORE_COLUMNS, READING_COLUMNS, cast_types, standardize_columns
-from ampcast.sources.tables import holds_csv, locate, require_columns
-from ampcast.sources.workspace import materialize
+from ampcast.sources.tables import holds_csv, locate
 
 log = logging.getLogger(__name__)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ampcast.functions import clock
 from ampcast.functions.battery import energy_to_full
+from ampcast.incremental.history import ReadingHistory, with_reading_date
 from ampcast.operators import sessions
+from ampcast.operators.joins import lookup_join
 from ampcast.operators.outages import long_gaps
 from ampcast.operators.series import GAP_THRESHOLD, identified, reading_steps
-from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
-from ampcast.streaming.history import ReadingHistory, with_reading_date
+from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.streaming.runner import MAX_DELAY_HOURS, StreamJob
 
 _RECENCY = ("timestamp", "seq")
@@ -109,7 +110,7 @@ def stream_plug_sessions(
         affected = history.refresh(pieces, touched, cut_pieces, before=1, after=1)
         # A session can span any number of days, so it is put together from daily pieces.
         assets = affected.select("asset_id").distinct()
-        joined = sessions.join_pieces(pieces.read().join(assets, "asset_id", "left_semi"))
+        joined = sessions.join_pieces(lookup_join(pieces.read(), assets, ["asset_id"]))
         whole.replace(assets, with_reading_date(joined, "session_start"))
 
     job.run(job.telemetry(), handle)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampcast.incremental.history import with_reading_date
+from ampcast.runtime.workspace import materialize
+from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.sources import csv_ingest, messages
-from ampcast.sources.columns import CORE_COLUMNS, READING_KEY
-from ampcast.sources.workspace import materialize
-from ampcast.streaming.history import with_reading_date
 from ampcast.streaming.runner import StreamJob
 
 _STORED_KEY = ("reading_date", *READING_KEY)
@@ -47,7 +47,7 @@ def stream_landing_files(
 ) -> DataFrame:
     """Ingest each delivered CSV file once; the last line delivered for a reading wins.
 
-    Rejected files and lines go to ``quarantine``.
+    The source may also be a folder of CSV files. Rejected files and lines go to ``quarantine``.
     """
     job = StreamJob.create(spark, source, output, files_per_batch, every)
     readings = job.table("readings", "reading_date")
@@ -58,5 +58,5 @@ def stream_landing_files(
         delivered = with_reading_date(csv_ingest.accepted(parsed))
         readings.upsert(delivered, _STORED_KEY, csv_ingest.LINE_KEY)
 
-    job.run(job.stream("landing_files"), handle)
+    job.run(csv_ingest.stream_deliveries(spark, source, files_per_batch), handle)
     return readings.read().select(*CORE_COLUMNS, *csv_ingest.LINE_KEY)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ampcast.session import small_table
+from ampcast.runtime.session import small_table
 from ampcast.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
@@ -149,7 +149,7 @@ def _text_fields(rng, row):
 def _awkward_files(rng, dated):
     headers = [
         "vehicle_id,timestamp,plugged_in,soc_percent",
-        '﻿"asset_id",interval_start_utc,is_plugged_in,soc',
+        '\ufeff"asset_id",interval_start_utc,is_plugged_in,soc',
         "vehicle_id,timestamp,plugged_in,level",
     ]
     texts = ["", headers[0], '"vehicle_id,timestamp\nEV_a,2025-03-04 10:00:00']

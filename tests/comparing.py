@@ -1,6 +1,6 @@
 """Comparing job results with their SQL statements and with each other."""
 
-import importlib
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -17,7 +17,7 @@ JOBS = jobs()
 def statement_of(name):
     """The SQL that states a job's result, if there is any."""
     module = JOBS[name].__module__
-    statements = results_sql if ".streaming." in module else importlib.import_module(f"{module}_sql")
+    statements = results_sql if ".streaming." in module else import_module(f"{module}_sql")
     return getattr(statements, name.upper(), None)
 
 

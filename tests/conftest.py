@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ampcast.operators.slicing import SLICE_ROWS_SETTING
-from ampcast.session import build_session
+from ampcast.runtime.session import build_session
 from tests.builders import awkward_tables, write_fleet
 
 

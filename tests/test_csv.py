@@ -84,13 +84,16 @@ def test_files_split_over_many_tasks_read_like_deliveries(spark, awkward_fleet,
 
 
 def test_the_export_round_trips_any_id(spark, tmp_path):
-    ids = [*filter(None, ODD_IDS), "cr\rid", "crlf\r\nid", '""', "\tid", "null", "﻿id", "\x00id"]
+    ids = [
+        *filter(None, ODD_IDS), "cr\rid", "crlf\r\nid", '""', "\tid", "null", "\ufeffid", "\x00id"
+    ]
     rows = [(asset, 1 / 6e7 * i, i % 2, 0.1 * i) for i, asset in enumerate(ids)]
     readings = readings_of(spark, [*rows, (None, None, None, None)])
     csv_export.write_exchange_csv(readings, str(tmp_path))
     back = csv_export.read_exchange_csv(spark, str(tmp_path))
     plugged_in = F.col("is_plugged_in").cast("boolean")
-    assert_same_rows(back, readings.select("asset_id", "timestamp", plugged_in, "soc").toDF(*back.columns))
+    written = readings.select("asset_id", "timestamp", plugged_in, "soc")
+    assert_same_rows(back, written.toDF(*back.columns))
 
 
 def test_the_export_is_ordered_text_in_the_exchange_format(spark, tmp_path):

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from ampcast import cli
+from ampcast.runtime import files
+from ampcast.runtime.workspace import intermediates_scope, materialize, shared_folder, write_table
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.sources.workspace import materialize, shared_folder
 from tests.builders import at, column
 
 
@@ -47,6 +48,22 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_intermediates_and_nothing_else(spark):
+    earlier = materialize(spark.range(1))
+    with intermediates_scope():
+        intermediate = materialize(spark.range(2))
+        paths, output = intermediate.inputFiles(), write_table(intermediate, None)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert (earlier.count(), output.count()) == (1, 2)
+
+
+def test_a_folder_that_is_no_earlier_output_is_not_replaced(spark, tmp_path):
+    (notes := tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert notes.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -61,7 +61,8 @@ def test_settings_that_would_leak_the_future_are_refused(settings):
 @pytest.mark.parametrize("horizon_steps, rows", [(4, 18), (1, 21)])
 def test_lags_and_horizon_cost_a_trace_its_ends(spark, horizon_steps, rows):
     readings = readings_of(spark, [("a" if i < 25 else "b", 60 * i, 1, 50) for i in range(30)])
-    assert features.training_table(readings, FeatureSpec(horizon_steps=horizon_steps)).count() == rows
+    spec = FeatureSpec(horizon_steps=horizon_steps)
+    assert features.training_table(readings, spec).count() == rows
 
 
 def test_single_steps_add_up_to_the_training_table(spark, awkward_fleet, tmp_path):
@@ -101,6 +102,7 @@ def test_the_training_table_takes_one_scan_shuffle_and_sort(
     slice_rows(rows_per_slice)
     features.training_table(read_telemetry(spark, small_fleet)).explain()
     plan = capsys.readouterr().out
-    assert [plan.count(f"- {node} ") for node in ("FileScan", "Exchange", "Sort", "Window")] == [1] * 4
+    for node in ("FileScan", "Exchange", "Sort", "Window"):
+        assert plan.count(f"- {node} ") == 1
     assert "received_at" not in plan
     assert "IsNotNull(vehicle_id)" in plan

@@ -1,6 +1,6 @@
 """Broker messages. The payloads are made up, and some are deliberately corrupted."""
 
-from ampcast.session import small_table
+from ampcast.runtime.session import small_table
 from ampcast.sources import messages
 from ampcast.sources.tables import SCHEMAS
 from tests.builders import at, column, records
@@ -54,7 +54,7 @@ def test_a_bad_element_costs_only_itself(spark):
 
 
 def test_mistyped_values_are_not_coerced(spark):
-    values = [("true", "57"), ("false", "5.7e1"), ('"true"', '"57"'), ("1", "true"), ("null", "1e999")]
+    values = zip(["true", "false", '"true"', "1", "null"], ["57", "5.7e1", '"57"', "true", "1e999"])
     elements = [f'{{{TIME}, "plugged_in": {plug}, "soc_percent": {soc}}}' for plug, soc in values]
     rows = records(messages.accepted(parse(spark, upload(*elements))), "position")
     assert [(r["is_plugged_in"], r["soc"]) for r in rows] == [(1, 57), (0, 57), *[(None, None)] * 3]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ampcast.operators import distributions, metrics
 from ampcast.plans import exploration
 from ampcast.plans.shared_sql import READINGS, STEPS
-from ampcast.session import small_table
+from ampcast.runtime.session import small_table
 from tests.builders import column
 from tests.comparing import assert_same_rows, run_sql, statement_of
 
@@ -51,7 +51,9 @@ def test_the_report_leaves_out_a_class_that_never_occurs(spark):
 
 def test_energy_errors(spark):
     rows = [(48.0, 47.0), (45.0, 47.0), (30.0, 30.0), (None, 1.0)]
-    cases = small_table(spark, rows, "energy_to_full_future double, predicted_energy_to_full double")
+    cases = small_table(
+        spark, rows, "energy_to_full_future double, predicted_energy_to_full double"
+    )
     assert tuple(metrics.energy_errors(cases).first()) == pytest.approx((3, 1.0, (5 / 3) ** 0.5))
 
 

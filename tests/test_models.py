@@ -65,7 +65,8 @@ def trained(spark, small_fleet, tmp_path_factory):
 
 
 def test_the_default_ensembles_have_200_trees_at_a_rate_of_five_percent():
-    assert (BoostingSpec().trees, BoostingSpec().learning_rate, BoostingSpec().seed) == (200, 0.05, 42)
+    spec = BoostingSpec()
+    assert (spec.trees, spec.learning_rate, spec.seed) == (200, 0.05, 42)
 
 
 def test_the_split_is_even_and_ignores_partitioning(spark, medium_fleet):
@@ -84,7 +85,9 @@ def test_more_rows_of_the_same_kind_add_weight_but_no_cells(spark, small_fleet):
     assert_same_rows(training_cells(rows.unionAll(rows)), once)
 
 
-def test_saved_models_reproduce_the_reported_metrics(spark, small_fleet, trained, prepared, tmp_path):
+def test_saved_models_reproduce_the_reported_metrics(
+    spark, small_fleet, trained, prepared, tmp_path
+):
     folder, figures = trained
     scored = frame(scoring.batch_predict(spark, small_fleet, folder, str(tmp_path)))
     split = frame(training.train_test_split(spark, small_fleet))[["seq", "split"]]
@@ -112,7 +115,9 @@ def test_latest_readings_get_the_batch_predictions(spark, awkward_fleet, trained
         QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY timestamp DESC, seq DESC) = 1"""
     newest = spark.createDataFrame(run_sql(statement, awkward_fleet))
     expected = ModelRegistry(spark, trained[0]).load().score(newest)
-    assert_same_rows(latest.drop("timestamp"), expected.select("asset_id", "seq", "soc", *PREDICTIONS))
+    assert_same_rows(
+        latest.drop("timestamp"), expected.select("asset_id", "seq", "soc", *PREDICTIONS)
+    )
 
 
 def test_rows_without_targets_are_scored_on_request(spark, small_fleet, trained, prepared):
@@ -120,13 +125,19 @@ def test_rows_without_targets_are_scored_on_request(spark, small_fleet, trained,
     assert set(scored.seq) > set(prepared.seq)
 
 
-def test_live_scores_equal_batch_scores_after_late_readings(spark, awkward_fleet, trained, tmp_path):
+def test_live_scores_equal_batch_scores_after_late_readings(
+    spark, awkward_fleet, trained, tmp_path
+):
     telemetry = awkward_tables()["telemetry"]
     for delivery in (telemetry[::2], telemetry[1::2]):
         land(tmp_path, "telemetry", delivery)
-        live = forecasting.stream_scores(spark, str(tmp_path), str(tmp_path / "out"), models=trained[0])
+        live = forecasting.stream_scores(
+            spark, str(tmp_path), str(tmp_path / "out"), models=trained[0]
+        )
     inputs = scorable(forecasting.stream_features(spark, awkward_fleet))
-    assert_same_rows(live, ModelRegistry(spark, trained[0]).load().score(inputs).select(live.columns))
+    assert_same_rows(
+        live, ModelRegistry(spark, trained[0]).load().score(inputs).select(live.columns)
+    )
 
 
 def test_held_out_predictions_carry_class_and_residual(spark, small_fleet, trained):
@@ -146,7 +157,9 @@ def test_the_evaluation_agrees_with_the_predictions_that_it_writes(spark, small_
     assert result.roc_auc == pytest.approx(auc(cases.plug_future, cases.plug_probability))
     assert result.roc_auc >= 0.85
     assert result.accuracy == pytest.approx(report.f1["accuracy"])
-    assert (result.mae, result.rmse) == pytest.approx((mae(cases), (cases.residual**2).mean() ** 0.5))
+    assert (result.mae, result.rmse) == pytest.approx(
+        (mae(cases), (cases.residual**2).mean() ** 0.5)
+    )
 
 
 def test_a_backtest_trains_only_on_targets_known_before_its_week(spark, medium_fleet):
@@ -170,7 +183,9 @@ def test_the_better_version_goes_live_and_then_defends_its_place(spark, small_fl
     assert (current.is_live, candidate.is_live) == (not wins, wins)
     assert registry.metrics(version)["plug_model_auc"] == winner.roc_auc
 
-    second = training.retrain_and_promote(spark, small_fleet, str(tmp_path), **SINGLE_TREE).collect()
+    second = training.retrain_and_promote(spark, small_fleet, str(tmp_path), **SINGLE_TREE).collect(
+        
+    )
     assert second[0].roc_auc == pytest.approx(winner.roc_auc)
     assert second[0].is_live and registry.live_version() == version
     assert len(list((tmp_path / "versions").iterdir())) == 3
@@ -266,7 +281,9 @@ def test_the_48_hour_forecast_beats_holding_the_last_state(spark, medium_fleet):
         tolerance=pd.Timedelta(minutes=10),
         suffixes=("_held", ""),
     ).dropna()
-    plug_errors = matched[["plug_probability", "is_plugged_in_held"]].sub(matched.is_plugged_in, axis=0)
+    plug_errors = matched[["plug_probability", "is_plugged_in_held"]].sub(
+        matched.is_plugged_in, axis=0
+    )
     energy_errors = matched[["predicted_energy_to_full", "energy_held"]].sub(matched.energy, axis=0)
     (brier, held_brier), (error, held_error) = (plug_errors**2).mean(), energy_errors.abs().mean()
     assert len(matched) >= 500

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ampcast.operators import preprocessing, quality
-from ampcast.session import small_table
+from ampcast.runtime.session import small_table
 from tests.builders import at, column, readings_of, records
 
 
@@ -29,7 +29,8 @@ def time_texts(spark, texts):
 
 def test_rows_come_out_parsed_and_sorted(unsorted):
     assert dict(unsorted.dtypes)["timestamp"] == "timestamp"
-    assert [(r.seq, r.sort_position) for r in unsorted.collect()] == [(1, 1), (0, 2), (2, 3), (3, 4)]
+    positions = [(row.seq, row.sort_position) for row in unsorted.collect()]
+    assert positions == [(1, 1), (0, 2), (2, 3), (3, 4)]
 
 
 def test_time_differences_and_gaps_stay_within_a_vehicle(unsorted):
@@ -55,7 +56,9 @@ def test_readings_of_unknown_vehicles_are_not_neighbours(spark):
     assert column(rows, "time_diff_minutes") == [None, None]
 
 
-@pytest.mark.parametrize("min_points, kept", [(10, {"a": 25, "c": 19, "d": 20}), (20, {"a": 25, "d": 20})])
+@pytest.mark.parametrize(
+    "min_points, kept", [(10, {"a": 25, "c": 19, "d": 20}), (20, {"a": 25, "d": 20})]
+)
 def test_short_and_unknown_vehicles_are_dropped(spark, min_points, kept):
     lengths = {"a": 25, "b": 5, "c": 19, "d": 20, None: 20}
     rows = [(asset, 60 * i, 1, 50) for asset, length in lengths.items() for i in range(length)]
@@ -105,6 +108,7 @@ def test_impossible_and_partial_times_are_bad(spark):
 
 
 def test_strict_parsing_fails_on_bad_text_but_not_on_missing_text(spark):
-    assert preprocessing.parse_times(time_texts(spark, ["2025-03-03", "", None]), strict=True).count() == 3
+    tolerable = time_texts(spark, ["2025-03-03", "", None])
+    assert preprocessing.parse_times(tolerable, strict=True).count() == 3
     with pytest.raises(PySparkException, match="Unreadable time: yesterday"):
         preprocessing.parse_times(time_texts(spark, ["yesterday"]), strict=True).count()

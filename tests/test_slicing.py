@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ampcast.operators import slicing
+from ampcast.operators.joins import lookup_join
 from ampcast.operators.slicing import SLICE, slice_groups
-from ampcast.session import small_table
+from ampcast.runtime.session import small_table
 from tests.builders import records
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -70,7 +72,9 @@ def test_running_sums_span_the_slices(spark):
 
 
 def test_forward_fill_reaches_over_slices_without_values(spark):
-    rows = [(i, key, time, value if i % 150 == 0 else None) for i, key, time, value in skewed_rows(5)]
+    rows = [
+        (i, key, time, value if i % 150 == 0 else None) for i, key, time, value in skewed_rows(5)
+    ]
     result = slice_groups(table(spark, rows), ["key"], ["time", "id"]).forward_fill("value")
     expected = {}
     for group in ordered_groups(rows):
@@ -79,7 +83,9 @@ def test_forward_fill_reaches_over_slices_without_values(spark):
     assert {row["id"]: row["value"] for row in records(result)} == expected
 
 
-@pytest.mark.parametrize("ordering", [{"order": ["time", "id"]}, {"order": ["time"], "version": "id"}])
+@pytest.mark.parametrize(
+    "ordering", [{"order": ["time", "id"]}, {"order": ["time"], "version": "id"}]
+)
 def test_neither_a_hot_key_nor_a_flood_of_copies_fills_one_slice(
     spark, monkeypatch, slice_rows, ordering
 ):
@@ -89,10 +95,25 @@ def test_neither_a_hot_key_nor_a_flood_of_copies_fills_one_slice(
         "id", "if(id % 3 < 2, -1, id % 500) AS key", "if(id % 3 = 0, 7, id) AS time"
     )
     sliced = slice_groups(rows, ["key"], **ordering, before=3, after=4)
-    largest, total = sliced.rows.groupBy("key", SLICE).count().agg(F.max("count"), F.sum("count")).first()
+    sizes = sliced.rows.groupBy("key", SLICE).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert largest < 4_000
     assert total < 1.1 * 90_000
 
 
-def test_a_small_table_is_left_whole(spark):
-    assert slice_groups(table(spark, skewed_rows(1)[:500]), ["key"], ["id"]).was_cut is None
+@pytest.mark.parametrize("extra_rows, is_cut", [(0, False), (1, True)])
+def test_only_a_table_of_more_than_a_few_slices_is_cut(spark, extra_rows, is_cut):
+    rows = table(spark, skewed_rows(1)[: slicing.MIN_SLICES * 60 + extra_rows])
+    assert (slice_groups(rows, ["key"], ["id"]).was_cut is not None) == is_cut
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("small_keys, is_salted", [(3, False), (30, True)])
+def test_a_lookup_join_equals_a_plain_join(spark, capsys, how, small_keys, is_salted):
+    rows = table(spark, skewed_rows(6))
+    keys = ["hot", None, "unused", *[f"small{i}" for i in range(small_keys)]]
+    lookup = small_table(spark, enumerate(keys), "label int, key string")
+    joined = lookup_join(rows, lookup, ["key"], how)
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == is_salted
+    assert_same_rows(joined, rows.join(lookup, ["key"], how))

@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from ampcast.session import small_table
-from ampcast.sources.stored_table import StoredTable
+from ampcast.incremental.stored_table import StoredTable
+from ampcast.runtime.session import small_table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
 FIRST_ROWS = [("a", MONDAY, 1), ("b", MONDAY, 1), ("a", TUESDAY, 1)]
@@ -41,8 +41,9 @@ def table(spark, tmp_path):
 
 def test_an_upsert_keeps_the_greatest_row_and_other_dates(spark, table, tmp_path):
     untouched = files_of(tmp_path, TUESDAY)
-    table.upsert(rows(spark, ("a", MONDAY, 2), ("b", MONDAY, 0), ("c", WEDNESDAY, 1)), KEYS, ["version"])
-    assert content(table) == [("a", MONDAY, 2), ("a", TUESDAY, 1), ("b", MONDAY, 1), ("c", WEDNESDAY, 1)]
+    newer, older, added = ("a", MONDAY, 2), ("b", MONDAY, 0), ("c", WEDNESDAY, 1)
+    table.upsert(rows(spark, newer, older, added), KEYS, ["version"])
+    assert content(table) == [newer, ("a", TUESDAY, 1), ("b", MONDAY, 1), added]
     assert files_of(tmp_path, TUESDAY) == untouched
 
 
@@ -60,7 +61,9 @@ def test_overwriting_leaves_nothing_behind(spark, any_table):
     assert content(any_table) == []
 
 
-def test_a_stop_while_old_files_are_already_gone_loses_nothing(spark, any_table, tmp_path, monkeypatch):
+def test_a_stop_while_old_files_are_already_gone_loses_nothing(
+    spark, any_table, tmp_path, monkeypatch
+):
     publish = StoredTable._publish
 
     def stop_midway(self):

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ampcast.sources import files
+from ampcast.runtime import files
 from ampcast.streaming import fleet, uploads
 from tests.builders import DAY, at, awkward_tables, column, land
 from tests.comparing import JOBS, assert_same_rows, run_sql, statement_of
@@ -73,7 +73,9 @@ def test_batches_restarts_and_failures_do_not_show(interrupted_runs, name):
 
 def test_rows_over_two_days_late_are_set_aside(spark, tmp_path):
     delays = [2 * DAY, 2 * DAY + 1 / 60]
-    land(tmp_path, "telemetry", [(i, "a", at(i), True, 5.0, at(i + d)) for i, d in enumerate(delays)])
+    land(
+        tmp_path, "telemetry", [(i, "a", at(i), True, 5.0, at(i + d)) for i, d in enumerate(delays)]
+    )
     windows = fleet.stream_fleet_windows(spark, str(tmp_path), str(tmp_path / "out"))
     assert column(windows, "readings", "window_start") == [1]
     assert column(spark.read.parquet(str(tmp_path / "out" / "too_late")), "seq") == [1]
@@ -92,3 +94,12 @@ def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path):
     assert fleet.stream_latest_state(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
     land(tmp_path, "telemetry", [(1, "a", at(0), True, 5.0, at(0))])
     assert fleet.stream_latest_state(spark, str(tmp_path), str(tmp_path / "out")).count() == 1
+
+
+def test_a_folder_of_csv_files_is_watched_like_a_table(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for number, (name, soc) in enumerate([("z.csv", 50), ("a.csv", 51)]):
+        lines = [f"a,{at(minute).isoformat()},1,{soc}" for minute in (number, number + 1)]
+        (landing / name).write_text("\n".join(["asset_id,timestamp,plugged_in,soc", *lines]))
+        readings = uploads.stream_landing_files(spark, str(landing), str(tmp_path / "out"))
+    assert column(readings, "soc", "timestamp") == [50, 51, 51]

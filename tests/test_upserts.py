@@ -5,15 +5,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ampcast.incremental.feature_store import FeatureStore
+from ampcast.incremental.stored_table import StoredTable
 from ampcast.plans import monitoring, upserts, upserts_sql
-from ampcast.sources.stored_table import StoredTable
 from ampcast.sources.telemetry import read_telemetry
-from ampcast.streaming.feature_store import FeatureStore
 from tests.builders import DAY, at, awkward_tables, column, land, write_fleet
 from tests.comparing import JOBS, assert_same_rows, run_sql, statement_of
 
 
-@pytest.mark.parametrize("name", ["merge_edge_uploads", "latest_forecast_upsert", "grid_signal_upsert"])
+@pytest.mark.parametrize(
+    "name", ["merge_edge_uploads", "latest_forecast_upsert", "grid_signal_upsert"]
+)
 def test_a_second_run_changes_nothing(spark, awkward_fleet, tmp_path, name):
     JOBS[name](spark, awkward_fleet, str(tmp_path))
     again = JOBS[name](spark, awkward_fleet, str(tmp_path))
@@ -31,7 +33,9 @@ def test_a_rerun_replaces_its_weeks_and_keeps_the_others(spark, awkward_fleet, t
     assert_same_rows(rerun, expected)
 
 
-def test_the_feature_store_survives_a_random_cut_and_a_stop(spark, awkward_fleet, tmp_path, monkeypatch):
+def test_the_feature_store_survives_a_random_cut_and_a_stop(
+    spark, awkward_fleet, tmp_path, monkeypatch
+):
     readings = read_telemetry(spark, awkward_fleet, ["received_at"])
     held_back = F.col("seq").isin(random.Random(3).sample(column(readings, "seq"), 40))
     store = FeatureStore(spark, str(tmp_path))
@@ -45,13 +49,16 @@ def test_the_feature_store_survives_a_random_cut_and_a_stop(spark, awkward_fleet
         store.apply(readings.where(held_back))
     for _ in range(2):
         store.apply(readings.where(held_back))
-    assert_same_rows(store.features.read(), run_sql(upserts_sql.FEATURE_STORE_REFRESH, awkward_fleet))
+    assert_same_rows(
+        store.features.read(), run_sql(upserts_sql.FEATURE_STORE_REFRESH, awkward_fleet)
+    )
     assert column(store.ledger.read(), "rows", "rows") == [40, readings.count() - 40]
 
 
 def test_late_rows_rewrite_only_the_dates_that_they_change(spark, tmp_path):
     def day_of(asset, day, count):
-        return [(asset, at(day * DAY + 10 * i), True, 50.0 + i, at(day * DAY + 600)) for i in range(count)]
+        start = day * DAY
+        return [(asset, at(start + 10 * i), True, 50.0 + i, at(start + 600)) for i in range(count)]
 
     history = [row for day in (0, 1, 5, 9) for row in day_of("steady", day, 12)]
     history += day_of("short", 2, 19)
