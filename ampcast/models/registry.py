@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ampcast.models.boosted import BoostingSpec, InputBins, ModelPair
 from ampcast.runtime import files
@@ -33,7 +34,9 @@ class ModelRegistry:
         cls, spark: SparkSession, source: str, spec: BoostingSpec = BoostingSpec()
     ) -> ModelRegistry:
         """The registry in the shared folder that belongs to exactly these files and settings."""
-        inputs = sorted(files.data_files(spark, locate(spark, source, "telemetry")))
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(locate(spark, source, "telemetry"))
+        inputs = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
         fingerprint = hashlib.sha256(repr((inputs, spec, InputBins())).encode()).hexdigest()
         return cls(spark, f"{shared_folder(spark)}/ampcast/models/{fingerprint[:24]}")
 

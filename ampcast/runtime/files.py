@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -14,14 +13,6 @@ from pyspark.sql import SparkSession
 _SPARK_OUTPUT = re.compile(r"part-|\w+=")
 
 
-class DataFile(NamedTuple):
-    """A file's URI, size in bytes and modification time in epoch milliseconds."""
-
-    uri: str
-    size: int
-    modified: int
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -52,8 +43,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
-    """Lazily walk the visible files at or below ``path``."""
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one visible file at or below ``path``, if there is any."""
     file_system, location = _resolve(spark, path)
     folders = [location] if file_system.exists(location) else []
     while folders:
@@ -61,10 +52,10 @@ def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
             entry = status.getPath()
             if _is_hidden(entry.getName()):
                 continue
-            if status.isDirectory():
-                folders.append(entry)
-            else:
-                yield DataFile(entry.toString(), status.getLen(), status.getModificationTime())
+            if status.isFile():
+                return entry.getName()
+            folders.append(entry)
+    return None
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

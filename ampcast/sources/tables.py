@@ -43,8 +43,8 @@ def locate(spark: SparkSession, source: str, table: str) -> str:
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a CSV file or a folder of them, compressed or not."""
-    first = next(files.data_files(spark, location), None)
-    return re.search(r"(?i)\.csv(\.\w+)?$", first.uri if first else location) is not None
+    name = files.any_data_file(spark, location) or location
+    return re.search(r"(?i)\.csv(\.\w+)?$", name) is not None
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_table(
 ) -> DataFrame:
     """One of the tables in :data:`SCHEMAS` as a stream that picks up each of its files once."""
     location = locate(spark, source, table)
-    if any(files.data_files(spark, location)):
+    if files.any_data_file(spark, location):
         # A declared schema reads absent columns as nulls, so check the files that are there.
         read_table(spark, source, table)
     if files.is_file(spark, location):
