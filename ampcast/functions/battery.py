@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ampcast.functions.numeric import clamp
 
-FULL_SOC = 100.0
+# The working range of a battery.
 LOWEST_WORKING_SOC = 5.0
+FULL_SOC = 100.0
+
 SOC_BINS = 10
 PLUG_THRESHOLD = 0.5
 

@@ -17,19 +17,20 @@ from ampcast.functions.numeric import finite
 MISSING_MARKERS = ("", "NaN", "n/a")
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
+_YEAR = r"(?!0000)\d{4}"
+_DATE_AND_TIME = rf"{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 # Layouts that carry no offset and are read as UTC: Spark datetime pattern -> shape of the text.
 ISO_LAYOUTS = {
-    "yyyyMMdd'T'HHmmss": r"\d{8}T\d{6}",
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyyMMdd'T'HHmmss": rf"{_YEAR}\d\d\d\dT\d\d\d\d\d\d",
+    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
 }
 MIXED_LAYOUTS = {
     **ISO_LAYOUTS,
-    "MM/dd/yyyy HH:mm:ss": r"\d\d/\d\d/\d{4} \d\d:\d\d:\d\d",
-    "yyyy/MM/dd HH:mm:ss": r"\d{4}/\d\d/\d\d \d\d:\d\d:\d\d",
-    "dd MMM yyyy HH:mm:ss": r"\d\d [A-Za-z]{3} \d{4} \d\d:\d\d:\d\d",
+    "MM/dd/yyyy HH:mm:ss": rf"\d\d/\d\d/{_YEAR} \d\d:\d\d:\d\d",
+    "yyyy/MM/dd HH:mm:ss": rf"{_YEAR}/\d\d/\d\d \d\d:\d\d:\d\d",
+    "dd MMM yyyy HH:mm:ss": rf"\d\d [A-Za-z]{{3}} {_YEAR} \d\d:\d\d:\d\d",
 }
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from ampcast.incremental.history import ReadingHistory, with_reading_date
 from ampcast.incremental.stored_table import StoredTable
 from ampcast.operators.features import FeatureSpec, training_table
+from ampcast.operators.series import raw_series
+from ampcast.runtime import files
 from ampcast.runtime.workspace import intermediates_scope, materialize
 
 
@@ -45,6 +48,7 @@ class FeatureStore:
         The ledger is written last: an increment that it lists is skipped, and any other can be
         applied again, however far an earlier attempt came.
         """
+        self._pin_spec()
         record = materialize(
             increment.agg(
                 F.count("*").alias("rows"),
@@ -55,7 +59,7 @@ class FeatureStore:
         )
         if self.ledger.exists() and record.subtract(self.ledger.read()).isEmpty():
             return
-        history = ReadingHistory(self.spark, f"{self.path}/history", keep_repeats=True)
+        history = ReadingHistory(self.spark, f"{self.path}/history")
         touched = history.add(increment.where(F.isnotnull("asset_id")))
         # Whether a vehicle has enough rows shows within that many rows of any one of them.
         others = self.spec.min_points - 1
@@ -68,7 +72,18 @@ class FeatureStore:
         )
         self.ledger.upsert(record, ["rows", "checksum"], ["last_received_at"])
 
+    def _pin_spec(self) -> None:
+        """Note the settings of a new store, and refuse to mix others into an existing one."""
+        path, wanted = f"{self.path}/spec.json", {**asdict(self.spec), "lags": list(self.spec.lags)}
+        pinned = files.read_json(self.spark, path)
+        if pinned is None:
+            files.write_json(self.spark, path, wanted)
+        elif pinned != wanted:
+            raise ValueError(f"{self.path} was built with {pinned}, not {wanted}.")
+
     def _derive(self, readings: DataFrame) -> DataFrame:
         seq, *others = self.spec.columns
-        rows = with_reading_date(training_table(readings, self.spec))
+        # Repeated readings stay, but a row that the history holds twice counts once.
+        each_row_once = partial(raw_series, version="seq")
+        rows = with_reading_date(training_table(readings, self.spec, view=each_row_once))
         return rows.select(seq, "reading_date", *others)

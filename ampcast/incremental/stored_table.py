@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from ampcast.operators.joins import lookup_join
 from ampcast.operators.ranking import keep_latest
 from ampcast.runtime import files
+from ampcast.runtime.session import small_table
 from ampcast.runtime.workspace import materialize, save_table
 
 
@@ -23,7 +24,7 @@ class StoredTable:
     An update rewrites only the partitions that it touches. Their new content is first written to
     ``<path>/staged`` and noted in ``pending.json``; only then does Spark overwrite them. If that
     is interrupted, reads fall back on the staged copy and the next update completes the overwrite.
-    Every update can therefore simply be repeated.
+    An interrupted update can therefore simply be repeated.
 
     Attributes:
         spark: The session.
@@ -39,19 +40,19 @@ class StoredTable:
         """Whether a first write has been completed."""
         return files.read_json(self.spark, f"{self.path}/schema.json") is not None
 
-    def read(self) -> DataFrame:
-        """The table as stored. Read it again after an update."""
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table as stored, or only the given ISO dates of it. Read again after an update."""
         pending = self._pending()
         if pending is None:
-            return self._scan("data")
+            return self._scan("data", partitions)
         if not self.partition_by:
             return self._scan("staged")
-        untouched = self._scan("data").where(~self._within(pending))
-        return untouched.unionByName(self._scan("staged"))
+        untouched = self._scan("data", partitions).where(~self._within(pending))
+        return untouched.unionByName(self._scan("staged", partitions))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` fall."""
-        return self.read().where(self._within(self._partitions_of(rows)))
+        return self.read(self._partitions_of(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -62,13 +63,22 @@ class StoredTable:
         self._publish()
         self._rewrite(rows, self._partitions_in("data"))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without rewriting any. Unlike other updates, a repeat adds them again."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        self._publish()
+        self._check_columns(rows)
+        save_table(rows, f"{self.path}/data", self.partition_by, mode="append")
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Set the partitions that ``changes`` fall in to ``combine(stored rows, changes)``."""
         self._publish()
         touched = self._partitions_of(changes)
-        self._rewrite(combine(self.read().where(self._within(touched)), changes), touched)
+        self._rewrite(combine(self.read(touched), changes), touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
         """Keep, per key, the stored or new row that is greatest in the ``precedence`` columns.
@@ -93,6 +103,7 @@ class StoredTable:
             return
         self._publish()
         self._check_columns(rows)
+        scope = materialize(scope)
         rows = lookup_join(materialize(rows), scope, scope.columns, "left_semi")
         by_partition = self.partition_by in scope.columns
         stored = self.read_partitions_of(scope) if by_partition else self.read()
@@ -137,9 +148,17 @@ class StoredTable:
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has columns {stored}, not {dict(rows.dtypes)}.")
 
-    def _scan(self, folder: str) -> DataFrame:
-        schema = self._schema()
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").select(*schema.names)
+    def _scan(self, folder: str, partitions: Sequence[str] | None = None) -> DataFrame:
+        schema, root = self._schema(), f"{self.path}/{folder}"
+        paths = [root]
+        if self.partition_by and partitions is not None:
+            # Naming the folders spares Spark the listing of all the others.
+            present = sorted({*partitions} & {*self._partitions_in(folder)})
+            paths = [f"{root}/{self.partition_by}={value}" for value in present]
+        if not paths:
+            return small_table(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*paths).select(*schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The dates in ``rows``: a list that grows with the calendar, not with the data."""

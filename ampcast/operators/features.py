@@ -6,8 +6,9 @@ The single steps can be applied one by one to any table of readings. :func:`feat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from ampcast.functions import battery, clock
 from ampcast.functions.numeric import holds
 from ampcast.operators.preprocessing import MIN_POINTS, flag_gaps, time_diff_column
 from ampcast.operators.series import GAP_THRESHOLD, clean_series, earlier, later, raw_series
-from ampcast.operators.slicing import slice_groups
+from ampcast.operators.slicing import Sliced, slice_groups
 from ampcast.schema import READING_COLUMNS, READING_KEY
 
+# How many rows back the SOC lags look, and how many rows ahead the targets lie.
 LAGS = (1, 2, 3)
 HORIZON_STEPS = 4
+# How far ahead a target lies when it is set by the clock, and how much later it may come.
+HORIZON_MINUTES = 15.0
+TARGET_DELAY_MINUTES = 10.0
 
 # What both models see, and all they see.
 MODEL_INPUTS = ("soc", "soc_delta", "hour", "day_of_week", "soc_lag_1", "soc_lag_2", "soc_lag_3")
@@ -111,6 +116,7 @@ def feature_table(
     readings: DataFrame,
     spec: FeatureSpec = FeatureSpec(),
     *,
+    view: Callable[..., Sliced] = raw_series,
     supplied_gap_flag: bool = False,
     target_time: bool = False,
 ) -> DataFrame:
@@ -119,10 +125,11 @@ def feature_table(
     Args:
         readings: The readings.
         spec: Thresholds, lags and horizon.
+        view: The series to work on, such as ``raw_series`` or ``clean_series``.
         supplied_gap_flag: Whether to obey the readings' own ``gap_flag`` instead of deriving it.
         target_time: Whether to add ``target_timestamp``, the time of the reading with the targets.
     """
-    series = raw_series(
+    series = view(
         readings,
         before=spec.rows_back,
         after=spec.horizon_steps,
@@ -147,10 +154,10 @@ def feature_table(
 
 
 def training_table(
-    readings: DataFrame, spec: FeatureSpec = FeatureSpec(), *, target_time: bool = False
+    readings: DataFrame, spec: FeatureSpec = FeatureSpec(), **options: Any
 ) -> DataFrame:
-    """The rows of :func:`feature_table` that have every feature and target."""
-    return feature_table(readings, spec, target_time=target_time).dropna(subset=spec.columns)
+    """The rows of :func:`feature_table`, with its ``options``, that lack no feature or target."""
+    return feature_table(readings, spec, **options).dropna(subset=spec.columns)
 
 
 def scorable(features: DataFrame) -> DataFrame:
@@ -202,8 +209,8 @@ def gap_safe_features(
 
 def timed_targets(
     readings: DataFrame,
-    horizon_minutes: float = 15,
-    max_delay_minutes: float = 10,
+    horizon_minutes: float = HORIZON_MINUTES,
+    max_delay_minutes: float = TARGET_DELAY_MINUTES,
     usable: Column | None = None,
 ) -> DataFrame:
     """Give each clean reading the targets of the first one at least ``horizon_minutes`` later.

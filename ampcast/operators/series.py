@@ -7,7 +7,7 @@ arrived last; reports use it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -36,37 +36,15 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return keep_latest(identified(readings), READING_KEY, ["seq"])
 
 
-def raw_series(
-    readings: DataFrame,
-    *,
-    before: int = 0,
-    after: int = 0,
-    required: Sequence[str] = (),
-    min_rows: int = 1,
-) -> Sliced:
-    """The raw series, ready for windows that reach ``before`` rows back and ``after`` ahead."""
-    return slice_groups(
-        readings,
-        ["asset_id"],
-        ["timestamp", "seq"],
-        before=before,
-        after=after,
-        required=required,
-        min_rows=min_rows,
-    )
-
-
-def clean_series(readings: DataFrame, *, before: int = 0, after: int = 0) -> Sliced:
-    """The clean series, ready for windows that reach ``before`` rows back and ``after`` ahead."""
-    return slice_groups(
-        readings,
-        ["asset_id"],
-        ["timestamp"],
-        before=before,
-        after=after,
-        required=READING_KEY,
-        version="seq",
-    )
+def raw_series(readings: DataFrame, **options: Any) -> Sliced:
+    """The raw series, ready for windows. See ``slice_groups`` for the ``options``."""
+    return slice_groups(readings, ["asset_id"], ["timestamp", "seq"], **options)
+
+
+def clean_series(readings: DataFrame, **options: Any) -> Sliced:
+    """The clean series, ready for windows. See ``slice_groups`` for the ``options``."""
+    options = {**options, "required": READING_KEY, "version": "seq"}
+    return slice_groups(readings, ["asset_id"], ["timestamp"], **options)
 
 
 def earlier(name: str, rows: int, window: WindowSpec) -> Column:

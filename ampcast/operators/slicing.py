@@ -228,7 +228,7 @@ def _find_zones(
     the slices that get its rows, and ``newest`` is the highest version sampled at ``start``.
     """
     samples = min(SAMPLES_PER_SLICE, slice_rows)
-    in_order = Window.partitionBy(f"start.{_GROUP}").orderBy("start")
+    in_order = Window.partitionBy(_GROUP).orderBy("start")
     passed = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     may_cut = F.row_number().over(in_order) > max(before, min_rows, 1)
     owner = F.when(may_cut, F.floor(passed / samples)).otherwise(0).cast("int")
@@ -236,14 +236,16 @@ def _find_zones(
     previous = F.coalesce(F.lag("placements").over(in_order), _first_slice_only())
     zones = (
         rows.sample(samples / slice_rows, seed=0)
-        .groupBy(position.alias("start"))
-        .agg(F.count("*").alias("weight"), F.max(recency).alias("newest"))
+        .select(position[_GROUP].alias(_GROUP), position.alias("start"), recency.alias("recency"))
+        .repartition(_GROUP)
+        .groupBy(_GROUP, "start")
+        .agg(F.count("*").alias("weight"), F.max("recency").alias("newest"))
         .withColumn("owner", owner)
         .withColumn("nearby", nearby)
         .withColumn("placements", F.transform("nearby", lambda n: _placement(n, F.col("owner"))))
         .withColumn("changes", F.col("placements") != previous)
         .where(F.col("changes") | (F.col("weight") >= samples))
-        .select("start", "newest", "placements", F.xxhash64(f"start.{_GROUP}").alias("hash"))
+        .select("start", "newest", "placements", F.xxhash64(_GROUP).alias("hash"))
         # Zones past the limit would merge into the one before: a longer slice, the same result.
         .orderBy("start")
         .limit(_MAX_ZONES)

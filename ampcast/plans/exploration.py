@@ -22,6 +22,7 @@ from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_
 from ampcast.schema import CORE_COLUMNS
 from ampcast.sources.telemetry import read_telemetry
 
+# The resolution of the distributions of SOC and of its changes.
 SOC_HISTOGRAM_BINS = 50
 DELTA_HISTOGRAM_BINS = 200
 

@@ -90,7 +90,10 @@ def gap_safe_features(
 
 
 def targets_15_minutes(
-    spark: SparkSession, source: str, horizon_minutes: float = 15, max_delay_minutes: float = 10
+    spark: SparkSession,
+    source: str,
+    horizon_minutes: float = features.HORIZON_MINUTES,
+    max_delay_minutes: float = features.TARGET_DELAY_MINUTES,
 ) -> DataFrame:
     """Label each reading with the state a fixed time later, despite irregular sampling."""
     rows = features.timed_targets(read_telemetry(spark, source), horizon_minutes, max_delay_minutes)

@@ -37,13 +37,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _temporary_folder(spark, label).path
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` as Parquet in place of any earlier table."""
+def save_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite"
+) -> None:
+    """Write ``rows`` as Parquet, by default in place of any earlier table."""
     files.require_replaceable(rows.sparkSession, path)
     if partition_by:
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
         rows = rows.hint("rebalance", partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
 
 

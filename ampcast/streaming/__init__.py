@@ -2,7 +2,7 @@
 
 Readings arrive days late, out of order and corrected, and no result may depend on where batches
 happen to end. Watermarks and per-key state cannot offer that, and would put a fast logger's whole
-buffer in one task. So each micro-batch is upserted into stored tables instead, and only the rows
+buffer in one task. So each micro-batch is added to stored tables instead, and only the rows
 that it can affect are derived anew, by the same operators that the batch jobs use. Every step can
 be repeated, which turns Spark's replay after a failure into exactly-once results.
 

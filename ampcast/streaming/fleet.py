@@ -13,7 +13,8 @@ from ampcast.incremental.history import ReadingHistory, with_reading_date
 from ampcast.operators import sessions
 from ampcast.operators.joins import lookup_join
 from ampcast.operators.outages import long_gaps
-from ampcast.operators.series import GAP_THRESHOLD, identified, reading_steps
+from ampcast.operators.series import GAP_THRESHOLD, clean_readings, identified, reading_steps
+from ampcast.runtime.workspace import materialize
 from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.streaming.runner import MAX_DELAY_HOURS, StreamJob
 
@@ -131,19 +132,22 @@ def stream_fleet_windows(
     window_start = clock.period_start("timestamp", clock.MINUTES_PER_QUARTER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = with_reading_date(job.timely(batch, batch_id, max_delay_hours))
-        readings.upsert(arrived, ["reading_date", *READING_KEY], ["seq"])
-        days = readings.read_partitions_of(arrived)
-        totals = days.groupBy("reading_date", window_start.alias("window_start")).agg(
+        timely = job.timely(batch, batch_id, max_delay_hours)
+        arrived = with_reading_date(timely).withColumn("window_start", window_start)
+        readings.append(arrived)
+        touched = materialize(arrived.select("reading_date", "window_start").distinct())
+        current = lookup_join(readings.read_partitions_of(touched), touched, touched.columns)
+        by_window = clean_readings(current).groupBy("window_start")
+        totals = by_window.agg(
             F.count("*").alias("readings"),
             F.count_distinct("asset_id").alias("assets"),
             F.avg("is_plugged_in").alias("plug_share"),
             F.avg("soc").alias("mean_soc"),
         )
-        windows.replace(arrived.select("reading_date").distinct(), totals)
+        windows.replace(touched.select("window_start"), totals)
 
     job.run(job.telemetry(), handle)
-    return windows.read().drop("reading_date")
+    return windows.read()
 
 
 def _is_silent(latest: DataFrame, gap_threshold: float) -> Column:

@@ -290,6 +290,13 @@ def test_the_48_hour_forecast_beats_holding_the_last_state(spark, medium_fleet):
     assert brier < held_brier
     assert error <= 1.5 * held_error
 
+    errors = pd.concat([plug_errors**2, energy_errors.abs()], axis=1).groupby(
+        (matched.step + 3) // 4
+    )
+    report = frame(scoring.forecast_48h_accuracy(spark, medium_fleet)).set_index("lead_hour")
+    assert report.n.to_dict() == errors.size().to_dict()
+    assert report.sort_index().drop(columns="n").values == pytest.approx(errors.mean().values)
+
 
 def test_the_48_hour_forecast_ignores_readings_after_the_cutoff(spark, awkward_fleet, tmp_path):
     telemetry, cutoff = awkward_tables()["telemetry"], pd.Timestamp("2025-03-20", tz="UTC")

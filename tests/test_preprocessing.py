@@ -91,6 +91,7 @@ def test_every_time_layout_gives_the_same_instant(spark):
 def test_impossible_and_partial_times_are_bad(spark):
     bad = [
         "2025-02-30 10:00:00",
+        "0000-01-01 00:00:00",
         "2025-03-03 24:00:00",
         "2025/03/03 24:00:00",
         "2025-03-03 23:59:60",

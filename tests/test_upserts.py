@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ampcast.incremental.feature_store import FeatureStore
 from ampcast.incremental.stored_table import StoredTable
+from ampcast.operators.features import FeatureSpec
 from ampcast.plans import monitoring, upserts, upserts_sql
 from ampcast.sources.telemetry import read_telemetry
 from tests.builders import DAY, at, awkward_tables, column, land, write_fleet
@@ -53,6 +54,8 @@ def test_the_feature_store_survives_a_random_cut_and_a_stop(
         store.features.read(), run_sql(upserts_sql.FEATURE_STORE_REFRESH, awkward_fleet)
     )
     assert column(store.ledger.read(), "rows", "rows") == [40, readings.count() - 40]
+    with pytest.raises(ValueError, match="was built with"):
+        FeatureStore(spark, str(tmp_path), FeatureSpec(gap_threshold=60)).apply(readings)
 
 
 def test_late_rows_rewrite_only_the_dates_that_they_change(spark, tmp_path):
