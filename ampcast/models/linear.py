@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampcast.functions.battery import energy_to_full
@@ -23,35 +23,37 @@ def persistence_forecast(rows: DataFrame) -> DataFrame:
 
 def logistic_forecast(train: DataFrame, rows: DataFrame) -> DataFrame:
     """Fit an unpenalized logistic regression on ``train``; add ``plug_probability`` to ``rows``."""
-    model = LogisticRegression(labelCol="plug_future").fit(_with_design(_require_rows(train)))
-    probability = vector_to_array(F.col("probability"))[1].alias("plug_probability")
-    return model.transform(_with_design(rows)).select(*rows.columns, probability)
+    model = LogisticRegression(labelCol="plug_future").fit(_with_features(train))
+    return rows.withColumn("plug_probability", 1 / (1 + F.exp(-_linear_term(model))))
 
 
 def linear_forecast(train: DataFrame, rows: DataFrame) -> DataFrame:
     """Fit least squares on ``train``; add ``predicted_energy_to_full`` to ``rows``."""
-    estimator = LinearRegression(
-        labelCol="energy_to_full_future", predictionCol="predicted_energy_to_full", solver="normal"
-    )
-    model = estimator.fit(_with_design(_require_rows(train)))
-    return model.transform(_with_design(rows)).drop("features")
-
-
-def _require_rows(train: DataFrame) -> DataFrame:
-    if train.isEmpty():
-        raise ValueError("There are no complete rows to train on.")
-    return train
+    estimator = LinearRegression(labelCol="energy_to_full_future", solver="normal")
+    model = estimator.fit(_with_features(train))
+    return rows.withColumn("predicted_energy_to_full", _linear_term(model))
 
 
-def _with_design(rows: DataFrame) -> DataFrame:
-    """Add six regressors that span the same linear functions as the seven model inputs.
+def _regressors() -> list[Column]:
+    """Six regressors that span the same linear functions as the seven model inputs.
 
     ``soc_delta`` is ``soc`` minus ``soc_lag_1``, and all four SOC levels are nearly equal. One
     level and three successive differences are independent, so the solvers converge in few passes.
     """
-    regressors = [
+    return [
         *map(F.col, ("soc", "soc_delta", "hour", "day_of_week")),
         F.col("soc_lag_1") - F.col("soc_lag_2"),
         F.col("soc_lag_2") - F.col("soc_lag_3"),
     ]
-    return rows.withColumn("features", array_to_vector(F.array(*regressors)))
+
+
+def _with_features(train: DataFrame) -> DataFrame:
+    if train.isEmpty():
+        raise ValueError("There are no complete rows to train on.")
+    return train.withColumn("features", array_to_vector(F.array(*_regressors())))
+
+
+def _linear_term(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The fitted function as plain arithmetic, which is far cheaper than a vector per row."""
+    terms = zip(model.coefficients.toArray().tolist(), _regressors(), strict=True)
+    return sum((weight * regressor for weight, regressor in terms), F.lit(model.intercept))
