@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ampcast.functions.clock import instant
 from ampcast.models import linear, splits
-from ampcast.models.boosted import LEARNING_RATE, TREES, BoostingSpec, ModelPair, fit_models
+from ampcast.models.boosted import DEPTH, LEARNING_RATE, TREES, BoostingSpec, ModelPair, fit_models
 from ampcast.models.registry import ModelRegistry
 from ampcast.operators import metrics
 from ampcast.operators.features import HORIZON_STEPS, MODEL_INPUTS, FeatureSpec, training_table
@@ -23,7 +23,7 @@ from ampcast.schema import READING_KEY
 from ampcast.sources.telemetry import read_telemetry
 
 # Jobs that fit several pairs take fewer, longer boosting steps by default.
-QUICK_TREES = 20
+QUICK_TREES = 10
 QUICK_LEARNING_RATE = 0.3
 
 
@@ -61,12 +61,13 @@ def train_models(
     models: str | None = None,
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """Train both models, measure them on held-out rows, and make them the live version.
 
     ``models`` is the model folder. Without it, they are kept in the shared folder for this input.
     """
-    spec = BoostingSpec(trees, learning_rate)
+    spec = BoostingSpec(trees, learning_rate, depth)
     dataset = splits.random_split(_dataset(spark, source, "seq"))
     trial = _run_trial(splits.train_rows(dataset), splits.held_out_rows(dataset), spec)
     if trial.models is None:
@@ -107,6 +108,7 @@ def evaluate_models(
     horizon_steps: int = 1,
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """Train both models without saving them, and report their quality on the held-out rows.
 
@@ -114,7 +116,7 @@ def evaluate_models(
     """
     output = output or scratch_folder(spark, "evaluation")
     dataset = _dataset(spark, source, "seq", *READING_KEY, horizon_steps=horizon_steps)
-    predictions = _predict_held_out(dataset, BoostingSpec(trees, learning_rate))
+    predictions = _predict_held_out(dataset, BoostingSpec(trees, learning_rate, depth))
     cases = write_table(predictions, f"{output}/predictions")
     write_table(metrics.classification_report(cases), f"{output}/classification_report")
     tn, fp, fn, tp = metrics.confusion_counts(cases).first()

@@ -57,6 +57,7 @@ def stream_deliveries(
 def lines_of_deliveries(deliveries: DataFrame) -> DataFrame:
     """Cut a table with one whole file per row into numbered lines for :func:`parse_lines`."""
     header = F.regexp_replace(F.substring_index("csv_text", "\n", 1), "\\A\ufeff", "")
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
     return (
         spread(deliveries)
         .withColumn("header", split_fields(_without_return(header)))
@@ -69,6 +70,8 @@ def lines_of_deliveries(deliveries: DataFrame) -> DataFrame:
             "layout",
             _without_return(F.col("col")).alias("line"),
         )
+        # Parsing costs far more than cutting, so the lines of a long file go to many tasks.
+        .repartition(max(cores, deliveries.rdd.getNumPartitions()), *LINE_KEY)
     )
 
 
