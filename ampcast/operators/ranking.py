@@ -18,9 +18,14 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str])
     Null keys equal each other. Being an aggregation, this thins out a key with very many rows
     before the shuffle.
     """
-    rank = F.struct(*precedence) if len(precedence) > 1 else F.col(precedence[0])
-    values = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    values = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in keys]
+    by_key = rows.groupBy(*keys)
+    if len(precedence) == 1:
+        # Without structs, Spark can aggregate by hashing instead of sorting.
+        latest = by_key.agg(*[F.max_by(name, precedence[0]).alias(name) for name in values])
+    else:
+        latest = by_key.agg(F.max(F.struct(*values)).alias("_row")).select(*keys, "_row.*")
+    return latest.select(*rows.columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ampcast.plans.shared_sql import CLEAN, PREPARED
 from ampcast.plans.training import Trial
 from ampcast.sources.telemetry import read_telemetry
 from ampcast.streaming import forecasting
-from tests.builders import awkward_tables, land, write_fleet
+from tests.builders import at, awkward_tables, land, write_fleet
 from tests.comparing import assert_same_rows, run_sql
 
 FEW_TREES = {"trees": 6, "learning_rate": 0.3}
@@ -69,6 +69,23 @@ def test_the_default_ensembles_have_200_trees_at_a_rate_of_five_percent():
     assert (spec.trees, spec.learning_rate, spec.seed) == (200, 0.05, 42)
 
 
+def test_a_strict_daily_rhythm_is_learnt_despite_odd_rows(spark, tmp_path):
+    rows = []
+    for vehicle in range(8):
+        soc = 40.0 + vehicle
+        for quarter in range(192):
+            plugged = not 6 <= quarter // 4 % 24 < 18
+            soc += 1 if plugged else -1
+            rows.append((f"EV_{vehicle}", at(15 * quarter), plugged, soc))
+    rows += [rows[50], (None, at(0), True, 5.0), ("EV_1", None, None, None)]
+    rows += [("EV_2", at(100), True, float("nan")), ("EV_short", at(0), True, 50.0)]
+    source = write_fleet(tmp_path, telemetry=[(seq, *row, at(0)) for seq, row in enumerate(rows)])
+    figures = training.train_models(spark, source, str(tmp_path / "models"), **FEW_TREES).first()
+    no_change = training.persistence_baseline(spark, source).first()
+    assert figures.plug_model_auc > 0.99
+    assert figures.energy_model_mae < no_change.energy_mae / 10
+
+
 def test_the_split_is_even_and_ignores_partitioning(spark, medium_fleet):
     split = training.train_test_split(spark, medium_fleet)
     reshuffled = splits.random_split(split.drop("split").repartition(13))
