@@ -173,13 +173,18 @@ def slice_groups(
     whole = rows.withColumns({SLICE: F.lit(0), _OWNED: F.lit(True)})
     sliced = Sliced(whole, tuple(keys), full_order)
     if total > MIN_SLICES * slice_rows:
-        position = _position(keys, order)
-        recency = F.col(version) if version else F.lit(0)
-        zones = _find_zones(rows, position, recency, slice_rows, before, after, min_rows)
+        marks = {
+            _GROUP: F.struct(*keys),
+            "_position": _position(keys, order),
+            "_version": F.col(version) if version else F.lit(0),
+        }
+        zones = _find_zones(rows, marks, slice_rows, before, after, min_rows)
         if len(zones):
-            was_cut = _in_groups(keys, zones)
-            routed = _route(rows, F.when(was_cut, position), recency, zones)
-            sliced = replace(sliced, rows=routed, was_cut=was_cut)
+            # Other groups may share a hash and pass this test too; they are still left whole.
+            hashes = zones.field("_position").field("_hash").unique()
+            was_cut = F.xxhash64(*keys).isin(hashes.to_pylist())
+            marked = rows.withColumns({name: F.when(was_cut, mark) for name, mark in marks.items()})
+            sliced = replace(sliced, rows=_route(marked, zones).drop(*marks), was_cut=was_cut)
 
     if version:
         repeated = F.lead(version).over(sliced.window).isNotNull()
@@ -194,8 +199,8 @@ def slice_groups(
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A struct that sorts by group, and within a group as :attr:`Sliced.window` does."""
-    fields = [F.struct(*keys).alias(_GROUP)]
+    """A struct, quick to compare, that sorts by the group's hash and then as the window does."""
+    fields = [F.xxhash64(*keys).alias("_hash")]
     for name in order:
         fields += [F.isnull(name).alias(f"_no_{name}"), F.col(name)]
     return F.struct(*fields)
@@ -215,8 +220,7 @@ def _first_slice_only() -> Column:
 
 def _find_zones(
     rows: DataFrame,
-    position: Column,
-    recency: Column,
+    marks: Mapping[str, Column],
     slice_rows: int,
     before: int,
     after: int,
@@ -224,11 +228,11 @@ def _find_zones(
 ) -> pa.StructArray:
     """Sample ``rows`` and list, in order, the stretches of large groups that are placed alike.
 
-    A zone runs from its ``start`` to the next zone or the end of the group. ``placements`` names
-    the slices that get its rows, and ``newest`` is the highest version sampled at ``start``.
+    A zone runs from its position to the next zone or the end of the group. ``placements`` names
+    the slices that get its rows, and ``newest`` is the highest version sampled at its position.
     """
     samples = min(SAMPLES_PER_SLICE, slice_rows)
-    in_order = Window.partitionBy(_GROUP).orderBy("start")
+    in_order = Window.partitionBy("_hash", _GROUP).orderBy("_position")
     passed = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     may_cut = F.row_number().over(in_order) > max(before, min_rows, 1)
     owner = F.when(may_cut, F.floor(passed / samples)).otherwise(0).cast("int")
@@ -236,38 +240,37 @@ def _find_zones(
     previous = F.coalesce(F.lag("placements").over(in_order), _first_slice_only())
     zones = (
         rows.sample(samples / slice_rows, seed=0)
-        .select(position[_GROUP].alias(_GROUP), position.alias("start"), recency.alias("recency"))
-        .repartition(_GROUP)
-        .groupBy(_GROUP, "start")
-        .agg(F.count("*").alias("weight"), F.max("recency").alias("newest"))
+        .withColumns(dict(marks))
+        .withColumn("_hash", F.col("_position._hash"))
+        .repartition("_hash")
+        .groupBy("_hash", _GROUP, "_position")
+        .agg(F.count("*").alias("weight"), F.max("_version").alias("newest"))
         .withColumn("owner", owner)
         .withColumn("nearby", nearby)
         .withColumn("placements", F.transform("nearby", lambda n: _placement(n, F.col("owner"))))
         .withColumn("changes", F.col("placements") != previous)
         .where(F.col("changes") | (F.col("weight") >= samples))
-        .select("start", "newest", "placements", F.xxhash64(_GROUP).alias("hash"))
+        # The zones of two groups with one hash would interleave, so only one of them is cut.
+        .withColumn("is_cut", F.col(_GROUP) == F.min(_GROUP).over(Window.partitionBy("_hash")))
+        .where("is_cut")
+        .select(_GROUP, "_position", "newest", "placements")
         # Zones past the limit would merge into the one before: a longer slice, the same result.
-        .orderBy("start")
+        .orderBy("_position")
         .limit(_MAX_ZONES)
     )
     return zones.select(F.struct("*")).toArrow().column(0).combine_chunks()
 
 
-def _in_groups(keys: Sequence[str], zones: pa.StructArray) -> Column:
-    """A cheap test that all rows of the zones' groups pass, and next to no others."""
-    return F.xxhash64(*keys).isin(zones.field("hash").unique().to_pylist())
-
-
-def _route(rows: DataFrame, position: Column, recency: Column, zones: pa.StructArray) -> DataFrame:
+def _route(marked: DataFrame, zones: pa.StructArray) -> DataFrame:
     """Look up each row's zone by binary search, and emit the row once per slice that needs it.
 
-    Rows with a null ``position`` skip the search and go to the first slice.
+    Rows without a position skip the search and go to the first slice.
     """
-    starts, depth = zones.field("start"), len(zones).bit_length()
+    starts, depth = zones.field("_position"), len(zones).bit_length()
     levels = [starts[2**level - 1 :: 2 ** (level + 1)] for level in reversed(range(depth))]
-    all_zones, *midpoints_by_level = _constant_arrays(rows.sparkSession, [zones, *levels])
+    all_zones, *midpoints_by_level = _constant_arrays(marked.sparkSession, [zones, *levels])
     here, passed, zone = F.col("_position"), F.col("_passed"), F.col("_zone")
-    routed = rows.withColumns({"_position": position, "_passed": F.lit(0)})
+    routed = marked.withColumn("_passed", F.lit(0))
     for midpoints in midpoints_by_level:
         in_upper_half = holds(here >= F.get(midpoints, passed))
         routed = routed.withColumn("_passed", passed * 2 + in_upper_half.cast("int"))
@@ -275,11 +278,11 @@ def _route(rows: DataFrame, position: Column, recency: Column, zones: pa.StructA
 
     # A row that a sampled row supersedes is dropped here, so a flood of copies is never shuffled.
     placements = (
-        F.when((here == zone["start"]) & (recency < zone["newest"]), None)
-        .when(here[_GROUP] == zone["start"][_GROUP], zone["placements"])
-        .otherwise(_first_slice_only())
+        F.when(~holds(F.col(_GROUP) == zone[_GROUP]), _first_slice_only())
+        .when((here == zone["_position"]) & (F.col("_version") < zone["newest"]), None)
+        .otherwise(zone["placements"])
     )
-    return routed.select("*", F.inline(placements)).drop("_position", "_passed", "_zone")
+    return routed.select("*", F.inline(placements)).drop("_passed", "_zone")
 
 
 def _constant_arrays(spark: SparkSession, arrays: Sequence[pa.Array]) -> list[Column]:

@@ -4,6 +4,7 @@ import random
 from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ampcast.operators import slicing
@@ -61,6 +62,20 @@ def test_neighbours_are_exact(spark, keep_last, before, after, min_rows):
     assert [(r["id"], r["back"], r["ahead"]) for r in records(result, "id")] == sorted(expected)
 
 
+def test_groups_that_share_a_hash_stay_apart(spark):
+    # Spark's hash skips nulls, so the keys (7, null) and (null, 7) collide.
+    rows = spark.range(2000).selectExpr(
+        "id", "if(id % 3 = 0, 7, null) AS a", "if(id % 3 = 0, null, 7) AS b"
+    )
+    sliced = slice_groups(rows, ["a", "b"], ["id"], before=2)
+    plain = Window.partitionBy("a", "b").orderBy("id")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    assert_same_rows(
+        sliced.with_columns({"back": F.lag("id", 2).over(sliced.window)}).result(),
+        rows.withColumn("back", F.lag("id", 2).over(plain)),
+    )
+
+
 def test_running_sums_span_the_slices(spark):
     rows = skewed_rows(4)
     result = slice_groups(table(spark, rows), ["key"], ["time", "id"]).running_sums("value")
