@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ampcast.operators.slicing import MAX_SLICES, wanted_slice_rows
+from ampcast.runtime.workspace import materialize
 
-# A lookup table is broadcast if it has no more rows than this share of a slice.
+# A lookup table is broadcast if it has no more rows than this share of a slice, nor more bytes.
 _BROADCAST_SHARE = 0.2
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def lookup_join(
@@ -18,35 +21,43 @@ def lookup_join(
 ) -> DataFrame:
     """Join without sending all rows of a hot key, such as a depot or a fast logger, to one task.
 
-    A lookup table that counts as small is broadcast. Otherwise ``rows`` are counted by key, each
+    A lookup table that measures as small is broadcast. Otherwise ``rows`` are counted by key, each
     hot key is salted in proportion to its size, and its lookup row is repeated once per salt.
 
     Args:
         rows: The large side. It is read twice unless the lookup table is small.
-        lookup: One row of bounded size per key. It is counted first.
+        lookup: One row per key. It is measured first.
         keys: The columns to join on.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    slice_rows = wanted_slice_rows(spark)
-    if lookup.count() <= slice_rows * _BROADCAST_SHARE:
+    keys, slice_rows = list(keys), wanted_slice_rows(rows.sparkSession)
+    if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # A key that is not among this many largest holds too small a share to hold up a stage.
-    hot_keys = (
+    hot_keys = materialize(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / slice_rows).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(MAX_SLICES)
-        .toArrow()
     )
-    if not hot_keys.num_rows:
+    if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
-    hot = F.broadcast(spark.createDataFrame(hot_keys))
+    hot = F.broadcast(hot_keys)
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SLICES))
     salt = F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     salted = rows.join(hot, keys, "left").select(*rows.columns, salt)
     repeated = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether ``table`` is small in rows and, if their length can vary, in bytes too."""
+    if table.count() > wanted_slice_rows(table.sparkSession) * _BROADCAST_SHARE:
+        return False
+    if all(isinstance(field.dataType, NumericType) for field in table.schema):
+        return True
+    written_out = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return (table.agg(written_out).first()[0] or 0) <= MAX_BROADCAST_BYTES

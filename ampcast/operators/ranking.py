@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +36,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """All rows in ``order``, which must have no ties, numbered from 1 in a column ``name``.
 
     The rows are sorted in parallel ranges. A row's number is its place in its range plus the
-    sizes of the ranges before; only those sizes, one per shuffle partition, are collected.
+    sizes of the ranges before; only those sizes, one per shuffle partition, are broadcast.
     """
     place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ordered = checkpoint(rows.orderBy(*order).withColumns(place))
     extents = ordered.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last"))
-    ranges = extents.toArrow().sort_by("_range")
-    shifts = pc.subtract(pc.cumulative_sum(ranges["rows"]), ranges["last"])
-    lookup = rows.sparkSession.createDataFrame(
-        pa.table({"_range": ranges["_range"], "_shift": shifts})
-    )
+    shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("last")
+    lookup = extents.select("_range", shift.alias("_shift"))
     number = F.col("_id") + F.col("_shift")
     return ordered.join(F.broadcast(lookup), "_range").select(*rows.columns, number.alias(name))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,22 +12,21 @@ from ampcast.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_intermediates: ContextVar[list[files.TemporaryFolder]] = ContextVar("intermediates")
+# What each open scope has stored so far, outermost first.
+_scopes: ContextVar[tuple[list[files.TemporaryFolder], ...]] = ContextVar("scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session in local mode, where every task sees the same disk, may go without one.
+    Only a session in local mode, where every task sees the same disk, may go without one. It uses
+    a folder in the warehouse, which the next session finds again.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="ampcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return folder.rstrip("/")
 
 
@@ -57,13 +55,15 @@ def write_table(rows: DataFrame, path: str | None, partition_by: str | None = No
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute ``rows`` once, for a result that is read more than once.
 
-    It lasts until the enclosing :func:`intermediates_scope` ends, or else the application.
+    It lasts until the enclosing :func:`intermediates_scope` ends, or else the application. With
+    ``outlive_scope`` it belongs to the next scope further out.
     """
     folder = _temporary_folder(rows.sparkSession, "intermediate")
-    _intermediates.get([]).append(folder)
+    if scopes := _scopes.get()[:-1] if outlive_scope else _scopes.get():
+        scopes[-1].append(folder)
     return write_table(rows, folder.path)
 
 
@@ -71,18 +71,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 def intermediates_scope() -> Iterator[None]:
     """Discard what was materialized inside, for a job or micro-batch that has stored its result."""
     made: list[files.TemporaryFolder] = []
-    outer = _intermediates.set(made)
+    outer = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _intermediates.reset(outer)
+        _scopes.reset(outer)
         for folder in made:
             folder.discard()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark cut lineage in the shared folder, unless it has a checkpoint folder already."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping the partitions and their order."""
-    shared_folder(rows.sparkSession)
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

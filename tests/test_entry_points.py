@@ -65,6 +65,6 @@ def test_a_folder_that_is_no_earlier_output_is_not_replaced(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
