@@ -58,16 +58,21 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write ``value`` as a single JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write ``content`` as a single file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(f"{json.dumps(value)}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write ``value`` as a single JSON file."""
+    write_bytes(spark, path, f"{json.dumps(value)}\n".encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file, or None if the file is missing or was cut off."""
     file_system, location = _resolve(spark, path)
