@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ampcast.llm import licenses, line_dedup, mixing
+from ampcast.llm import embedding_dedup, jaccard_join, licenses, line_dedup, mixing, suffix_dedup
 from ampcast.llm.tables import read_table
 
 # The sources, in code point order, weigh 3, 1, 2, 3, ... in a mix half as large again as they are.
@@ -24,3 +25,24 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), **MIX)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the one kept of its group."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 or more, and its class."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to repeats of 400 bytes or more, and a digest of what stays."""
+    return suffix_dedup.dedup_substrings(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

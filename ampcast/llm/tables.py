@@ -49,6 +49,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def sampled(ids: DataFrame, key: str, max_rows: int) -> Column:
+    """A condition on ``key`` that at most ``max_rows`` of the distinct ``ids`` meet, at random.
+
+    Being a plain filter, it thins a table out before any of its wide columns are shuffled.
+    """
+    draw = F.xxhash64(key)
+    lowest = ids.select(draw.alias("draw")).orderBy("draw").limit(max_rows)
+    return draw <= F.lit(lowest.agg(F.max("draw")).first()[0])
+
+
 def words_of(text: Column) -> Column:
     """The runs of letters, marks and digits in ``text``, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
