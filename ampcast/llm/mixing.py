@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ampcast.llm.tables import one_row_per_id, store, stored
+from ampcast.llm.tables import join_by_id, one_row_per_id, store, stored
 from ampcast.operators.joins import lookup_join
 from ampcast.operators.ranking import number_rows
 
@@ -87,7 +87,7 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the result of :func:`mix_sources` takes it."""
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(mix.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    taken = join_by_id(rows, mix.where("copies > 0").select("doc_id", "copies"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampcast.llm import embedding_dedup, jaccard_join, licenses, line_dedup, mixing, suffix_dedup
+from ampcast.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    suffix_dedup,
+    toxicity,
+)
 from ampcast.llm.tables import read_table
+from ampcast.llm.tokenizer import Tokenizer
+from ampcast.runtime.workspace import scratch_folder
 
 # The sources, in code point order, weigh 3, 1, 2, 3, ... in a mix half as large again as they are.
 MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_copies": 2}
+LABEL_FOLDS = 5
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,11 +35,6 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes from each document."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), **MIX)
-
-
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.9 or more, and the one kept of its group."""
     return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
@@ -37,6 +45,29 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def packed_sequences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the documents as packed token matrices, and return the sequences as read back."""
+    return pack_and_read(read_table(spark, folder, "documents"), output)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark, and which."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    scores = toxicity.fit_toxicity(docs, training_labels(spark, folder)).score(docs)
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from each document."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"), **MIX)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to repeats of 400 bytes or more, and a digest of what stays."""
     return suffix_dedup.dedup_substrings(read_table(spark, folder, "documents")).select(
@@ -46,3 +77,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learnt from; one fold is held out to measure the result."""
+    return read_table(spark, folder, "labels").where(~_is_held_out())
+
+
+def pack_and_read(docs: DataFrame, output: str | None = None) -> DataFrame:
+    """Pack ``docs`` with the default vocabulary into ``output``, or else into a scratch folder."""
+    output = output or scratch_folder(docs.sparkSession, "packed")
+    packing.write_packed(docs, output, Tokenizer.from_file())
+    return packing.read_packed(docs.sparkSession, output)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0

@@ -72,6 +72,13 @@ def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
     return docs.join(F.broadcast(notes) if is_broadcastable(notes) else notes, "doc_id", how)
 
 
+def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The whole rows of ``docs``, one per id, whose ``doc_id`` is not among the ``rejected``."""
+    ids = store(rejected.select("doc_id").distinct())
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    return join_by_id(rows, ids, "left_anti").select("row.*")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it survives the loss of any executor."""
     with _freeing_shuffles(rows.sparkSession):
