@@ -18,6 +18,8 @@ _TOLERANCE = 1e-6
 _SMOOTHING = 0.05
 # What a voter's presumed precision weighs, in documents.
 _PRIOR_DOCUMENTS = 2.0
+# A weaker correlation is taken for an error of the estimate, not for a dependency.
+_MIN_CORRELATION = 0.1
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,8 @@ def fit_label_model(
         unlabelled = unlabelled * (labelled.sum() / unlabelled.sum())
     # The presumptions enter as imagined documents on which one voter fires alone, or none does.
     votes = np.vstack([votes, np.eye(len(presumed) + 1, len(presumed), dtype=bool)])
-    imagined = np.append(presumed, 0)
-    known = np.vstack([labelled, _PRIOR_DOCUMENTS * np.column_stack([1 - imagined, imagined])]).T
+    imagined = np.vstack([np.column_stack([1 - presumed, presumed]), [len(presumed), 0]])
+    known = np.vstack([labelled, _PRIOR_DOCUMENTS * imagined]).T
     unlabelled = np.append(unlabelled, np.zeros(len(imagined)))
 
     chances = 1 - np.prod(1 - votes * presumed, axis=1)
@@ -91,20 +93,21 @@ def _most_likely(votes: np.ndarray, documents: np.ndarray) -> LabelModel:
     totals = pairs.sum(axis=(2, 4), keepdims=True)
     if_independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=2, keepdims=True) / totals
     information = (pairs * np.log(pairs / if_independent)).sum(axis=(0, 2, 4))
+    covariances = (pairs - if_independent)[:, :, 1, :, 1].sum(axis=0)
+    correlations = covariances / np.sqrt(np.outer(np.diag(covariances), np.diag(covariances)))
     # A dependency has two parameters, and must earn them by the Bayesian information criterion.
-    parents = _spanning_forest(information - np.log(documents.sum()))
+    gains = information - np.log(documents.sum())
+    parents = _spanning_forest(gains * (np.abs(correlations) >= _MIN_CORRELATION))
 
     counts = pairs[:, voters, :, parents, :].swapaxes(0, 1)
     alone = counts.sum(axis=3, keepdims=True)
     counts = np.where((parents == voters)[:, None, None], alone, counts)
-    covariances = (pairs - if_independent)[:, :, 1, :, 1].sum(axis=0)
-    deviations = np.sqrt(np.diag(covariances))
     return LabelModel(
         prevalence=float(totals[1, 0, 0, 0, 0] / totals[:, 0, 0, 0, 0].sum()),
         parents=parents,
         fire_rates=counts[:, :, 1] / counts.sum(axis=2),
         precisions=alone[1, :, 1, 0] / alone[:, :, 1, 0].sum(axis=0),
-        correlations=covariances / np.outer(deviations, deviations),
+        correlations=correlations,
     )
 
 
