@@ -31,7 +31,7 @@ def lookup_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys, slice_rows = list(keys), wanted_slice_rows(rows.sparkSession)
-    if is_broadcastable(lookup):
+    if is_broadcastable(lookup, slice_rows * _BROADCAST_SHARE):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # A key that is not among this many largest holds too small a share to hold up a stage.
@@ -53,9 +53,9 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def is_broadcastable(table: DataFrame) -> bool:
+def is_broadcastable(table: DataFrame, max_rows: float) -> bool:
     """Whether ``table`` is small in rows and, if their length can vary, in bytes too."""
-    if table.count() > wanted_slice_rows(table.sparkSession) * _BROADCAST_SHARE:
+    if table.count() > max_rows:
         return False
     if all(isinstance(field.dataType, NumericType) for field in table.schema):
         return True
