@@ -65,7 +65,7 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
         parted = differs[np.arange(len(equal)), place]
         lengths[equal[parted]] = done + place[parted]
         equal, done = equal[~parted], done + width
-    return np.minimum(lengths, len(text) - np.maximum(first, second))
+    return np.minimum(lengths.clip(max=depth), len(text) - np.maximum(first, second))
 
 
 def _sort_directly(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
