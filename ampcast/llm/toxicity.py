@@ -117,11 +117,13 @@ def fit_toxicity(
     soft_labels = ballots.where(chosen).join(F.broadcast(posteriors), "ballot")
     examples = store(docs.where(chosen).join(soft_labels, "doc_id"))
     terms = tuple(_telling_terms(examples, max_terms))
-    # Each example also counts without its votes, so that the terms have to stand on their own. And
-    # one without text per ballot teaches the classifier about the voters that rarely fire.
-    ballot = F.explode(F.array("ballot", F.lit(0)))
-    cases = _with_terms(examples, terms).withColumn("ballot", ballot)
-    cases = cases.unionByName(posteriors.withColumn("terms", F.array()))
+    # Each example also counts without its votes, so that the terms have to stand on their own.
+    ballot = F.col("ballot")
+    cases = _with_terms(examples, terms).withColumn("ballot", F.explode(F.array(ballot, F.lit(0))))
+    # Cases without text teach about voters that rarely fire; one per voter has no votes at all.
+    repeats = F.array_repeat(ballot, F.when(ballot == 0, len(voters)).otherwise(1))
+    textless = posteriors.withColumn("ballot", F.explode(repeats)).withColumn("terms", F.array())
+    cases = cases.unionByName(textless)
     return ToxicityModel(voters, label_model, terms, *_fit_classifier(cases, len(voters), terms))
 
 
