@@ -32,17 +32,16 @@ from pyspark.sql import functions as F
 from ampcast.llm.arrays import flat_bytes, offsets_of, ramps, slices
 from ampcast.llm.tables import has_repeats
 from ampcast.llm.tasks import Batches, create_file, map_batches, map_groups, open_file
-from ampcast.llm.tokenizer import Tokenizer
+from ampcast.llm.tokenizer import BATCH_BYTES, Tokenizer
 from ampcast.runtime import files
 
 SEQUENCE_LENGTH = 2048
 SHARD_BYTES = 8 << 20
 
-_SLICE_BYTES = 1 << 20
 _TOKENS_AT_ONCE = 1 << 19
-_MANIFEST_SCHEMA = "shard long, n_sequences long, n_segments long, n_tokens long"
+_MANIFEST_SCHEMA = "shard int, n_sequences long, n_segments long, n_tokens long"
 _SEQUENCE_SCHEMA = (
-    "shard long, sequence long, n_tokens long, input_ids array<int>, position_ids array<int>,"
+    "shard int, sequence long, n_tokens long, dtype string, input_ids binary, position_ids binary,"
     " cu_seqlens array<int>, doc_ids array<long>, instances array<long>, offsets array<long>"
 )
 
@@ -83,6 +82,7 @@ def write_packed(
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     most_tokens = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    shards = math.ceil(most_tokens / shard_bytes)
     cut = partial(
         _cut_segments,
         tokenizer=tokenizer,
@@ -92,7 +92,8 @@ def write_packed(
     segments = (
         map_batches(docs, cut, "doc_id long, instance long, offset long, ids binary")
         .withColumn("draw", F.xxhash64("doc_id", "instance", "offset"))
-        .withColumn("shard", F.pmod("draw", math.ceil(most_tokens / shard_bytes)))
+        .withColumn("shard", F.pmod("draw", shards).cast("int"))
+        .repartitionById(shards, "shard")
     )
     write = partial(_write_shard, output=output, tokenizer=tokenizer, length=sequence_length)
     map_groups(segments, ["shard"], write, _MANIFEST_SCHEMA).write.parquet(f"{output}/manifest")
@@ -107,9 +108,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_packed(spark: SparkSession, folder: str) -> DataFrame:
     """The sequences in a packed folder, read from its binary files.
 
-    A row has ``shard``, its ``sequence`` number there, the ``n_tokens`` before the padding,
-    ``input_ids``, ``position_ids``, its own ``cu_seqlens`` from 0, and its segments' ``doc_ids``,
-    ``instances`` and ``offsets``.
+    A row has ``shard``, its ``sequence`` number there, and the ``n_tokens`` before the padding.
+    ``input_ids`` and ``position_ids`` are its rows of the two matrices, as bytes of the NumPy type
+    ``dtype``. Then come its own ``cu_seqlens`` from 0, and its segments' ``doc_ids``, ``instances``
+    and ``offsets``.
     """
     shards = read_manifest(spark, folder).select("shard")
     one_each = shards.repartition(max(1, shards.count()))
@@ -164,12 +166,10 @@ class _RoomTree:
 def _cut_segments(batches: Batches, tokenizer: Tokenizer, length: int, ids_repeat: bool) -> Batches:
     partition, seen = TaskContext.get().partitionId(), Counter()
     kinds = {"doc_id": pa.int64(), "instance": pa.int64(), "offset": pa.int64(), "ids": pa.binary()}
-    last_text, ids = None, None
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in slices(batches, "text", BATCH_BYTES):
         segments = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            if text != last_text:
-                last_text, ids = text, tokenizer.encode_document(text)
+        encoded = tokenizer.encode_documents(batch["text"])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             instance = 0
             if ids_repeat:
                 # Counting equal rows, not all rows, gives a repeated task the same instances in
@@ -193,9 +193,9 @@ def _write_shard(segments: pa.Table, output: str, tokenizer: Tokenizer, length:
     cu_seqlens, row_segments = offsets_of(lengths), offsets_of(np.bincount(rows))
     columns = cu_seqlens[:-1] - cu_seqlens[row_segments[rows]]
 
-    ids = np.full((rows[-1] + 1, length), tokenizer.end_id, tokenizer.dtype)
-    counting = np.arange(length, dtype=np.min_scalar_type(length))
-    position_ids = np.zeros(ids.shape, counting.dtype)
+    counting = np.arange(length, dtype=np.promote_types(tokens.dtype, np.min_scalar_type(length)))
+    ids = np.full((rows[-1] + 1, length), tokenizer.end_id, counting.dtype)
+    position_ids = np.zeros_like(ids)
     for row, column, start, size in np.column_stack([rows, columns, starts, lengths]).tolist():
         ids[row, column : column + size] = tokens[start : start + size]
         position_ids[row, column : column + size] = counting[:size]
@@ -217,7 +217,7 @@ def _write_shard(segments: pa.Table, output: str, tokenizer: Tokenizer, length:
     with create_file(_shard_path(output, shard, "segments.npz")) as stream:
         stream.write(archive.getbuffer())
     counts = {"n_sequences": len(ids), "n_segments": len(rows), "n_tokens": len(tokens)}
-    return pa.Table.from_pylist([{"shard": shard, **counts}])
+    return pa.Table.from_pylist([{"shard": np.int32(shard), **counts}])
 
 
 def _read_shards(batches: Batches, folder: str) -> Batches:
@@ -236,17 +236,17 @@ def _sequences(shard: int, rows: np.ndarray, ids: np.ndarray, segments: dict) ->
         return pa.ListArray.from_arrays(offsets_of(sizes), values)
 
     firsts, ends = segments["row_segments"][rows], segments["row_segments"][rows + 1]
-    counts, widths = ends - firsts, np.full(len(rows), ids.shape[1])
-    own, cumulative = slice(firsts[0], ends[-1]), segments["cu_seqlens"]
+    counts, own, cumulative = ends - firsts, slice(firsts[0], ends[-1]), segments["cu_seqlens"]
     borders = cumulative[ramps(counts + 1, firsts)] - np.repeat(cumulative[firsts], counts + 1)
     doc_ids = pa.array(segments["doc_id"][own], mask=~segments["has_id"][own])
     return pa.record_batch(
         {
-            "shard": np.full(len(rows), shard),
+            "shard": np.full(len(rows), shard, np.int32),
             "sequence": rows,
             "n_tokens": cumulative[ends] - cumulative[firsts],
-            "input_ids": lists(widths, ids[rows].ravel().astype(np.int32)),
-            "position_ids": lists(widths, segments["position_ids"][rows].ravel().astype(np.int32)),
+            "dtype": [ids.dtype.str] * len(rows),
+            "input_ids": [row.tobytes() for row in ids[rows]],
+            "position_ids": [row.tobytes() for row in segments["position_ids"][rows]],
             "cu_seqlens": lists(counts + 1, borders.astype(np.int32)),
             "doc_ids": lists(counts, doc_ids),
             "instances": lists(counts, segments["instance"][own]),

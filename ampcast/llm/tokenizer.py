@@ -7,16 +7,22 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from ampcast.llm.arrays import flat_bytes
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The public split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
+# How much text to encode at a time: the more, the more words recur.
+BATCH_BYTES = 8 << 20
 
 # Long texts are encoded in parts, since one endless word would overflow the splitter's stack. A
 # part ends between a word and white space, where the pattern splits anyway, if it can.
@@ -56,20 +62,39 @@ class Tokenizer:
         """The smallest little-endian type that holds every id."""
         return "<u2" if self.end_id < 2**16 else "<u4"
 
-    def encode_document(self, text: str | None) -> np.ndarray:
-        """The ids of ``text``, null being empty, and then the end-of-document id."""
-        parts = [_encoding(self).encode_to_numpy(part) for part in _parts(text or "")]
-        return np.concatenate([*parts, [self.end_id]], dtype=self.dtype, casting="unsafe")
+    def encode_documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, null being empty, and then the end-of-document id.
+
+        Most words of a batch recur, so each distinct one is merged only once.
+        """
+        data, offsets = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self.pattern == SPLIT_PATTERN:
+            # This pattern always splits before a space that has a visible character on either side.
+            visible = np.pad((data > 32) & (data < 127), 1)
+            visible[offsets + 1] = False
+            is_cut[:-1] = (data == 32) & (visible[:-2] | visible[2:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        id_lists = pa.large_list(pa.from_numpy_dtype(np.dtype(self.dtype)))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        merged = map(partial(_merge, _encoding(self)), distinct)
+        lists = pa.array(merged, id_lists, size=len(distinct)).take(words.indices)
+        ids, end = lists.values.to_numpy(), np.array([self.end_id], self.dtype)
+        bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return (np.concatenate([ids[start:stop], end]) for start, stop in pairwise(bounds))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, which must not hold the end-of-document id."""
         return _encoding(self).decode(list(ids))
 
 
-def _parts(text: str) -> Iterator[str]:
+def _merge(encoding: tiktoken.Encoding, text: str) -> list[int]:
     if len(text) <= _PART_CHARS:
-        return iter([text])
-    return (part[0] for part in _PART.finditer(text))
+        return encoding.encode_ordinary(text)
+    return [token for part in _PART.findall(text) for token in encoding.encode_ordinary(part)]
 
 
 @lru_cache(maxsize=2)
