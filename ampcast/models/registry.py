@@ -5,19 +5,32 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ampcast.models.boosted import BoostingSpec, InputBins, ModelPair
+from ampcast.models.boosted import BoostingSpec, ModelPair
 from ampcast.runtime import files
 from ampcast.runtime.workspace import shared_folder
 from ampcast.sources.tables import locate
 
 
+@dataclass(frozen=True)
+class TrainingData:
+    """What a model pair has seen.
+
+    Attributes:
+        rows: The number of training rows.
+        newest_micros: The time of their latest reading or target, in microseconds since 1970.
+    """
+
+    rows: int
+    newest_micros: int | None
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """Model pairs in ``<path>/versions``, and a numbered record per release in ``releases``.
@@ -37,14 +50,15 @@ class ModelRegistry:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reader.load(locate(spark, source, "telemetry"))
         inputs = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        fingerprint = hashlib.sha256(repr((inputs, spec, InputBins())).encode()).hexdigest()
+        fingerprint = hashlib.sha256(repr((inputs, spec)).encode()).hexdigest()
         return cls(spark, f"{shared_folder(spark)}/ampcast/models/{fingerprint[:24]}")
 
-    def register(self, models: ModelPair, metrics: Mapping[str, Any]) -> str:
+    def register(self, models: ModelPair, metrics: Mapping[str, Any], seen: TrainingData) -> str:
         """Store a pair and its metrics as a new version, which is not yet live; return its name."""
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        models.save(self.spark, self._folder(version))
-        files.write_json(self.spark, f"{self._folder(version)}/metrics.json", dict(metrics))
+        models.save(self.spark, self.folder(version))
+        files.write_json(self.spark, f"{self.folder(version)}/training.json", asdict(seen))
+        files.write_json(self.spark, f"{self.folder(version)}/metrics.json", dict(metrics))
         return version
 
     def promote(self, version: str) -> None:
@@ -63,16 +77,21 @@ class ModelRegistry:
 
     def metrics(self, version: str) -> dict[str, Any] | None:
         """The metrics that a version was registered with."""
-        return files.read_json(self.spark, f"{self._folder(version)}/metrics.json")
+        return files.read_json(self.spark, f"{self.folder(version)}/metrics.json")
+
+    def training_data(self, version: str) -> TrainingData:
+        """What a version was trained on."""
+        return TrainingData(**files.read_json(self.spark, f"{self.folder(version)}/training.json"))
 
     def load(self, version: str | None = None) -> ModelPair:
         """A version's models; by default the live ones."""
         version = version or self.live_version()
         if version is None:
             raise FileNotFoundError(f"No models have been saved to {self.path}.")
-        return ModelPair.load(self.spark, self._folder(version))
+        return ModelPair.load(self.spark, self.folder(version))
 
-    def _folder(self, version: str) -> str:
+    def folder(self, version: str) -> str:
+        """Where a version is stored."""
         return f"{self.path}/versions/{version}"
 
     def _releases(self) -> list[str]:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.functions.clock import instant
-from ampcast.models import linear, splits
+from ampcast.models import edge, linear, splits
 from ampcast.models.boosted import DEPTH, LEARNING_RATE, TREES, BoostingSpec, ModelPair, fit_models
-from ampcast.models.registry import ModelRegistry
+from ampcast.models.registry import ModelRegistry, TrainingData
 from ampcast.operators import metrics
 from ampcast.operators.features import HORIZON_STEPS, MODEL_INPUTS, FeatureSpec, training_table
 from ampcast.plans.periods import BACKTEST_WEEKS, BASELINE_UNTIL, CUTOFF
@@ -25,6 +25,7 @@ from ampcast.sources.telemetry import read_telemetry
 # Jobs that fit several pairs take fewer, longer boosting steps by default.
 QUICK_TREES = 10
 QUICK_LEARNING_RATE = 0.3
+_TIMES = ("timestamp", "target_timestamp")
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Trial:
     """A model pair and how it did on rows that it has not seen. Unknown parts are None."""
 
     models: ModelPair | None
-    train_rows: int | None
+    seen: TrainingData
     test_rows: int
     roc_auc: float | None
     mae: float | None
@@ -40,7 +41,7 @@ class Trial:
     @property
     def figures(self) -> tuple:
         """Row counts and metrics, in the order in which jobs report them."""
-        return self.train_rows, self.test_rows, self.roc_auc, self.mae
+        return self.seen.rows, self.test_rows, self.roc_auc, self.mae
 
     @property
     def metrics(self) -> dict[str, float | None]:
@@ -68,17 +69,17 @@ def train_models(
     ``models`` is the model folder. Without it, they are kept in the shared folder for this input.
     """
     spec = BoostingSpec(trees, learning_rate, depth)
-    dataset = splits.random_split(_dataset(spark, source, "seq"))
+    dataset = splits.random_split(_dataset(spark, source, "seq", *_TIMES))
     trial = _run_trial(splits.train_rows(dataset), splits.held_out_rows(dataset), spec)
     if trial.models is None:
         raise ValueError(f"There are no complete rows to train on in {source}.")
     registry = _registry(spark, source, models, spec)
-    registry.promote(registry.register(trial.models, trial.metrics))
+    registry.promote(registry.register(trial.models, trial.metrics, trial.seen))
     schema = (
         "dataset_rows bigint, train_rows bigint, test_rows bigint,"
         " plug_model_auc double, energy_model_mae double"
     )
-    return small_table(spark, [(trial.train_rows + trial.test_rows, *trial.figures)], schema)
+    return small_table(spark, [(trial.seen.rows + trial.test_rows, *trial.figures)], schema)
 
 
 def saved_models(spark: SparkSession, source: str, models: str | None = None) -> ModelPair:
@@ -86,10 +87,25 @@ def saved_models(spark: SparkSession, source: str, models: str | None = None) ->
 
     Without a folder, these are the default models for ``source``, trained first if there are none.
     """
-    registry = _registry(spark, source, models, BoostingSpec())
-    if models is None and registry.live_version() is None:
-        train_models(spark, source, registry.path)
-    return registry.load()
+    return _trained_registry(spark, source, models).load()
+
+
+@intermediates_scope()
+def export_edge_models(
+    spark: SparkSession, source: str, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the live models as one portable table of tree nodes, with 8-bit leaves for devices.
+
+    Writes ``nodes``, and in ``quality`` the ROC AUC and MAE over the whole training table before
+    and after compression. The stored models are only read.
+    """
+    output = output or scratch_folder(spark, "edge-models")
+    registry = _trained_registry(spark, source, models)
+    version = registry.live_version()
+    pair = registry.load(version)
+    nodes, quality = edge.export(pair, registry.folder(version), _dataset(spark, source))
+    write_table(quality, f"{output}/quality")
+    return write_table(nodes, f"{output}/nodes")
 
 
 def holdout_predictions(
@@ -140,7 +156,7 @@ def weekly_backtest(
     learning_rate: float = QUICK_LEARNING_RATE,
 ) -> DataFrame:
     """For each week, train only on what was known before it and measure on the week itself."""
-    dataset = _dataset(spark, source, "timestamp", "target_timestamp")
+    dataset = _dataset(spark, source, *_TIMES)
 
     def backtest(week: date) -> tuple:
         test = _from(dataset, week).where(F.col("timestamp") < instant(week + timedelta(weeks=1)))
@@ -161,24 +177,30 @@ def retrain_and_promote(
     first_cutoff: date = BASELINE_UNTIL,
     trees: int = QUICK_TREES,
     learning_rate: float = QUICK_LEARNING_RATE,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """Train a candidate up to ``cutoff``, and make it live if it is no worse on the rows after.
 
     It competes with the live version of the folder ``models``. If there is none yet, a first
-    version is trained up to ``first_cutoff`` and goes live before the comparison.
+    version is trained up to ``first_cutoff`` and goes live before the comparison. If the live
+    version has seen rows after ``cutoff``, validation begins after those too; without such unseen
+    rows it stays live.
     """
     registry = ModelRegistry(spark, models or scratch_folder(spark, "models"))
-    dataset = _dataset(spark, source, "timestamp", "target_timestamp")
-    validation = _from(dataset, cutoff)
+    dataset = _dataset(spark, source, *_TIMES)
+    live, validation = registry.live_version(), _from(dataset, cutoff)
+    if live:
+        seen = registry.training_data(live)
+        validation = validation.where(F.unix_micros("timestamp") > seen.newest_micros)
 
     def train_until(moment: date | datetime) -> tuple[Trial, str | None]:
-        spec = BoostingSpec(trees, learning_rate)
+        spec = BoostingSpec(trees, learning_rate, depth)
         trial = _run_trial(splits.known_before(dataset, moment), validation, spec)
-        return trial, trial.models and registry.register(trial.models, trial.metrics)
+        return trial, trial.models and registry.register(trial.models, trial.metrics, trial.seen)
 
     def defend() -> Trial:
-        if registry.live_version():
-            return _measure(registry.load(), None, validation)
+        if live:
+            return _measure(registry.load(live), seen, validation)
         trial, version = train_until(first_cutoff)
         if version:
             registry.promote(version)
@@ -243,6 +265,13 @@ def _registry(
     return ModelRegistry(spark, models) if models else ModelRegistry.for_source(spark, source, spec)
 
 
+def _trained_registry(spark: SparkSession, source: str, models: str | None) -> ModelRegistry:
+    registry = _registry(spark, source, models, BoostingSpec())
+    if models is None and registry.live_version() is None:
+        train_models(spark, source, registry.path)
+    return registry
+
+
 def _dataset(
     spark: SparkSession, source: str, *columns: str, horizon_steps: int = HORIZON_STEPS
 ) -> DataFrame:
@@ -257,15 +286,15 @@ def _from(dataset: DataFrame, moment: date | datetime) -> DataFrame:
 
 
 def _run_trial(train: DataFrame, test: DataFrame, spec: BoostingSpec) -> Trial:
-    train_rows = train.count()
-    return _measure(fit_models(train, spec) if train_rows else None, train_rows, test)
+    seen = TrainingData(*train.agg(F.count("*"), F.unix_micros(F.max(F.greatest(*_TIMES)))).first())
+    return _measure(fit_models(train, spec) if seen.rows else None, seen, test)
 
 
-def _measure(models: ModelPair | None, train_rows: int | None, test: DataFrame) -> Trial:
+def _measure(models: ModelPair | None, seen: TrainingData, test: DataFrame) -> Trial:
     if models is None:
-        return Trial(None, train_rows, test.count(), None, None)
+        return Trial(None, seen, test.count(), None, None)
     quality = metrics.auc_and_mae(models.score(test)).first()
-    return Trial(models, train_rows, quality.plug_n, quality.roc_auc, quality.mae)
+    return Trial(models, seen, quality.plug_n, quality.roc_auc, quality.mae)
 
 
 def _predict_held_out(dataset: DataFrame, spec: BoostingSpec) -> DataFrame:

@@ -44,6 +44,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in running]
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a heavy stage should have: one per core or shuffle partition, if more."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a table that Spark can read without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -68,3 +68,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_local_sessions_without_the_setting_find_the_same_folder():
+    def session():
+        context = SimpleNamespace(master="local[2]")
+        return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables/"})
+
+    assert shared_folder(session()) == shared_folder(session()) == "/tables/checkpoints"

@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -11,20 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from ampcast.models import splits
-from ampcast.models.boosted import BoostingSpec, fit_models, training_cells
+from ampcast.models.boosted import FEATURES, BoostingSpec, fit_models, with_features
 from ampcast.models.registry import ModelRegistry
 from ampcast.operators.features import MODEL_INPUTS, scorable, training_table
 from ampcast.operators.forecasts import PREDICTIONS
 from ampcast.plans import preparation_sql, scoring, training
 from ampcast.plans.shared_sql import CLEAN, PREPARED
 from ampcast.plans.training import Trial
+from ampcast.runtime.session import small_table
 from ampcast.sources.telemetry import read_telemetry
 from ampcast.streaming import forecasting
 from tests.builders import at, awkward_tables, land, write_fleet
 from tests.comparing import assert_same_rows, run_sql
 
 FEW_TREES = {"trees": 6, "learning_rate": 0.3}
-SINGLE_TREE = {"trees": 1}
+STUMP = {"trees": 1, "depth": 1}
 TARGET_TIMES = f"""WITH {PREPARED} SELECT prepared.timestamp, target_time FROM prepared JOIN (
     SELECT seq, lead(timestamp, 4) OVER (PARTITION BY asset_id ORDER BY timestamp, seq)
         AS target_time
@@ -80,7 +81,7 @@ def test_a_strict_daily_rhythm_is_learnt_despite_odd_rows(spark, tmp_path):
     rows += [rows[50], (None, at(0), True, 5.0), ("EV_1", None, None, None)]
     rows += [("EV_2", at(100), True, float("nan")), ("EV_short", at(0), True, 50.0)]
     source = write_fleet(tmp_path, telemetry=[(seq, *row, at(0)) for seq, row in enumerate(rows)])
-    figures = training.train_models(spark, source, str(tmp_path / "models"), **FEW_TREES).first()
+    figures = training.train_models(spark, source, str(tmp_path / "models"), 30, 0.3).first()
     no_change = training.persistence_baseline(spark, source).first()
     assert figures.plug_model_auc > 0.99
     assert figures.energy_model_mae < no_change.energy_mae / 10
@@ -96,10 +97,52 @@ def test_the_split_is_even_and_ignores_partitioning(spark, medium_fleet):
         assert ((shares["mean"] - 0.2).abs() <= 2.5 / np.sqrt(shares["size"])).all()
 
 
-def test_more_rows_of_the_same_kind_add_weight_but_no_cells(spark, small_fleet):
-    rows = training_table(read_telemetry(spark, small_fleet))
-    once = training_cells(rows).withColumn("rows", F.col("rows") * 2)
-    assert_same_rows(training_cells(rows.unionAll(rows)), once)
+def test_the_trees_are_fed_the_seven_inputs_as_they_are(spark, small_fleet):
+    names = ["soc", "soc_delta", "hour", "day_of_week", "soc_lag_1", "soc_lag_2", "soc_lag_3"]
+    rows = with_features(training_table(read_telemetry(spark, small_fleet))).collect()
+    assert rows and all(list(row[FEATURES]) == [row[name] for name in names] for row in rows)
+
+
+def test_a_split_is_learnt_wherever_the_data_puts_it(spark):
+    socs = np.random.default_rng(1).uniform(41, 59, 2000).tolist()
+    schema = ", ".join(f"{name} double" for name in MODEL_INPUTS)
+    rows = small_table(spark, [(soc, 0, 12, 2, 50, 50, 50) for soc in socs], schema).withColumns(
+        {"plug_future": (F.col("soc") < 50).cast("int"), "energy_to_full_future": F.col("soc") * 2}
+    )
+    is_test = F.xxhash64("soc") % 5 == 0
+    cases = frame(fit_models(rows.where(~is_test), BoostingSpec(3)).score(rows.where(is_test)))
+    assert auc(cases.plug_future, cases.plug_probability) > 0.95 and mae(cases) < 1
+
+
+def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
+    nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
+    nodes = nodes.set_index(["model_name", "tree", "node"])
+    scores = {name: np.zeros((len(prepared), 2)) for name in ("plug", "energy")}
+
+    def descend(name, tree, number, rows):
+        node = nodes.loc[name, tree, number]
+        assert node.prepared_rows == len(rows)
+        if node.feature is None:
+            assert abs(node.leaf_q8) <= 127
+            assert abs(node.leaf_q8 - node.leaf_value / node.q8_scale) <= 0.5
+            scores[name][rows.index] += node.leaf_value, node.leaf_q8 * node.q8_scale
+            return
+        descend(name, tree, node.left_node, rows[rows[node.feature] <= node.threshold])
+        descend(name, tree, node.right_node, rows[rows[node.feature] > node.threshold])
+
+    for name in scores:
+        for tree in range(FEW_TREES["trees"]):
+            descend(name, tree, 0, prepared)
+    quality = pd.read_parquet(tmp_path / "quality").set_index("leaves")
+    for place, form in [(1, "q8"), (0, "full")]:
+        predictions = 1 / (1 + np.exp(-scores["plug"][:, place])), scores["energy"][:, place]
+        cases = prepared.assign(**dict(zip(PREDICTIONS, predictions)))
+        assert_good_forecasts(cases)
+        assert list(quality.loc[form]) == pytest.approx(
+            [auc(cases.plug_future, cases.plug_probability), mae(cases)]
+        )
+    batch = prepared[["seq"]].merge(frame(scoring.batch_predict(spark, small_fleet, trained[0])))
+    assert cases[list(PREDICTIONS)].values == pytest.approx(batch[list(PREDICTIONS)].values)
 
 
 def test_saved_models_reproduce_the_reported_metrics(
@@ -200,14 +243,23 @@ def test_the_better_version_goes_live_and_then_defends_its_place(spark, small_fl
     assert (current.is_live, candidate.is_live) == (not wins, wins)
     assert registry.metrics(version)["plug_model_auc"] == winner.roc_auc
 
-    second = training.retrain_and_promote(spark, small_fleet, str(tmp_path), **SINGLE_TREE).collect(
-        
-    )
+    again = training.retrain_and_promote(spark, small_fleet, str(tmp_path), **STUMP)
+    second = again.collect()
+    assert second[0][1:3] == winner[1:3]
     assert second[0].roc_auc == pytest.approx(winner.roc_auc)
     assert second[0].is_live and registry.live_version() == version
     assert len(list((tmp_path / "versions").iterdir())) == 3
 
 
+def test_a_live_version_is_never_validated_on_rows_that_it_has_seen(spark, small_fleet, tmp_path):
+    early, late = datetime(2025, 3, 20), datetime(2025, 3, 28)
+    training.retrain_and_promote(spark, small_fleet, str(tmp_path), late, late, **STUMP)
+    result = training.retrain_and_promote(spark, small_fleet, str(tmp_path), early, **STUMP)
+    times = run_sql(TARGET_TIMES, small_fleet).to_pandas()
+    seen = times.target_time[times.target_time < late]
+    assert result.first()[1:3] == (len(seen), (times.timestamp > seen.max()).sum())
+
+
 @pytest.mark.parametrize(
     "candidate, promoted",
     [((0.8, 2.0), True), ((0.9, 2.1), False), ((0.7, 1.0), False), ((None, 1.0), False)],
@@ -238,7 +290,7 @@ def test_default_models_are_trained_once_per_input(spark, trained, tmp_path, mon
     monkeypatch.setattr(training, "train_models", train_quickly)
     source = write_fleet(tmp_path)
     training.saved_models(spark, source)
-    training.saved_models(spark, source)
+    training.saved_models(spark.newSession(), source)
     assert len(trainings) == 1
     write_fleet(tmp_path, telemetry=awkward_tables()["telemetry"])
     training.saved_models(spark, source)
