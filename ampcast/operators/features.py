@@ -6,18 +6,26 @@ The single steps can be applied one by one to any table of readings. :func:`feat
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ampcast.functions import battery, clock
 from ampcast.functions.numeric import holds
 from ampcast.operators.preprocessing import MIN_POINTS, flag_gaps, time_diff_column
-from ampcast.operators.series import GAP_THRESHOLD, clean_series, earlier, later, raw_series
-from ampcast.operators.slicing import Sliced, slice_groups
+from ampcast.operators.series import (
+    GAP_THRESHOLD,
+    clean_readings,
+    clean_series,
+    earlier,
+    later,
+    raw_series,
+)
+from ampcast.operators.slicing import Sliced
 from ampcast.schema import READING_COLUMNS, READING_KEY
 
 # How many rows back the SOC lags look, and how many rows ahead the targets lie.
@@ -26,6 +34,7 @@ HORIZON_STEPS = 4
 # How far ahead a target lies when it is set by the clock, and how much later it may come.
 HORIZON_MINUTES = 15.0
 TARGET_DELAY_MINUTES = 10.0
+_DELAYS_PER_PERIOD = 12
 
 # What both models see, and all they see.
 MODEL_INPUTS = ("soc", "soc_delta", "hour", "day_of_week", "soc_lag_1", "soc_lag_2", "soc_lag_3")
@@ -145,11 +154,12 @@ def feature_table(
     rows = series.with_columns(neighbours).result()
     if not supplied_gap_flag:
         rows = flag_gaps(rows, spec.gap_threshold)
+    columns = [name for name in spec.columns if name not in series.helpers]
     return (
         rows.transform(_mask_gaps)
         .transform(add_time_features)
         .transform(_add_energy_target)
-        .select(*spec.columns, *(["target_timestamp"] if target_time else []))
+        .select(*columns, *(["target_timestamp"] if target_time else []))
     )
 
 
@@ -157,7 +167,8 @@ def training_table(
     readings: DataFrame, spec: FeatureSpec = FeatureSpec(), **options: Any
 ) -> DataFrame:
     """The rows of :func:`feature_table`, with its ``options``, that lack no feature or target."""
-    return feature_table(readings, spec, **options).dropna(subset=spec.columns)
+    rows = feature_table(readings, spec, **options)
+    return rows.dropna(subset=[name for name in spec.columns if name in rows.columns])
 
 
 def scorable(features: DataFrame) -> DataFrame:
@@ -216,7 +227,9 @@ def timed_targets(
     """Give each clean reading the targets of the first one at least ``horizon_minutes`` later.
 
     This is a forward as-of match without a join. Each reading is entered twice, as itself and as
-    a probe at its horizon; going back in time, a probe takes the reading passed last.
+    a probe at its horizon; going back in time, a probe takes the reading passed last. A target is
+    never far from its probe, so each period of a few hours is matched on its own, with the first
+    minutes of the next one lent to it. The readings are scanned once at any size.
 
     Args:
         readings: The readings.
@@ -226,16 +239,21 @@ def timed_targets(
     """
     if horizon_minutes <= 0 or max_delay_minutes < 0:
         raise ValueError("The horizon must be positive and the allowed delay not negative.")
-    is_probe = F.col("is_probe")
-    due = clock.plus_minutes("timestamp", horizon_minutes)
-    entries = readings.withColumn("is_probe", F.explode(F.lit([False, True]))).withColumn(
-        "backwards", -F.unix_micros(F.when(is_probe, due).otherwise(F.col("timestamp")))
-    )
-    series = slice_groups(
-        entries, ["asset_id"], ["backwards", "is_probe"], required=READING_KEY, version="seq"
-    )
+    period_minutes = _DELAYS_PER_PERIOD * max(math.ceil(max_delay_minutes), 1)
+    is_probe, time = F.col("_is_probe"), F.col("timestamp")
+    due = clock.plus_minutes(time, horizon_minutes)
+
+    def entry(probe: bool, at: Column, wanted_from: Column) -> Column:
+        period = clock.period_number(wanted_from, period_minutes)
+        return F.struct(F.lit(probe).alias("_is_probe"), at.alias("_at"), period.alias("_period"))
+
+    own, lent = (entry(False, time, clock.plus_minutes(time, -m)) for m in (0, max_delay_minutes))
+    entries = F.array(entry(True, due, due), own, F.when(lent != own, lent))
+    backwards = Window.partitionBy("asset_id", "_period").orderBy(F.desc("_at"), is_probe)
+    passed = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clean = clean_readings(readings)
     if usable is not None:
-        series = series.where(usable)
+        clean = clean.where(usable)
     offered = F.struct(
         F.col("timestamp").alias("target_timestamp"),
         F.col("is_plugged_in").alias("plug_future"),
@@ -243,8 +261,9 @@ def timed_targets(
     )
     in_time = F.col("target.target_timestamp") <= clock.plus_minutes(due, max_delay_minutes)
     return (
-        series.with_columns({"target": F.when(~is_probe, offered)})
-        .forward_fill("target")
+        clean.select("*", F.inline(entries))
+        .where(is_probe.isNotNull())
+        .withColumn("target", F.last(F.when(~is_probe, offered), ignorenulls=True).over(passed))
         .where(is_probe)
         .withColumn("target", F.when(in_time, F.col("target")))
         .select(*readings.columns, "target.*")
@@ -269,7 +288,8 @@ def _future_columns(window: WindowSpec, steps: int) -> dict[str, Column]:
 
 
 def _mask_gaps(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("soc_delta", F.when(~holds(F.col("gap_flag")), F.col("soc_delta")))
+    is_gap = holds(F.col("gap_flag").try_cast("boolean"))
+    return rows.withColumn("soc_delta", F.when(~is_gap, F.col("soc_delta")))
 
 
 def _add_energy_target(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,14 @@ from ampcast.functions.battery import FULL_SOC, LOWEST_WORKING_SOC
 from ampcast.functions.clock import minutes_between
 from ampcast.functions.numeric import clamp, finite, holds
 from ampcast.operators.ranking import number_rows
-from ampcast.operators.series import GAP_THRESHOLD, earlier, raw_series, series_order
+from ampcast.operators.series import (
+    GAP_THRESHOLD,
+    added_arrival,
+    earlier,
+    raw_series,
+    series_order,
+    with_arrival,
+)
 from ampcast.schema import READING_KEY
 
 # Vehicles with fewer readings than this are too short to learn from.
@@ -64,7 +71,8 @@ def parse_and_sort(readings: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ISO 8601 times and sort by vehicle and time, numbering rows in ``sort_position``."""
     if dict(readings.dtypes)["timestamp"] == "string":
         readings = parse_times(readings, parsing.ISO_LAYOUTS, strict).drop("parse_status")
-    return number_rows(readings, series_order(), "sort_position")
+    numbered = number_rows(with_arrival(readings), series_order(), "sort_position")
+    return numbered.drop(*added_arrival(readings))
 
 
 def time_diff_column(window: WindowSpec) -> dict[str, Column]:

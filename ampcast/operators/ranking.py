@@ -43,5 +43,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     extents = ordered.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last"))
     shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("last")
     lookup = extents.select("_range", shift.alias("_shift"))
-    number = F.col("_id") + F.col("_shift")
-    return ordered.join(F.broadcast(lookup), "_range").select(*rows.columns, number.alias(name))
+    number, helpers = F.col("_id") + F.col("_shift"), [*place, "_shift"]
+    return ordered.join(F.broadcast(lookup), "_range").withColumn(name, number).drop(*helpers)

@@ -2,11 +2,12 @@
 
 There are two views. The *raw* series keeps repeated readings and puts unknown times last; the
 models are trained on it. The *clean* series has one reading per vehicle and time, the one that
-arrived last; reports use it.
+arrived last; reports use it. Arrival is told by ``seq``, or else by the order of the rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ampcast.functions.clock import minutes_between
 from ampcast.operators.ranking import keep_latest
 from ampcast.operators.slicing import Sliced, slice_groups
+from ampcast.runtime.workspace import checkpoint
 from ampcast.schema import READING_KEY
 
 # A vehicle that is silent for more than this many minutes has a gap in its series.
@@ -31,20 +33,38 @@ def identified(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("asset_id") & F.isnotnull("timestamp"))
 
 
+def with_arrival(readings: DataFrame) -> DataFrame:
+    """``readings`` with an arrival number ``seq``, which follows the rows' order if it is new."""
+    if "seq" in readings.columns:
+        return readings
+    if "sort_position" in readings.columns:
+        return readings.withColumn("seq", F.col("sort_position"))
+    # The numbers must be the same in every pass over the rows, and in every repeated task.
+    return checkpoint(readings.withColumn("seq", F.monotonically_increasing_id()))
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """The rows of the clean series, for work that does not look at neighbours."""
-    return keep_latest(identified(readings), READING_KEY, ["seq"])
+    latest = keep_latest(identified(with_arrival(readings)), READING_KEY, ["seq"])
+    return latest.drop(*added_arrival(readings))
 
 
 def raw_series(readings: DataFrame, **options: Any) -> Sliced:
     """The raw series, ready for windows. See ``slice_groups`` for the ``options``."""
-    return slice_groups(readings, ["asset_id"], ["timestamp", "seq"], **options)
+    series = slice_groups(with_arrival(readings), ["asset_id"], ["timestamp", "seq"], **options)
+    return replace(series, helpers=added_arrival(readings))
 
 
 def clean_series(readings: DataFrame, **options: Any) -> Sliced:
     """The clean series, ready for windows. See ``slice_groups`` for the ``options``."""
     options = {**options, "required": READING_KEY, "version": "seq"}
-    return slice_groups(readings, ["asset_id"], ["timestamp"], **options)
+    series = slice_groups(with_arrival(readings), ["asset_id"], ["timestamp"], **options)
+    return replace(series, helpers=added_arrival(readings))
+
+
+def added_arrival(readings: DataFrame) -> tuple[str, ...]:
+    """The columns that :func:`with_arrival` adds to ``readings``."""
+    return () if "seq" in readings.columns else ("seq",)
 
 
 def earlier(name: str, rows: int, window: WindowSpec) -> Column:

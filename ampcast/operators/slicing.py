@@ -51,12 +51,14 @@ class Sliced:
         keys: The columns that make up a group.
         order: The columns that order a group, ascending with nulls last.
         was_cut: A condition that the groups which were cut meet, or None if all are whole.
+        helpers: Columns that serve only to order the rows, and are no part of the result.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     was_cut: Column | None = None
+    helpers: tuple[str, ...] = ()
 
     @property
     def window(self) -> WindowSpec:
@@ -85,7 +87,7 @@ class Sliced:
 
     def owned(self) -> DataFrame:
         """Every row once, with its slice. Grouping by keys and slice needs no further shuffle."""
-        return self.rows.where(_OWNED).drop(_OWNED)
+        return self.rows.where(_OWNED).drop(_OWNED, *self.helpers)
 
     def result(self) -> DataFrame:
         """Every row once."""
@@ -108,17 +110,6 @@ class Sliced:
             )
         return rows.drop(SLICE, "_other")
 
-    def forward_fill(self, name: str) -> DataFrame:
-        """Every row once, with nulls in ``name`` replaced by the group's last value before."""
-        filled = F.last(name, ignorenulls=True)
-        rows = self.owned().withColumn(name, filled.over(self.slice_so_far))
-        if self.was_cut is not None:
-            position = F.when(F.isnotnull(name), _position(self.keys, self.order))
-            last_values = self._per_cut_slice(F.max_by(name, position).alias(name))
-            rows = self._attach(rows, last_values, filled.over(_earlier_slices()))
-            rows = rows.withColumn(name, F.coalesce(name, "_other"))
-        return rows.drop(SLICE, "_other")
-
     def _per_cut_slice(self, *aggregates: Column) -> DataFrame:
         """One row per slice of the groups that were cut: at most two per zone."""
         rows = self.owned().where(self.was_cut)

@@ -106,3 +106,9 @@ def test_the_training_table_takes_one_scan_shuffle_and_sort(
         assert plan.count(f"- {node} ") == 1
     assert "received_at" not in plan
     assert "IsNotNull(vehicle_id)" in plan
+
+
+def test_timed_targets_scan_once_however_small_the_slices(spark, small_fleet, slice_rows):
+    slice_rows(25)
+    plan = preparation.targets_15_minutes(spark, small_fleet)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("FileScan") == 1

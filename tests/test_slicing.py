@@ -86,18 +86,6 @@ def test_running_sums_span_the_slices(spark):
     assert {r["id"]: (r["value_so_far"], r["value_total"]) for r in records(result)} == expected
 
 
-def test_forward_fill_reaches_over_slices_without_values(spark):
-    rows = [
-        (i, key, time, value if i % 150 == 0 else None) for i, key, time, value in skewed_rows(5)
-    ]
-    result = slice_groups(table(spark, rows), ["key"], ["time", "id"]).forward_fill("value")
-    expected = {}
-    for group in ordered_groups(rows):
-        filled = accumulate((row[3] for row in group), lambda old, new: old if new is None else new)
-        expected.update({row[0]: value for row, value in zip(group, filled)})
-    assert {row["id"]: row["value"] for row in records(result)} == expected
-
-
 @pytest.mark.parametrize(
     "ordering", [{"order": ["time", "id"]}, {"order": ["time"], "version": "id"}]
 )
