@@ -5,13 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ampcast.functions.parsing import ISO_LAYOUTS, parse_timestamp
 from ampcast.incremental.history import with_reading_date
 from ampcast.operators import preprocessing, quality
+from ampcast.operators.ranking import number_rows
 from ampcast.runtime.session import run_together
 from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder, write_table
-from ampcast.schema import READING_COLUMNS, READING_KEY
-from ampcast.sources import csv_export, csv_ingest
+from ampcast.schema import CORE_COLUMNS, READING_COLUMNS, READING_KEY, cast_types
+from ampcast.sources import csv_export, csv_ingest, csv_table
 from ampcast.sources.tables import spread
 from ampcast.sources.telemetry import read_raw, read_telemetry
 
@@ -24,11 +27,27 @@ def ingest_csv_files(spark: SparkSession, source: str, output: str | None = None
     """
     output = output or scratch_folder(spark, "ingest")
     parsed = materialize(csv_ingest.parse_lines(csv_ingest.read_lines(spark, source)))
-    write_table(csv_ingest.rejected(parsed), f"{output}/quarantine")
+    rejected = csv_ingest.rejected(parsed).unionByName(csv_ingest.empty_files(spark, source))
+    write_table(rejected, f"{output}/quarantine")
     dated = with_reading_date(csv_ingest.accepted(parsed))
     return write_table(dated, f"{output}/readings", "reading_date").drop("reading_date")
 
 
+@intermediates_scope()
+def consolidate_csv_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Parse and sort CSV files into one table of readings that loses no line and no column.
+
+    Unreadable values become null, and a line that cannot be split is kept in ``unparsed_line``.
+    The written table has every further column of any file; the returned one has only ``note``.
+    """
+    text = csv_table.text_table(csv_ingest.read_lines(spark, source))
+    timed = text.withColumn("timestamp", parse_timestamp(F.trim("timestamp"), ISO_LAYOUTS))
+    order = [F.asc_nulls_last(name) for name in (*READING_KEY, *csv_ingest.LINE_KEY)]
+    table = write_table(number_rows(materialize(cast_types(timed)), order, "sort_position"), output)
+    note = F.col("note") if "note" in table.columns else F.lit(None).cast("string").alias("note")
+    return table.select(*csv_ingest.LINE_KEY, *CORE_COLUMNS, note, "unparsed_line", "sort_position")
+
+
 def export_telemetry_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the telemetry as CSV in the raw exchange format, and return it as read back."""
     output = output or scratch_folder(spark, "export")

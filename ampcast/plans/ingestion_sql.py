@@ -1,6 +1,15 @@
 """What the ingestion jobs return, in DuckDB SQL."""
 
-from ampcast.plans.shared_sql import CSV_LINES, READINGS, decimal, iso_time, plug_state, present
+from ampcast.plans.shared_sql import (
+    CORE_FIELDS,
+    CSV_LINES,
+    HEADED_LINES,
+    READINGS,
+    decimal,
+    iso_time,
+    plug_state,
+    present,
+)
 
 # strptime format -> shape of the text.
 _ISO_FORMS = {"%Y%m%dT%H%M%S": r"\d{8}T\d{6}", "%Y-%m-%d": r"\d{4}-\d\d-\d\d"}
@@ -11,21 +20,38 @@ _MIXED_FORMS = {
     "%d %b %Y %H:%M:%S": r"\d\d [A-Za-z]{3} \d{4} \d\d:\d\d:\d\d",
 }
 
+_TEXT_READINGS = """
+    SELECT seq, vehicle_id AS asset_id, trim(interval_start_utc, ' ') AS text FROM text_readings"""
+_EVERY_LINE = f"""
+    SELECT * EXCLUDE (timestamp), trim(timestamp, ' ') AS text FROM (
+        SELECT file_id, line_number, {CORE_FIELDS}, fields[list_position(header, 'note')] AS note,
+            CASE WHEN fields IS NULL THEN line END AS unparsed_line
+        FROM (
+            SELECT * REPLACE (CASE WHEN len(fields) <= len(header) THEN fields END AS fields)
+            FROM headed_lines))"""
 
-def _parsed_text(forms: dict[str, str]) -> str:
+
+def _parsed_text(forms: dict[str, str], rows: str = _TEXT_READINGS) -> str:
     cases = " ".join(
         f"WHEN regexp_full_match(text, '{shape}') THEN try_strptime(text, '{form}')"
         for form, shape in forms.items()
     )
     return f"""(
     SELECT *, CASE {cases} ELSE {iso_time("text")} END AS timestamp
-    FROM (
-        SELECT seq, vehicle_id AS asset_id, trim(interval_start_utc, ' ') AS text
-        FROM text_readings))"""
+    FROM ({rows}))"""
 
 
 INGEST_CSV_FILES = f"WITH {CSV_LINES} SELECT * FROM csv_lines"
 
+CONSOLIDATE_CSV_FILES = f"""WITH {HEADED_LINES}
+SELECT *, row_number() OVER (
+    ORDER BY asset_id NULLS LAST, timestamp NULLS LAST, file_id, line_number) AS sort_position
+FROM (
+    SELECT file_id, line_number, nullif(asset_id, '') AS asset_id, timestamp,
+        {plug_state(present("is_plugged_in"))} AS is_plugged_in, {decimal(present("soc"))} AS soc,
+        nullif(note, '') AS note, unparsed_line
+    FROM {_parsed_text(_ISO_FORMS, _EVERY_LINE)})"""
+
 EXPORT_TELEMETRY_CSV = f"""WITH {READINGS}
 SELECT nullif(asset_id, '') AS vehicle_id, timestamp, is_plugged_in = 1 AS plugged_in,
     soc AS soc_percent

@@ -156,24 +156,32 @@ def _by_header(standard: str, raw: str) -> str:
     return f"fields[{place}] AS {standard}"
 
 
-CSV_LINES = f"""split_lines AS (
-    SELECT file_id, line_number, list_transform(
-        regexp_extract_all(line || ',', '({_FIELD}),', 1),
-        lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+CORE_FIELDS = f"""{_by_header("asset_id", "vehicle_id")},
+    {_by_header("timestamp", "interval_start_utc")},
+    {_by_header("is_plugged_in", "plugged_in")}, {_by_header("soc", "soc_percent")}"""
+
+HEADED_LINES = f"""split_lines AS (
+    SELECT file_id, line_number, line,
+        CASE WHEN regexp_full_match(line, '{_FIELD}(,{_FIELD})*') THEN list_transform(
+            regexp_extract_all(line || ',', '({_FIELD}),', 1),
+            lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END)
+        END AS fields
     FROM (
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
         FROM (
             SELECT file_id, regexp_split_to_array(
                 regexp_replace(csv_text, '^' || chr(65279), ''), '\\r?\\n|\\r$') AS lines
             FROM landing_files))
-    WHERE line <> '' AND regexp_full_match(line, '{_FIELD}(,{_FIELD})*')),
+    WHERE line <> ''),
+headed_lines AS (
+    SELECT * FROM split_lines
+    LEFT JOIN (SELECT file_id, fields AS header FROM split_lines WHERE line_number = 1)
+    USING (file_id)
+    WHERE line_number > 1)"""
+
+CSV_LINES = f"""{HEADED_LINES},
 bound_lines AS (
-    SELECT file_id, line_number, {_by_header("asset_id", "vehicle_id")},
-        {_by_header("timestamp", "interval_start_utc")},
-        {_by_header("is_plugged_in", "plugged_in")}, {_by_header("soc", "soc_percent")}
-    FROM split_lines
-    JOIN (SELECT file_id, fields AS header FROM split_lines WHERE line_number = 1) USING (file_id)
-    WHERE line_number > 1 AND len(fields) = len(header)),
+    SELECT file_id, line_number, {CORE_FIELDS} FROM headed_lines WHERE len(fields) = len(header)),
 csv_lines AS (
     SELECT file_id, line_number, id AS asset_id, {iso_time("time_text")} AS timestamp,
         {plug_state("plug_text")} AS is_plugged_in, {decimal("soc_text")} AS soc

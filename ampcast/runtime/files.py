@@ -43,8 +43,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def any_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one visible file at or below ``path``, if there is any."""
+def any_data_file(spark: SparkSession, path: str, pattern: str = "") -> str | None:
+    """The name of one visible file at or below ``path`` in which ``pattern`` is found, if any."""
     file_system, location = _resolve(spark, path)
     folders = [location] if file_system.exists(location) else []
     while folders:
@@ -52,9 +52,10 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
             entry = status.getPath()
             if _is_hidden(entry.getName()):
                 continue
-            if status.isFile():
+            if not status.isFile():
+                folders.append(entry)
+            elif re.search(pattern, entry.getName()):
                 return entry.getName()
-            folders.append(entry)
     return None
 
 

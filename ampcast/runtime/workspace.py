@@ -52,7 +52,8 @@ def write_table(rows: DataFrame, path: str | None, partition_by: str | None = No
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
     save_table(rows, path, partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:

@@ -39,7 +39,7 @@ def standardize_columns(rows: DataFrame) -> DataFrame:
 def cast_types(rows: DataFrame) -> DataFrame:
     """Type the standard columns: a UTC instant, a plug state of 0 or 1, and a finite SOC.
 
-    Columns that hold text are parsed, with null for what cannot be read.
+    Columns that hold text are parsed, with null for what cannot be read; so is ``received_at``.
     """
     kinds = dict(rows.dtypes)
     plug, soc = F.col("is_plugged_in"), F.col("soc")
@@ -47,9 +47,10 @@ def cast_types(rows: DataFrame) -> DataFrame:
         plug = parsing.parse_plug_state(F.trim(plug))
     if kinds["soc"] == "string":
         soc = parsing.parse_decimal(F.trim(soc))
+    times = [name for name in ("timestamp", "received_at") if name in kinds]
     return rows.withColumns(
         {
-            "timestamp": _as_instant(F.col("timestamp"), kinds["timestamp"]),
+            **{name: _as_instant(F.col(name), kinds[name]) for name in times},
             "is_plugged_in": plug.cast("boolean").cast("int"),
             "soc": finite(soc.cast("double")),
         }

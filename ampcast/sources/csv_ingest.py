@@ -7,19 +7,21 @@ be trusted gets a ``reason`` instead of values. A record is always one line.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampcast.functions import parsing
 from ampcast.operators.ranking import number_rows
+from ampcast.runtime.session import small_table
 from ampcast.runtime.workspace import materialize
 from ampcast.schema import CORE_COLUMNS, RAW_NAMES
-from ampcast.sources.tables import file_stream, holds_csv, locate, read_table, spread, stream_table
+from ampcast.sources.tables import CSV_GLOB, holds_csv, list_files, locate, read_table, spread
 
 LINE_KEY = ("file_id", "line_number")
 MISSING_COLUMN = "missing_column"
+NO_HEADER = "no_header"
 _TIE_BREAKERS = 1_000_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -35,23 +37,21 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return lines_of_deliveries(read_table(spark, source, "landing_files"))
 
 
-def stream_deliveries(
-    spark: SparkSession, source: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream with one delivered file per row, from a ``landing_files`` table or a CSV folder.
-
-    In a folder, a file is known by its path, so a corrected file has to land under a new name.
-    Its ``file_id`` is its modification time, with a hash of the path to tell equal times apart.
-    """
+def empty_files(spark: SparkSession, source: str) -> DataFrame:
+    """The zero-byte files of a CSV folder, which have no lines, as rows like :func:`rejected`'s."""
     location = locate(spark, source, "landing_files")
+    schema = "file_id bigint, line_number bigint, file_name string, reason string, line string"
     if not holds_csv(spark, location):
-        return stream_table(spark, source, "landing_files", files_per_batch)
-    reader = file_stream(spark, files_per_batch)
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    file_id = F.unix_millis(modified) * _TIE_BREAKERS + F.pmod(F.xxhash64(path), _TIE_BREAKERS)
-    return reader.text(location, wholetext=True, recursiveFileLookup=True).select(
-        file_id.alias("file_id"), path.alias("file_name"), F.col("value").alias("csv_text")
-    )
+        return small_table(spark, [], schema)
+
+    def without_scheme(name: str) -> Column:
+        return F.regexp_replace(name, r"\A\w+:/+", "").alias("key")
+
+    # Spark holds the names of all files that it lists, but makes no row for an empty one.
+    listing = list_files(spark, location, CSV_GLOB)
+    rows = [(None, 1, name, NO_HEADER, "") for name in listing.inputFiles()]
+    every_file = small_table(spark, rows, schema).select("*", without_scheme("file_name"))
+    return every_file.join(listing.select(without_scheme("uri")), "key", "left_anti").drop("key")
 
 
 def lines_of_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -75,13 +75,18 @@ def lines_of_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_files(spark: SparkSession, location: str) -> DataFrame:
+def lines_of_files(
+    spark: SparkSession, location: str | Sequence[str], lasting_ids: bool = False
+) -> DataFrame:
     """Read files on storage as numbered lines for :func:`parse_lines`.
 
     A large file is read in blocks by many tasks; a line's number is its place in its block plus
-    the lines of the blocks before. Files are numbered by modification time, then by name.
+    the lines of the blocks before. Files are numbered by modification time, then by name. With
+    ``lasting_ids``, a ``file_id`` is instead made of that time and a hash of the name, so that it
+    can be compared with those of other calls.
     """
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=CSV_GLOB, recursiveFileLookup=True)
+    text = reader.text(location, lineSep="\n")
     lines = materialize(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -98,8 +103,14 @@ def lines_of_files(spark: SparkSession, location: str) -> DataFrame:
             F.min_by("line", "row_id").alias("first_line"),
         )
     )
-    order = [F.col("landed_at"), F.col("file_name")]
-    headers = number_rows(blocks.where("block = 0"), order, "file_id").select(
+    firsts = blocks.where("block = 0")
+    if lasting_ids:
+        tie_breaker = F.pmod(F.xxhash64("file_name"), _TIE_BREAKERS)
+        file_id = F.unix_millis("landed_at") * _TIE_BREAKERS + tie_breaker
+        firsts = firsts.withColumn("file_id", file_id)
+    else:
+        firsts = number_rows(firsts, [F.col("landed_at"), F.col("file_name")], "file_id")
+    headers = firsts.select(
         "file_name", "file_id", _layout(split_fields(F.col("first_line"))).alias("layout")
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
@@ -135,7 +146,7 @@ def parse_lines(lines: DataFrame, time_layouts: Mapping[str, str] | None = None)
     reason = (
         F.when(file_problem.isNotNull(), file_problem)
         .when(F.isnull("fields"), "broken_quoting")
-        .when(F.size("fields") != F.col("layout.width"), "wrong_field_count")
+        .when(F.size("fields") != F.size("layout.names"), "wrong_field_count")
         .when(texts["asset_id"].isNull(), "missing_id")
         .when(texts["timestamp"].isNull(), "missing_time")
         .when(unreadable("timestamp"), "unreadable_time")
@@ -145,7 +156,7 @@ def parse_lines(lines: DataFrame, time_layouts: Mapping[str, str] | None = None)
     return (
         lines.where(F.when(is_header, file_problem.isNotNull()).otherwise(F.col("line") != ""))
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumns({name: _unquote(F.get("fields", f"layout.{name}")) for name in CORE_COLUMNS})
+        .withColumns({name: unquote(F.get("fields", f"layout.{name}")) for name in CORE_COLUMNS})
         .withColumns({f"{name}_text": parsing.present(F.col(name)) for name in CORE_COLUMNS})
         .withColumns(
             {
@@ -176,8 +187,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _layout(header: Column) -> Column:
-    """A header's width, where it has each core column, and why the file is unusable, if it is."""
-    names = F.transform(header, _unquote)
+    """A header's names, where it has each core column, and why the file is unusable, if it is."""
+    names = F.transform(header, unquote)
 
     def index(name: str) -> Column:
         return (F.nullifzero(F.array_position(names, name)) - 1).cast("int")
@@ -185,16 +196,17 @@ def _layout(header: Column) -> Column:
     indexes = [F.coalesce(index(name), index(raw)).alias(name) for name, raw in RAW_NAMES.items()]
     problem = (
         F.when(header.isNull(), "broken_header")
-        .when(header == F.array(F.lit("")), "no_header")
+        .when(header == F.array(F.lit("")), NO_HEADER)
         .when(F.exists(F.array(*indexes), F.isnull), MISSING_COLUMN)
     )
-    return F.struct(F.size(header).alias("width"), problem.alias("problem"), *indexes)
+    return F.struct(names.alias("names"), problem.alias("problem"), *indexes)
 
 
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value that a field stands for."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

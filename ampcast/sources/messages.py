@@ -20,6 +20,11 @@ UPLOAD_ORDER = ("message_id", "position")
 
 # Spark type -> the variant types that may be read as it.
 _JSON_TYPES = {"string": "^STRING", "boolean": "^BOOLEAN", "double": "^(DECIMAL|BIGINT|DOUBLE)"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -28,14 +33,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Store the result before splitting it with :func:`accepted` and :func:`rejected`, or the JSON is
     parsed more than once.
     """
-    # The parser ignores text after the first value. Putting the payload in a list, followed by its
-    # own hash, shows whether that value was all there was.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
     document, element = F.col("document"), F.col("element")
+    is_sealed = F.try_variant_get(document, "$[1].seal", "long").eqNullSafe(F.xxhash64("payload"))
     message_problem = (
         F.when(F.isnull("payload"), "missing_payload")
-        .when(~F.try_variant_get(document, "$[1]", "long").eqNullSafe(seal), "invalid_json")
+        .when(~is_sealed, "invalid_json")
         .when(F.coalesce("asset_id", F.lit("")) == "", "missing_vehicle_id")
         .when(F.isnull("elements"), "missing_readings")
     )
@@ -50,7 +52,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     elements = F.when(is_usable, F.col("elements")).otherwise(F.array(F.lit(None).cast("variant")))
     return (
         spread(messages)
-        .withColumn("document", F.try_parse_json(sealed))
+        .withColumn("document", _parse_sealed(F.col("payload")))
         .withColumn("asset_id", _field(document, "$[0].vehicle_id", "string"))
         .withColumn("elements", F.try_variant_get(document, "$[0].readings", "array<variant>"))
         .withColumn("reason", message_problem)
@@ -83,6 +85,28 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*columns)
 
 
+def _parse_sealed(payload: Column) -> Column:
+    """A list of the payload and its own hash, as a variant; null if the payload is not JSON.
+
+    The parser ignores text after the first value, and the hash shows whether that was all there
+    was. A variant cannot hold a repeated key or a huge string. For such a payload only the known
+    fields are read, skipping first the message's other fields and then the readings' too.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal, F.lit("}]"))
+
+    def known_fields(readings: str) -> Column:
+        message = f"struct<vehicle_id: variant, readings: {readings}, seal: variant>"
+        wrapped = F.concat(F.lit('{"items":'), sealed, F.lit("}"))
+        parsed = F.from_json(wrapped, f"items array<{message}>, broken string", _STRICT_JSON)
+        text = F.transform(F.array(parsed), lambda p: F.when(p.broken.isNull(), F.to_json(p.items)))
+        return F.try_parse_json(text[0])
+
+    reading = "struct<timestamp: variant, plugged_in: variant, soc_percent: variant>"
+    fallbacks = map(known_fields, ["variant", f"array<{reading}>"])
+    return F.coalesce(F.try_parse_json(sealed), *fallbacks)
+
+
 def _field(document: Column, path: str, kind: str) -> Column:
     """The value at ``path`` if JSON itself types it as ``kind``; nothing is coerced."""
     value = F.try_variant_get(document, path, "variant")

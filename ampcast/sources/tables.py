@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,13 @@ SCHEMAS = {
         "signal_id bigint, zone_code string, hour_start timestamp, price_per_kwh double,"
         " solar_factor double, congestion double, published_at timestamp"
     ),
+    "feed_in_tariffs": (
+        "tariff_id bigint, zone_code string, valid_from timestamp, feed_in_per_kwh double"
+    ),
 }
+# The names of CSV files, compressed or not, as a pattern and as a glob.
+_CSV_NAME = r"(?i:\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$)"
+CSV_GLOB = "*.[cC][sS][vV]{,.gz,.bz2,.deflate,.lz4,.snappy,.zst}"
 
 
 def locate(spark: SparkSession, source: str, table: str) -> str:
@@ -42,9 +49,27 @@ def locate(spark: SparkSession, source: str, table: str) -> str:
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
-    """Whether ``location`` is a CSV file or a folder of them, compressed or not."""
-    name = files.any_data_file(spark, location) or location
-    return re.search(r"(?i)\.csv(\.\w+)?$", name) is not None
+    """Whether ``location`` is a CSV file or a folder of them. Stray files do not count."""
+    name = files.any_data_file(spark, location, rf"{_CSV_NAME}|\.parquet$") or location
+    return re.search(_CSV_NAME, name) is not None
+
+
+def has_table(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether the fleet folder ``source`` holds ``table``."""
+    return locate(spark, source, table) != str(source)
+
+
+def list_files(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:
+    """The ``path``, encoded ``uri``, ``length`` and time ``modified`` of each non-empty file."""
+    reader = spark.read.format("binaryFile")
+    listing = reader.load(location, pathGlobFilter=glob, recursiveFileLookup=True)
+    uri = F.col("_metadata.file_path").alias("uri")
+    return listing.select("path", uri, "length", F.col("modificationTime").alias("modified"))
+
+
+def literal_path(path: str) -> str:
+    """``path`` as Spark's readers need it, which would take some characters for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:

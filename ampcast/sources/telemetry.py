@@ -2,45 +2,39 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampcast.functions.parsing import MIXED_LAYOUTS
+from ampcast.runtime import files
 from ampcast.runtime.workspace import materialize
-from ampcast.schema import (
-    CORE_COLUMNS,
-    READING_COLUMNS,
-    cast_types,
-    require_columns,
-    standardize_columns,
-)
+from ampcast.schema import READING_COLUMNS, cast_types, require_columns, standardize_columns
 from ampcast.sources import csv_ingest
-from ampcast.sources.tables import holds_csv, locate
-
-log = logging.getLogger(__name__)
+from ampcast.sources.csv_table import text_table
+from ampcast.sources.tables import holds_csv, literal_path, locate
 
 # A CSV row's arrival number holds its line number in this many bits, below its file's number.
 _LINE_BITS = 40
 
 
 def read_raw(spark: SparkSession, source: str, table: str = "telemetry") -> DataFrame:
-    """Parquet readings under the standard names, with their values as delivered.
+    """All rows and columns under the standard names, with their values as delivered.
 
-    A table without an arrival number ``seq`` gets one that follows file name and row order.
+    From CSV every value is text, and a line that cannot be split is kept in ``unparsed_line``. A
+    table without an arrival number ``seq`` gets one that follows the order of files and rows.
     """
-    rows = spark.read.parquet(locate(spark, source, table))
-    if "seq" not in rows.columns:
-        place = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "row_index")]
-        rows = rows.withColumn("seq", F.struct(*place))
-    return standardize_columns(rows)
+    location = locate(spark, source, table)
+    if holds_csv(spark, location):
+        return _read_csv(spark, location)
+    return _in_file_order(spark.read.parquet(location))
 
 
 def read_telemetry(spark: SparkSession, source: str, extra: Sequence[str] = ()) -> DataFrame:
     """Readings as ``seq``, ``asset_id``, ``timestamp``, ``is_plugged_in`` and ``soc``.
 
+    No row is dropped and no id is changed. Text that cannot be read becomes null.
+
     Args:
         spark: The session.
         source: A fleet folder, a Parquet table, a CSV file or a folder of CSV files, with raw or
@@ -52,19 +46,34 @@ def read_telemetry(spark: SparkSession, source: str, extra: Sequence[str] = ())
     """
     location = locate(spark, source, "telemetry")
     if holds_csv(spark, location):
-        rows = _read_csv(spark, location)
-    else:
-        rows = cast_types(read_raw(spark, location))
-    return require_columns(rows, extra).select(*READING_COLUMNS, *extra)
+        return materialize(_typed(_read_csv(spark, location), extra))
+    return _typed(_in_file_order(spark.read.parquet(location)), extra)
+
+
+def read_telemetry_files(
+    spark: SparkSession, location: str, paths: Sequence[str], extra: Sequence[str] = ()
+) -> DataFrame:
+    """As :func:`read_telemetry`, from just some files of the Parquet table at ``location``."""
+    reader = spark.read
+    if not files.is_file(spark, location):
+        reader = reader.option("basePath", location)
+    return _typed(_in_file_order(reader.parquet(*map(literal_path, paths))), extra)
+
+
+def _typed(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
+    return require_columns(cast_types(rows), extra).select(*READING_COLUMNS, *extra)
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    if "seq" not in rows.columns:
+        place = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "row_index")]
+        rows = rows.withColumn("seq", F.struct(*place))
+    return standardize_columns(rows)
 
 
 def _read_csv(spark: SparkSession, location: str) -> DataFrame:
-    lines = csv_ingest.lines_of_files(spark, location)
-    parsed = materialize(csv_ingest.parse_lines(lines, MIXED_LAYOUTS))
-    counts = dict(parsed.groupBy("reason").count().collect())
-    if not counts.pop(None, 0) and csv_ingest.MISSING_COLUMN in counts:
-        raise ValueError(f"Missing required columns in {location}; need {list(CORE_COLUMNS)}.")
-    if counts:
-        log.warning("Skipped lines in %s, by reason: %s", location, counts)
+    rows = text_table(csv_ingest.lines_of_files(spark, location), require_core=True)
     seq = F.shiftleft("file_id", _LINE_BITS) + F.col("line_number")
-    return csv_ingest.accepted(parsed).withColumn("seq", seq)
+    if "seq" in rows.columns:
+        seq = F.coalesce(F.col("seq").try_cast("long"), seq)
+    return rows.withColumn("seq", seq).drop(*csv_ingest.LINE_KEY)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ampcast.operators.features import compute_soc_delta
 from ampcast.plans import ingestion, preparation
 from ampcast.sources import csv_export
 from ampcast.sources.telemetry import read_telemetry
@@ -121,3 +122,49 @@ def test_a_csv_file_without_a_required_column_fails_early(spark, tmp_path):
     (path := tmp_path / "fleet.csv").write_text(f"vehicle_id,timestamp,plugged_in\na,{NOON},1")
     with pytest.raises(ValueError, match="Missing required columns"):
         read_telemetry(spark, str(path))
+
+
+def test_an_exported_fleet_gives_the_training_table_of_its_parquet(spark, medium_fleet, tmp_path):
+    ingestion.export_telemetry_csv(spark, medium_fleet, str(tmp_path))
+    for job in (read_telemetry, preparation.prepare_dataset):
+        from_csv, from_parquet = job(spark, str(tmp_path)), job(spark, medium_fleet)
+        assert_same_rows(from_csv.drop("seq"), from_parquet.drop("seq"))
+
+
+def test_text_jobs_and_a_supplied_gap_flag_work_on_csv(spark, tmp_path):
+    lines = [f"a ,{at(i).isoformat()},1,{50 + i * i},{i == 2}" for i in (2, 0, 3, 1)]
+    (path := tmp_path / "fleet.csv").write_text("\n".join([f"{HEADER},gap_flag", *lines, ",x,,y"]))
+    features = preparation.engineer_features(spark, str(path), supplied_gap_flag=True)
+    assert column(features, "soc_delta", "timestamp") == [None, 1, None, 5]
+    ordered = ingestion.parse_and_sort(spark, str(path))
+    assert column(ordered, "sort_position") == [3, 1, 4, 2, 5]
+    assert column(ordered, "asset_id") == ["a "] * 4 + [None]
+    assert column(ingestion.standardize_and_cast(spark, str(path)), "cast_failed")[-1]
+    assert column(ingestion.parse_mixed_timestamp(spark, str(path)), "parse_status")[-1] == "bad"
+
+
+def test_a_stray_file_is_ignored_and_an_empty_one_quarantined(spark, tmp_path):
+    (folder := tmp_path / "in" / "day 1").mkdir(parents=True)
+    (tmp_path / "in" / "manifest.txt").write_text("two files")
+    (folder / "full 100%.csv").write_text(f"{HEADER}\na,{NOON},1,5")
+    (folder / "empty.csv").touch()
+    assert ingestion.ingest_csv_files(spark, str(tmp_path / "in"), str(tmp_path)).count() == 1
+    [rejected] = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert rejected.file_name.endswith("/empty.csv") and rejected.reason == "no_header"
+
+
+def test_consolidation_keeps_every_column_and_feeds_the_single_steps(spark, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    (folder / "a.csv").write_text(f"{HEADER},gap_flag,t.max,,t.max\na,{NOON},1,5,False,1,2,3")
+    (folder / "b.csv").write_text(
+        "file_id,soc,soc_percent,asset_id,timestamp,gap_flag\n"
+        "x,7,70,a,2025-03-04,False\ny,9,90,a,2025-03-05,True\n1,2,3,4,5,6,7"
+    )
+    returned = ingestion.consolidate_csv_files(spark, str(folder), str(tmp_path / "out"))
+    assert column(returned, "unparsed_line", "sort_position") == [None] * 3 + ["1,2,3,4,5,6,7"]
+    stored = spark.read.parquet(str(tmp_path / "out")).where("unparsed_line IS NULL")
+    readings = stored.drop("file_id", "line_number", "sort_position")
+    first, second, third = records(compute_soc_delta(readings), "timestamp")
+    assert (first["t.max"], first["unnamed"], first["t.max_2"]) == ("1", "2", "3")
+    assert (second["file_id_2"], second["soc_percent"], first["soc_percent"]) == ("x", "70", None)
+    assert (second["soc_delta"], third["soc_delta"], third["is_plugged_in"]) == (2, None, None)

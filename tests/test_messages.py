@@ -58,3 +58,19 @@ def test_mistyped_values_are_not_coerced(spark):
     elements = [f'{{{TIME}, "plugged_in": {plug}, "soc_percent": {soc}}}' for plug, soc in values]
     rows = records(messages.accepted(parse(spark, upload(*elements))), "position")
     assert [(r["is_plugged_in"], r["soc"]) for r in rows] == [(1, 57), (0, 57), *[(None, None)] * 3]
+
+
+def test_whatever_unknown_fields_hold_the_readings_survive(spark):
+    good = upload(f'{{{TIME}, "soc_percent": 57.5, "plugged_in": "true"}}')
+    payloads = [
+        good.replace('"x": 1', '"x": 1, "x": 2').replace("[", "[7, "),
+        good.replace('"x": 1', f'"log": "{"x" * 21_000_000}"'),
+        good.replace(TIME, f'{TIME}, "cells": {{"v": 1, "v": 2}}'),
+    ]
+    broken = [f"{payloads[0]} 1", payloads[0].replace('"x": 2', "'x': 2"), payloads[2][:-1]]
+    parsed = parse(spark, *payloads, *broken)
+    rows = records(parsed.drop("content"), "message_id", "position")
+    assert [(r["timestamp"], r["is_plugged_in"], r["soc"]) for r in rows[1:4]] == [
+        (at(0), None, 57.5)
+    ] * 3
+    assert [r["reason"] for r in rows] == ["not_an_object", *[None] * 3, *["invalid_json"] * 3]
