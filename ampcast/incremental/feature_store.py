@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ampcast.incremental.file_ledger import FileLedger
 from ampcast.incremental.history import ReadingHistory, with_reading_date
 from ampcast.incremental.stored_table import StoredTable
 from ampcast.operators.features import FeatureSpec, training_table
@@ -35,11 +35,10 @@ class FeatureStore:
         """One row per increment that has been applied in full."""
         return StoredTable(self.spark, f"{self.path}/applied")
 
-    def applied_until(self) -> datetime | None:
-        """The latest ``received_at`` among the applied readings."""
-        if not self.ledger.exists():
-            return None
-        return self.ledger.read().agg(F.max("last_received_at")).toArrow()[0][0].as_py()
+    @property
+    def files(self) -> FileLedger:
+        """The input files that have been applied in full."""
+        return FileLedger(self.spark, f"{self.path}/files")
 
     @intermediates_scope()
     def apply(self, increment: DataFrame) -> None:
@@ -52,7 +51,7 @@ class FeatureStore:
         record = materialize(
             increment.agg(
                 F.count("*").alias("rows"),
-                F.zeroifnull(F.bit_xor(F.xxhash64("seq"))).alias("checksum"),
+                F.zeroifnull(F.sum(F.xxhash64("*").cast("decimal(28)"))).alias("checksum"),
                 F.min("received_at").alias("first_received_at"),
                 F.max("received_at").alias("last_received_at"),
             )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +17,20 @@ from ampcast.runtime import files
 from ampcast.runtime.session import small_table
 from ampcast.runtime.workspace import materialize, save_table
 
+# A partition that has been appended to this often is rewritten as few files at the next append.
+MAX_APPENDS = 16
+# The name of the only partition of a table that has no partition column.
+_WHOLE = ""
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A plain Parquet table in ``<path>/data``, with one writer at a time.
+    """A Parquet table in ``<path>/data``, with one writer at a time.
 
-    An update rewrites only the partitions that it touches. Their new content is first written to
-    ``<path>/staged`` and noted in ``pending.json``; only then does Spark overwrite them. If that
-    is interrupted, reads fall back on the staged copy and the next update completes the overwrite.
-    An interrupted update can therefore simply be repeated.
+    Each partition has two slots, ``slot=0`` and ``slot=1``, and a manifest names the one in use.
+    An update writes the partitions that it changes, once, into their other slots, and then writes
+    the next manifest. Manifests alternate between two files too, so an update that is interrupted
+    at any point leaves the table as it was, and can simply be repeated.
 
     Attributes:
         spark: The session.
@@ -38,46 +44,68 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
-        return files.read_json(self.spark, f"{self.path}/schema.json") is not None
+        return self._manifest() is not None
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table as stored, or only the given ISO dates of it. Read again after an update."""
-        pending = self._pending()
-        if pending is None:
-            return self._scan("data", partitions)
+    def partitions(self) -> list[str]:
+        """The stored partitions as ISO dates, in order."""
+        return sorted(self._stored()["slots"])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The dates in ``rows``: a list that grows with the calendar, not with the data."""
         if not self.partition_by:
-            return self._scan("staged")
-        untouched = self._scan("data", partitions).where(~self._within(pending))
-        return untouched.unionByName(self._scan("staged", partitions))
+            return [_WHOLE]
+        dates = rows.select(self.partition_by).distinct()
+        return [row[0] for row in dates.select(F.col(self.partition_by).cast("string")).collect()]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as stored, or only the given ISO dates of it. Read again after an update."""
+        manifest = self._stored()
+        schema, slots = StructType.fromJson(manifest["schema"]), manifest["slots"]
+        chosen = slots.keys() if partitions is None else slots.keys() & set(partitions)
+        if not chosen:
+            return small_table(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        folders = [self._folder(name, slots[name]) for name in sorted(chosen)]
+        return reader.parquet(*folders).select(*schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` fall."""
-        return self.read(self._partitions_of(rows))
+        return self.read(self.partitions_of(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        if not self.exists():
-            save_table(rows, f"{self.path}/data", self.partition_by)
-            files.write_json(self.spark, f"{self.path}/schema.json", rows.schema.jsonValue())
+        if self.exists():
+            self._rewrite(rows, {*self.partitions(), *self.partitions_of(rows)})
             return
-        self._publish()
-        self._rewrite(rows, self._partitions_in("data"))
+        first_slot = self._folder(_WHOLE, 0)
+        save_table(rows, first_slot, self.partition_by)
+        names = [_WHOLE]
+        if self.partition_by:
+            names = [name.partition("=")[2] for name in files.child_names(self.spark, first_slot)]
+        schema, slots = rows.schema.jsonValue(), dict.fromkeys(names, 0)
+        self._commit({"number": 0, "schema": schema, "slots": slots, "appends": {}})
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without rewriting any. Unlike other updates, a repeat adds them again."""
+        """Add ``rows``, mostly without rewriting any. Unlike other updates, a repeat adds again."""
         if not self.exists():
             self.overwrite(rows)
             return
-        self._publish()
         self._check_columns(rows)
-        save_table(rows, f"{self.path}/data", self.partition_by, mode="append")
+        manifest, touched = self._stored(), self.partitions_of(rows)
+        slots, appends = manifest["slots"], manifest["appends"]
+        in_place = {n: slots[n] for n in touched if n in slots and appends.get(n, 0) < MAX_APPENDS}
+        if in_place:
+            self._write(rows, in_place, "append")
+            appends.update({name: appends.get(name, 0) + 1 for name in in_place})
+            self._commit(manifest)
+        if others := set(touched) - set(in_place):
+            self._rewrite(self.read(others).unionByName(rows), others)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Set the partitions that ``changes`` fall in to ``combine(stored rows, changes)``."""
-        self._publish()
-        touched = self._partitions_of(changes)
+        touched = self.partitions_of(changes)
         self._rewrite(combine(self.read(touched), changes), touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
@@ -101,7 +129,6 @@ class StoredTable:
         if not self.exists():
             self.overwrite(rows)
             return
-        self._publish()
         self._check_columns(rows)
         scope = materialize(scope)
         rows = lookup_join(materialize(rows), scope, scope.columns, "left_semi")
@@ -109,73 +136,64 @@ class StoredTable:
         stored = self.read_partitions_of(scope) if by_partition else self.read()
         outgoing = lookup_join(stored, scope, scope.columns, "left_semi")
         staying = lookup_join(stored, scope, scope.columns, "left_anti")
-        changed = self._partitions_of(_differences(outgoing, rows))
-        self._rewrite(staying.unionByName(rows).where(self._within(changed)), changed)
+        self._rewrite(staying.unionByName(rows), self.partitions_of(_differences(outgoing, rows)))
 
-    def _rewrite(self, rows: DataFrame, partitions: list[str]) -> None:
-        if self.partition_by and not partitions and rows.isEmpty():
+    def _rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Give ``partitions`` their share of ``rows`` as their new content."""
+        if not partitions:
             return
         self._check_columns(rows)
-        save_table(rows, f"{self.path}/staged", self.partition_by)
-        pending = sorted({*partitions, *self._partitions_in("staged")})
-        files.write_json(self.spark, f"{self.path}/pending.json", pending)
-        self._publish()
-
-    def _publish(self) -> None:
-        """Overwrite the pending partitions, if there are any, with their staged content."""
-        pending = self._pending()
-        if pending is None:
+        manifest = self._stored()
+        spare = {name: 1 - manifest["slots"].get(name, 1) for name in partitions}
+
+        def contents() -> dict[str, list[str]]:
+            return {n: files.child_names(self.spark, self._folder(n, s)) for n, s in spare.items()}
+
+        before = contents()
+        self._write(rows, spare, "overwrite")
+        for name, file_names in contents().items():
+            manifest["appends"].pop(name, None)
+            manifest["slots"][name] = spare[name]
+            # Spark leaves a folder alone if no rows fall in it: the partition has become empty.
+            if file_names == before[name]:
+                del manifest["slots"][name]
+        self._commit(manifest)
+
+    def _write(self, rows: DataFrame, slots: Mapping[str, int], mode: str) -> None:
+        if not self.partition_by:
+            rows.write.parquet(self._folder(_WHOLE, slots[_WHOLE]), mode=mode)
             return
-        staged, data = self._scan("staged"), f"{self.path}/data"
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(data, partitionBy=self.partition_by)
-        for emptied in set(pending) - set(self._partitions_in("staged")):
-            nothing = staged.drop(self.partition_by).limit(0)
-            nothing.write.parquet(f"{data}/{self.partition_by}={emptied}", mode="overwrite")
-        files.write_json(self.spark, f"{self.path}/pending.json", None)
-
-    def _pending(self) -> list[str] | None:
-        return files.read_json(self.spark, f"{self.path}/pending.json")
-
-    def _schema(self) -> StructType:
-        stored = files.read_json(self.spark, f"{self.path}/schema.json")
-        if stored is None:
+        name = F.col(self.partition_by).cast("string")
+        slot = name.isin([n for n in slots if slots[n]]).cast("int")
+        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+        rows = rows.where(name.isin(list(slots))).hint("rebalance", self.partition_by)
+        writer = rows.withColumn("slot", slot).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/data", mode=mode, partitionBy=["slot", self.partition_by])
+
+    def _folder(self, name: str, slot: int) -> str:
+        return f"{self.path}/data/slot={slot}" + (name and f"/{self.partition_by}={name}")
+
+    def _manifest(self) -> dict[str, Any] | None:
+        """The later of the two manifests that were written whole."""
+        both = (files.read_json(self.spark, f"{self.path}/manifest-{n}.json") for n in range(2))
+        return max(filter(None, both), key=lambda manifest: manifest["number"], default=None)
+
+    def _stored(self) -> dict[str, Any]:
+        if (manifest := self._manifest()) is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return StructType.fromJson(stored)
+        return manifest
+
+    def _commit(self, manifest: dict[str, Any]) -> None:
+        number = manifest["number"] + 1
+        path = f"{self.path}/manifest-{number % 2}.json"
+        files.write_json(self.spark, path, manifest | {"number": number})
 
     def _check_columns(self, rows: DataFrame) -> None:
-        stored = {field.name: field.dataType.simpleString() for field in self._schema()}
+        schema = StructType.fromJson(self._stored()["schema"])
+        stored = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has columns {stored}, not {dict(rows.dtypes)}.")
 
-    def _scan(self, folder: str, partitions: Sequence[str] | None = None) -> DataFrame:
-        schema, root = self._schema(), f"{self.path}/{folder}"
-        paths = [root]
-        if self.partition_by and partitions is not None:
-            # Naming the folders spares Spark the listing of all the others.
-            present = sorted({*partitions} & {*self._partitions_in(folder)})
-            paths = [f"{root}/{self.partition_by}={value}" for value in present]
-        if not paths:
-            return small_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The dates in ``rows``: a list that grows with the calendar, not with the data."""
-        if not self.partition_by:
-            return []
-        dates = rows.select(self.partition_by).distinct()
-        return [row[0] for row in dates.select(F.col(self.partition_by).cast("string")).collect()]
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = files.child_names(self.spark, f"{self.path}/{folder}") if self.partition_by else []
-        return [name.split("=", 1)[1] for name in names if "=" in name]
-
-    def _within(self, partitions: list[str]) -> Column:
-        if not self.partition_by:
-            return F.lit(True)
-        return F.col(self.partition_by).cast("string").isin(partitions)
-
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that occur more often in one table than in the other."""

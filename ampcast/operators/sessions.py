@@ -17,7 +17,7 @@ from ampcast.operators.slicing import SLICE
 
 def plug_sessions(readings: DataFrame, gap_threshold: float = GAP_THRESHOLD) -> DataFrame:
     """One row per unbroken run of plugged-in readings, with its length and the SOC gained."""
-    return join_pieces(session_pieces(readings, gap_threshold))
+    return join_pieces(session_pieces(readings, gap_threshold), gap_threshold)
 
 
 def session_pieces(readings: DataFrame, gap_threshold: float = GAP_THRESHOLD) -> DataFrame:
@@ -51,15 +51,21 @@ def session_pieces(readings: DataFrame, gap_threshold: float = GAP_THRESHOLD) ->
     )
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Put the rows of :func:`session_pieces` together to whole sessions."""
+def join_pieces(pieces: DataFrame, gap_threshold: float, *further: Column) -> DataFrame:
+    """Put the rows of :func:`session_pieces` together to sessions, with ``further`` aggregates.
+
+    Where pieces are missing, nothing is joined across the hole.
+    """
     # A complete piece is a group of its own. That leaves a vehicle two pieces per day and slice.
     own_group = F.when(F.col("opens") & F.col("closes"), F.col("piece_start"))
     in_order = Window.partitionBy("asset_id", "own_group").orderBy("piece_start")
-    opened_at = F.max(F.when(F.col("opens"), F.col("piece_start"))).over(in_order)
+    pause = clock.minutes_between(F.lag("piece_end").over(in_order), "piece_start")
+    begins = F.col("opens") | ~holds(pause <= gap_threshold)
+    opened_at = F.max(F.when(F.col("begins"), F.col("piece_start"))).over(in_order)
     gained = F.max_by("last_soc", "piece_start") - F.min_by("first_soc", "piece_start")
     return (
         pieces.withColumn("own_group", own_group)
+        .withColumn("begins", begins)
         .withColumn("session_start", opened_at)
         .groupBy("asset_id", "own_group", "session_start")
         .agg(
@@ -67,6 +73,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
             clock.minutes_between("session_start", F.max("piece_end")).alias("duration_minutes"),
             F.sum("readings").alias("readings"),
             gained.alias("soc_gained"),
+            *further,
         )
         .drop("own_group")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.functions.clock import instant
+from ampcast.functions.numeric import holds
 from ampcast.incremental.feature_store import FeatureStore
 from ampcast.incremental.history import with_reading_date
 from ampcast.incremental.stored_table import StoredTable
@@ -20,8 +21,8 @@ from ampcast.plans.periods import CUTOFF
 from ampcast.runtime.workspace import intermediates_scope, materialize, scratch_folder
 from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.sources import messages
-from ampcast.sources.tables import read_table
-from ampcast.sources.telemetry import read_telemetry
+from ampcast.sources.tables import holds_csv, locate, read_table
+from ampcast.sources.telemetry import read_telemetry, read_telemetry_files
 
 
 @intermediates_scope()
@@ -46,15 +47,19 @@ def feature_store_refresh(
     """Keep a date-partitioned training table current as new, late and corrected readings arrive.
 
     A new store is first built from the rows received before ``first_load_until``. Every run then
-    applies what has been received since the last applied row.
+    applies each Parquet file that the store's ledger does not list, whatever times its rows carry.
     """
     store = FeatureStore(spark, output or scratch_folder(spark, "feature-store"))
-    readings, received_at = read_telemetry(spark, source, ["received_at"]), F.col("received_at")
-    since = store.applied_until()
-    if since is None:
-        since = first_load_until
-        store.apply(readings.where(received_at < instant(since)))
-    store.apply(readings.where(received_at >= instant(since)))
+    location = locate(spark, source, "telemetry")
+    if holds_csv(spark, location):
+        raise ValueError("A feature store is fed from Parquet, in which rows keep their numbers.")
+    for number, paths in store.files.new_batches(location):
+        readings = read_telemetry_files(spark, location, paths, ["received_at"])
+        if number == 0:
+            is_history = holds(F.col("received_at") < instant(first_load_until))
+            store.apply(readings.where(is_history))
+            readings = readings.where(~is_history)
+        store.apply(readings)
     return store.features.read()
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ampcast.functions import clock
 from ampcast.functions.battery import energy_to_full
 from ampcast.incremental.history import ReadingHistory, with_reading_date
+from ampcast.incremental.session_table import refresh_sessions
 from ampcast.operators import sessions
 from ampcast.operators.joins import lookup_join
 from ampcast.operators.outages import long_gaps
+from ampcast.operators.ranking import keep_latest
 from ampcast.operators.series import GAP_THRESHOLD, clean_readings, identified, reading_steps
 from ampcast.runtime.workspace import materialize
 from ampcast.schema import CORE_COLUMNS, READING_KEY
@@ -34,16 +36,18 @@ def stream_latest_state(
     latest = job.table("latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert(identified(batch).select(*CORE_COLUMNS, "seq"), ["asset_id"], _RECENCY)
-
-    job.run(job.telemetry(), handle)
-    state = latest.read()
-    return state.withColumns(
-        {
+        readings = identified(batch).select(*CORE_COLUMNS, "seq")
+        if latest.exists():
+            readings = readings.unionByName(latest.read().select(*readings.columns))
+        state = materialize(keep_latest(readings, ["asset_id"], _RECENCY))
+        derived = {
             "energy_to_full": energy_to_full(F.col("soc")),
             "is_silent": _is_silent(state, gap_threshold),
         }
-    )
+        latest.overwrite(state.withColumns(derived))
+
+    job.run(job.telemetry(), handle)
+    return latest.read()
 
 
 def stream_outage_alerts(
@@ -109,10 +113,7 @@ def stream_plug_sessions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = history.add(job.timely(batch, batch_id, max_delay_hours))
         affected = history.refresh(pieces, touched, cut_pieces, before=1, after=1)
-        # A session can span any number of days, so it is put together from daily pieces.
-        assets = affected.select("asset_id").distinct()
-        joined = sessions.join_pieces(lookup_join(pieces.read(), assets, ["asset_id"]))
-        whole.replace(assets, with_reading_date(joined, "session_start"))
+        refresh_sessions(whole, pieces, affected, gap_threshold)
 
     job.run(job.telemetry(), handle)
     return whole.read().drop("reading_date")

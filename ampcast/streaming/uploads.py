@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampcast.incremental.file_ledger import FileLedger
 from ampcast.incremental.history import with_reading_date
-from ampcast.runtime.workspace import materialize
+from ampcast.runtime import files
+from ampcast.runtime.session import small_table
+from ampcast.runtime.workspace import intermediates_scope, materialize
 from ampcast.schema import CORE_COLUMNS, READING_KEY
 from ampcast.sources import csv_ingest, messages
+from ampcast.sources.tables import CSV_GLOB, SCHEMAS, holds_csv, literal_path, locate
 from ampcast.streaming.runner import StreamJob
 
 _STORED_KEY = ("reading_date", *READING_KEY)
@@ -47,16 +51,41 @@ def stream_landing_files(
 ) -> DataFrame:
     """Ingest each delivered CSV file once; the last line delivered for a reading wins.
 
-    The source may also be a folder of CSV files. Rejected files and lines go to ``quarantine``.
+    The source may also be a folder of CSV files. There a file that is replaced under its name is a
+    new delivery, and a large file is read by many tasks. Rejected files and lines go to
+    ``quarantine``; the folder's zero-byte files are listed there as batch -1.
     """
     job = StreamJob.create(spark, source, output, files_per_batch, every)
     readings = job.table("readings", "reading_date")
+    location = locate(spark, source, "landing_files")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(csv_ingest.parse_lines(csv_ingest.lines_of_deliveries(batch)))
+    def take_in(lines: DataFrame, batch_id: int) -> None:
+        parsed = materialize(csv_ingest.parse_lines(lines))
         job.keep("quarantine", csv_ingest.rejected(parsed), batch_id)
         delivered = with_reading_date(csv_ingest.accepted(parsed))
         readings.upsert(delivered, _STORED_KEY, csv_ingest.LINE_KEY)
 
-    job.run(csv_ingest.stream_deliveries(spark, source, files_per_batch), handle)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        take_in(csv_ingest.lines_of_deliveries(batch), batch_id)
+
+    # Spark's file source knows a file by its path alone, so a folder is checked against a ledger.
+    def check_folder() -> None:
+        ledger = FileLedger(spark, f"{job.output}/deliveries")
+        for batch_id, paths in ledger.new_batches(location, CSV_GLOB, files_per_batch):
+            with intermediates_scope():
+                named = [literal_path(path) for path in paths]
+                take_in(csv_ingest.lines_of_files(spark, named, lasting_ids=True), batch_id)
+        if not readings.exists():
+            handle(small_table(spark, [], SCHEMAS["landing_files"]), 0)
+        job.keep("quarantine", csv_ingest.empty_files(spark, location), -1)
+
+    if holds_csv(spark, location) or not _may_hold_parquet(spark, location):
+        job.poll(check_folder)
+    else:
+        job.run(job.stream("landing_files"), handle)
     return readings.read().select(*CORE_COLUMNS, *csv_ingest.LINE_KEY)
+
+
+def _may_hold_parquet(spark: SparkSession, location: str) -> bool:
+    """A folder in which nothing has landed yet is taken for a table only by its name."""
+    return location.endswith(".parquet") or bool(files.any_data_file(spark, location, "parquet$"))

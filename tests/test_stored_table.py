@@ -1,11 +1,12 @@
 """Stored tables: updates touch only what changes, and survive being stopped."""
 
-import shutil
 from datetime import date
 
 import pytest
 
+from ampcast.incremental import stored_table
 from ampcast.incremental.stored_table import StoredTable
+from ampcast.runtime import files
 from ampcast.runtime.session import small_table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
@@ -22,7 +23,7 @@ def content(table):
 
 
 def files_of(folder, day):
-    return sorted((folder / "data" / f"day={day}").glob("*.parquet"))
+    return sorted(folder.glob(f"data/*/day={day}/*.parquet"))
 
 
 @pytest.fixture(params=["day", None])
@@ -61,26 +62,37 @@ def test_overwriting_leaves_nothing_behind(spark, any_table):
     assert content(any_table) == []
 
 
-def test_a_stop_while_old_files_are_already_gone_loses_nothing(
-    spark, any_table, tmp_path, monkeypatch
-):
-    publish = StoredTable._publish
-
-    def stop_midway(self):
-        if (tmp_path / "pending.json").exists():
-            shutil.rmtree(tmp_path / "data" / (f"day={MONDAY}" if self.partition_by else ""))
-            raise KeyboardInterrupt
-        publish(self)
+def test_a_stop_while_the_manifest_is_written_loses_nothing(spark, any_table, monkeypatch):
+    def stop_midway(session, path, value):
+        files.write_bytes(session, path, b'{"number": 9, "sl')
+        raise KeyboardInterrupt
 
+    changes = rows(spark, ("a", MONDAY, 2), ("c", WEDNESDAY, 1))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_publish", stop_midway)
-        any_table.upsert(rows(spark, ("a", MONDAY, 2)), KEYS, ["version"])
-    merged = [("a", MONDAY, 2), ("a", TUESDAY, 1), ("b", MONDAY, 1)]
-    assert content(any_table) == merged
-
-    any_table.upsert(rows(spark, ("c", TUESDAY, 1)), KEYS, ["version"])
-    assert content(any_table) == [*merged, ("c", TUESDAY, 1)]
-    assert spark.read.parquet(str(tmp_path / "data")).count() == 4
+        patch.setattr(files, "write_json", stop_midway)
+        any_table.upsert(changes, KEYS, ["version"])
+    assert content(any_table) == sorted(FIRST_ROWS)
+
+    any_table.upsert(changes, KEYS, ["version"])
+    assert content(any_table) == [("a", MONDAY, 2), *sorted(FIRST_ROWS)[1:], ("c", WEDNESDAY, 1)]
+
+
+def test_a_changed_date_is_written_once(spark, table, tmp_path):
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(rows(spark, ("a", MONDAY, 2)), KEYS, ["version"])
+    [written] = set(tmp_path.rglob("*.parquet")) - before
+    assert [name.rpartition("/")[2] for name in table.read([str(MONDAY)]).inputFiles()] == [
+        written.name
+    ]
+
+
+def test_appended_files_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_APPENDS", 2)
+    file_counts = []
+    for version in range(4):
+        table.append(rows(spark, ("c", MONDAY, version), ("c", WEDNESDAY, version)))
+        file_counts.append(len(table.read([str(MONDAY)]).inputFiles()))
+    assert file_counts == [2, 3, 1, 2] and len(content(table)) == len(FIRST_ROWS) + 8
 
 
 def test_rows_of_another_shape_are_refused(spark, table):

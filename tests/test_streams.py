@@ -1,12 +1,16 @@
 """Streams end with the same tables, however their input is batched and wherever they fail."""
 
 import random
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ampcast.incremental.stored_table import StoredTable
 from ampcast.runtime import files
+from ampcast.runtime.workspace import materialize
+from ampcast.sources import csv_ingest
 from ampcast.streaming import fleet, uploads
 from tests.builders import DAY, at, awkward_tables, column, land
 from tests.comparing import JOBS, assert_same_rows, run_sql, statement_of
@@ -35,7 +39,7 @@ def deliveries(rows):
 def interrupted_runs(request, spark, tmp_path_factory):
     """For each selected stream, its source and final table; run side by side to save time.
 
-    The second delivery fails once, between staging and publishing its first table update.
+    The second delivery fails once, right after its first table update.
     """
     tables, doomed, write_json = awkward_tables(), set(), files.write_json
 
@@ -103,3 +107,68 @@ def test_a_folder_of_csv_files_is_watched_like_a_table(spark, tmp_path):
         (landing / name).write_text("\n".join(["asset_id,timestamp,plugged_in,soc", *lines]))
         readings = uploads.stream_landing_files(spark, str(landing), str(tmp_path / "out"))
     assert column(readings, "soc", "timestamp") == [50, 51, 51]
+
+
+def test_a_large_file_delivered_again_under_its_name_wins(spark, tmp_path, monkeypatch):
+    (landing := tmp_path / "landing").mkdir()
+    session, output, tasks = spark.newSession(), str(tmp_path / "out"), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+
+    def noting_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_ingest, "materialize", noting_tasks)
+    assert uploads.stream_landing_files(session, str(landing), output).count() == 0
+    for soc in (50, 7.5):
+        lines = [f"a,{at(minute).isoformat()},1,{soc}" for minute in range(200)]
+        (landing / "a [1].csv").write_text("\n".join(["asset_id,timestamp,plugged_in,soc", *lines]))
+        readings = uploads.stream_landing_files(session, str(landing), output)
+        assert column(readings, "soc", "timestamp") == [soc] * 200
+    assert tasks[0] > 2
+    monkeypatch.delattr(csv_ingest, "lines_of_files")
+    assert uploads.stream_landing_files(session, str(landing), output).count() == 200
+
+
+def test_the_stored_state_tells_need_and_silence(spark, tmp_path):
+    for seq, (asset, minute) in enumerate([("a", 0), ("b", 241)]):
+        land(tmp_path, "telemetry", [(seq, asset, at(minute), True, 30.0 + seq, at(minute))])
+        fleet.stream_latest_state(spark, str(tmp_path), str(tmp_path / "out"))
+    stored = StoredTable(spark, str(tmp_path / "out" / "latest")).read()
+    assert column(stored, "is_silent") == [True, False]
+    assert column(stored, "energy_to_full") == [70, 69]
+
+
+def test_one_more_row_on_a_long_history_reads_only_its_surroundings(spark, tmp_path, monkeypatch):
+    hours = range(0, 70 * 24, 3)
+    rows = [("nightly", 60 * hour, not 6 <= hour % 24 < 18) for hour in hours]
+    rows += [("parked", 60 * hour, True) for hour in hours] + [("rare", 0, True)]
+    reads, read = defaultdict(set), StoredTable.read
+
+    def noting_read(table, partitions=None):
+        chosen = table.partitions() if partitions is None else partitions
+        reads[table.path.rpartition("/")[2]].update(name[5:] for name in chosen)
+        return read(table, partitions)
+
+    def deliver(delivery, first_seq):
+        numbered = enumerate(delivery, first_seq)
+        land(tmp_path, "telemetry", [(n, a, at(m), p, 50.0, at(m)) for n, (a, m, p) in numbered])
+        sessions = fleet.stream_plug_sessions(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(sessions, run_sql(statement_of("stream_plug_sessions"), tmp_path))
+
+    deliver(rows, 0)
+    with monkeypatch.context() as patch:
+        run = fleet.StreamJob.run
+
+        def watched_run(*arguments):
+            patch.setattr(StoredTable, "read", noting_read)
+            run(*arguments)
+            patch.setattr(StoredTable, "read", read)
+
+        patch.setattr(fleet.StreamJob, "run", watched_run)
+        deliver([("nightly", 37 * DAY + 100, False), ("new", 37 * DAY, True)], 10_000)
+    assert reads["index"] == {"03-31", "04-07", "04-14"}
+    assert reads["readings"] == reads["pieces"] == {"04-07", "04-08", "04-09", "04-10", "04-11"}
+    assert reads["sessions"] == {"04-07", "04-08", "04-09", "04-10"}
+    # These reach far: one splits a session of ten weeks, the other follows weeks of silence.
+    deliver([("parked", 30 * DAY + 1, False), ("rare", 60 * DAY, True)], 20_000)

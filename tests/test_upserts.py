@@ -76,8 +76,18 @@ def test_late_rows_rewrite_only_the_dates_that_they_change(spark, tmp_path):
         land(source, "telemetry", rows)
         result = upserts.feature_store_refresh(spark, str(source), str(store))
         assert_same_rows(result, run_sql(upserts_sql.FEATURE_STORE_REFRESH, source))
-        return set((store / "features" / "data").glob("*/*.parquet"))
+        return set((store / "features" / "data").glob("*/*/*.parquet"))
 
     before, after = refresh(numbered[:-2]), refresh(numbered[-2:])
     rewritten = {path.parent.name.split("=")[1] for path in after - before}
     assert rewritten == {"2025-03-04", "2025-03-05", "2025-03-08"}
+
+
+def test_a_file_of_backfilled_rows_is_applied_and_no_file_twice(spark, tmp_path, monkeypatch):
+    telemetry, source = awkward_tables()["telemetry"], tmp_path / "fleet"
+    for delivery in ([row for n, row in enumerate(telemetry) if n % 10], telemetry[::10]):
+        land(source, "telemetry", delivery)
+        upserts.feature_store_refresh(spark, str(source), str(tmp_path / "store"))
+    monkeypatch.delattr(FeatureStore, "apply")
+    result = upserts.feature_store_refresh(spark, str(source), str(tmp_path / "store"))
+    assert_same_rows(result, run_sql(upserts_sql.FEATURE_STORE_REFRESH, source))
