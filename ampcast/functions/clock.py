@@ -44,6 +44,16 @@ def period_start(timestamp: Column | str, minutes: int) -> Column:
     return F.timestamp_seconds(period_number(timestamp, minutes) * (minutes * 60))
 
 
+def quarter_from(timestamp: Column | str) -> Column:
+    """The number since the epoch of the first quarter-hour to start at or after ``timestamp``."""
+    return period_number(F.timestamp_micros(F.unix_micros(timestamp) - 1), MINUTES_PER_QUARTER) + 1
+
+
+def quarter_start(number: Column | int) -> Column:
+    """The start of the quarter-hour with this number since the epoch."""
+    return F.timestamp_micros(F.lit(number).cast("long") * MINUTES_PER_QUARTER * MICROS_PER_MINUTE)
+
+
 def utc_hour(timestamp: Column | str) -> Column:
     """Hour of the day, 0 to 23."""
     return F.pmod(period_number(timestamp, MINUTES_PER_HOUR), HOURS_PER_DAY).cast("int")

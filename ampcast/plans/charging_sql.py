@@ -1,6 +1,6 @@
 """What the charging jobs return, in DuckDB SQL."""
 
-from ampcast.plans.shared_sql import NEWEST_FORECASTS, SIGNALS, STEPS, finite
+from ampcast.plans.shared_sql import NEWEST_FORECASTS, READINGS, SIGNALS, STEPS, finite, utc
 
 _NEEDS = f"""{NEWEST_FORECASTS}, needs AS (
     SELECT asset_id, site_id, reading_at, plug_probability, plug_probability > 0.5 AS available,
@@ -55,3 +55,24 @@ WHERE available AND isfinite(price_per_kwh)
     AND hour_start > reading_at AND hour_start <= reading_at + INTERVAL 48 HOUR
 WINDOW w AS (PARTITION BY asset_id ORDER BY price_per_kwh, hour_start)
 QUALIFY planned_kwh > 1e-9"""
+
+FLEET_STATE_REPLAY = f"""WITH {READINGS}, seen AS (
+    SELECT * FROM (
+        SELECT *, unnest(generate_series(
+            time_bucket(INTERVAL 15 MINUTE, timestamp), timestamp + INTERVAL 240 MINUTE,
+            INTERVAL 15 MINUTE)) AS replan_at
+        FROM readings WHERE asset_id IS NOT NULL)
+    WHERE timestamp <= replan_at AND received_at <= replan_at
+    QUALIFY row_number() OVER (PARTITION BY asset_id, replan_at, timestamp ORDER BY seq DESC) = 1),
+states AS (
+    SELECT asset_id, replan_at, timestamp, is_plugged_in, soc FROM seen
+    WHERE is_plugged_in IS NOT NULL AND soc IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY asset_id, replan_at ORDER BY timestamp DESC) = 1)
+SELECT s.*, coalesce({finite("predicted_energy_to_full")}, 100 - soc) AS energy_to_full,
+    CASE WHEN battery_kwh > 0 AND isfinite(battery_kwh)
+        THEN least(greatest(energy_to_full, 0), 100) / 100 * battery_kwh END AS energy_kwh
+FROM states s
+LEFT JOIN forecast_log f ON f.asset_id = s.asset_id AND {utc("reading_at")} = timestamp
+    AND {utc("scored_at")} <= replan_at
+LEFT JOIN vehicles ON vehicle_id = s.asset_id
+QUALIFY row_number() OVER (PARTITION BY s.asset_id, replan_at ORDER BY forecast_id DESC) = 1"""
