@@ -132,17 +132,17 @@ def _probes_needed(
 ) -> int:
     """How many cells each vector must join, tried on pairs that lie exactly on the threshold.
 
-    Each pair straddles a sampled point, since the points themselves sit unusually deep in cells.
+    Each pair lies midway between two sampled points, since the points that the centroids were
+    fitted on sit deeper in their cells than others do.
     """
-    middles = points[random.integers(len(points), size=_CALIBRATION_PAIRS)]
-    others = points[random.integers(len(points), size=(2, _CALIBRATION_PAIRS))]
-    middles = _unit(middles + others[0])
-    sideways = _unit(others[1] - (others[1] * middles).sum(axis=1, keepdims=True) * middles)
+    one, other, third = points[random.integers(len(points), size=(3, _CALIBRATION_PAIRS))]
+    middles = _unit(one + other)
+    sideways = _unit(third - (third * middles).sum(axis=1, keepdims=True) * middles)
     half_angle = math.acos(search.threshold) / 2
     along, aside = math.cos(half_angle) * middles, math.sin(half_angle) * sideways
     needed = []
-    for one, other in zip(along + aside, along - aside):
-        ranks = [np.argsort(np.argsort(-centroids @ end)) for end in (one, other)]
+    for pair in zip(along + aside, along - aside):
+        ranks = [np.argsort(np.argsort(centroids @ -end)) for end in pair]
         needed.append(np.maximum(*ranks).min() + 1)
     return int(np.quantile(needed, search.recall, method="higher"))
 

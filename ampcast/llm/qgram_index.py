@@ -139,7 +139,7 @@ class QGramIndex:
     def _align(
         self, text: np.ndarray, patterns: np.ndarray, origins: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Edit distances within the bands, for all regions side by side, a pattern row at a time."""
+        """Edit distances within the bands, for all regions at once, a pattern row at a time."""
         diagonals = np.arange(self._band, dtype=np.int16)[:, None]
         costs = np.zeros((self._band, len(patterns)), np.int16)
         letters, found = text.take(origins + diagonals), []

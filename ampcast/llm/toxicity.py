@@ -173,7 +173,7 @@ def _mined_voters(examples: DataFrame, max_terms: int) -> list[Voter]:
 
 
 def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
-    """The model, and its posterior ``toxic`` for each ballot seen and each with one vote or none."""
+    """The model, and its posterior ``toxic`` for each ballot seen or with at most one vote."""
     toxic, bits = F.col("toxic"), 1 << np.arange(len(voters))
     kinds = [F.count_if(kind) for kind in (toxic.isNull(), toxic == 0, toxic == 1)]
     table = ballots.groupBy("ballot").agg(*kinds).toArrow().sort_by("ballot")
