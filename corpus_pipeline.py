@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ampcast.llm import decontamination, jaccard_join, mixing, queries, toxicity
-from ampcast.llm.tables import read_table, without_documents
+from ampcast.llm.tables import read_table, texts_of, without_documents
 from ampcast.runtime.workspace import intermediates_scope, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, trained on them by weak supervision, does not reject."""
     model = toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir))
-    return without_documents(docs, model.score(docs).where("predicted = 1"))
+    return without_documents(docs, model.score(texts_of(docs)).where("predicted = 1"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
