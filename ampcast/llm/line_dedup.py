@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampcast.llm.components import connected_components, relabel
-from ampcast.llm.tables import join_by_id, store, stored, texts_of, words_of
+from ampcast.llm.tables import join_by_id, session_setting, store, stored, texts_of, words_of
 from ampcast.operators.joins import lookup_join
 
 # The bit counters of a fingerprint are summed side by side, as lanes of a long. A word weighs its
-# length up to a limit, and a long line is fingerprinted in equal stretches, so no lane overflows.
+# length up to a limit, and a long line is counted in stretches, so no lane overflows.
 LANES = 6
 LANE_BITS = 10
 SUMS_PER_BLOCK = 5
@@ -24,6 +24,12 @@ BLOCK_BITS = LANES * SUMS_PER_BLOCK
 MAX_WEIGHT = 8
 STRETCH_WORDS = (2**LANE_BITS - 1) // MAX_WEIGHT
 
+# Edit distance takes quadratic time, so lines are first compared in pieces, each found in the other
+# line by its first characters. A piece is this many times the root of the line's length.
+_PIECE_ROOTS = 2
+_PROBE_CHARS = 12
+_TASK_PAIRS = 50_000
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -64,7 +70,10 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         Per document ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_removed``.
     """
     docs = texts_of(docs)
-    marked = join_by_id(docs, _surplus_lines(docs, matching), "left").select(
+    # The JVM lower-cases text that is not ASCII ten times as fast as ICU does.
+    with session_setting(docs.sparkSession, "spark.sql.icu.caseMappings.enabled", "false"):
+        surplus = _surplus_lines(docs, matching)
+    marked = join_by_id(docs, surplus, "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("surplus", F.array()).alias("surplus"),
@@ -80,29 +89,43 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
-    """Per stretch of each line: ``doc_id``, ``line_number``, the line's hash, and ``simhash``."""
+    """Per line with words: ``doc_id``, ``line_number``, its hash ``line``, and its ``simhash``."""
+    keys, sums = ["doc_id", "line_number", "line"], range(blocks * SUMS_PER_BLOCK)
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "text"))
         .select("doc_id", "line_number", words_of(F.col("text")).alias("words"))
-        .select("*", F.xxhash64("words").alias("line"), F.size("words").alias("length"))
+        .select("*", F.xxhash64("words").alias("line"))
     )
-    stretches = F.expr(f"(length + {STRETCH_WORDS - 1}) DIV {STRETCH_WORDS}")
     # An inner explode would make Spark find the words again, to test whether there are any.
     words = lines.select("*", F.posexplode_outer("words").alias("place", "word"))
-    sums = range(blocks * SUMS_PER_BLOCK)
+    stretch = F.when(F.size("words") > STRETCH_WORDS, F.expr(f"place DIV {STRETCH_WORDS}"))
     features = words.where(F.isnotnull("word")).select(
-        "doc_id",
-        "line_number",
-        "line",
-        F.floor(F.col("place") * stretches / F.col("length")).alias("stretch"),
+        *keys,
+        stretch.otherwise(-1).alias("stretch"),
         F.least(F.octet_length("word"), F.lit(MAX_WEIGHT)).alias("weight"),
         *[F.xxhash64(F.lit(n), "word").alias(f"hash_{n}") for n in sums[::LANE_BITS]],
     )
-    counted = features.groupBy("doc_id", "line_number", "line", "stretch").agg(
+    counted = features.groupBy(*keys, "stretch").agg(
         F.sum("weight").alias("weight"), *[F.sum(_weighted_bits(n)).alias(f"sum_{n}") for n in sums]
     )
-    simhash = F.array(*[_majority_bits(block) for block in range(blocks)])
-    return counted.select("doc_id", "line_number", "line", simhash.alias("simhash"))
+    simhash = F.array(*[_majority_bits(block) for block in range(blocks)]).alias("simhash")
+    counters = F.when(F.col("stretch") >= 0, F.array(*[f"sum_{n}" for n in sums], "weight"))
+    stretches = store(counted.select(*keys, simhash, counters.alias("counters")))
+
+    # The stretches of a long line are added up lane by lane, and stand in as one word of weight 1.
+    long_lines = stretches.where(F.isnotnull("counters")).groupBy(*keys)
+    long_lines = long_lines.agg(F.lit(1).alias("weight"), *map(_lane_majorities, sums))
+    short_lines = stretches.where(F.isnull("counters")).drop("counters")
+    return short_lines.union(store(long_lines.select(*keys, simhash)))
+
+
+def _lane_majorities(number: int) -> Column:
+    lanes = (
+        f"if(2 * sum((counters[{number}] >> {shift}) & {2**LANE_BITS - 1})"
+        f" > sum(element_at(counters, -1)), {1 << shift}L, 0L)"
+        for shift in range(0, LANES * LANE_BITS, LANE_BITS)
+    )
+    return F.expr(" + ".join(lanes)).alias(f"sum_{number}")
 
 
 def _in_every_lane(value: Column | int) -> Column:
@@ -132,35 +155,27 @@ def _majority_bits(block: int) -> Column:
 @stored
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The numbers of the lines to remove, for the documents that have any."""
-    place = F.struct("doc_id", "line_number")
-    occurrences = store(fingerprints(docs, matching.blocks))
-    lines = store(
-        occurrences.groupBy("line", "simhash").agg(
-            F.min(place).alias("first"), F.count("*").alias("copies")
-        )
-    )
-    groups = _similar_groups(docs, lines, matching).withColumnRenamed("node", "line")
-    repeated = store(
-        lines.join(groups, "line", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .select("line", F.coalesce("component", "line").alias("group"), "first")
-        .distinct()
+    occurrences = fingerprints(docs, matching.blocks).select(
+        "line", "simhash", F.struct("doc_id", "line_number").alias("place")
     )
-    keepers = store(repeated.groupBy("group").agg(F.min("first").alias("keeper")))
-    verdicts = store(lookup_join(repeated, keepers, ["group"]).select("line", "keeper"))
-    surplus = lookup_join(occurrences.drop("simhash"), verdicts, ["line"])
-    numbers = F.collect_set("line_number").alias("surplus")
-    return surplus.where(place != F.col("keeper")).groupBy("doc_id").agg(numbers)
+    similar = _similar_groups(docs, occurrences, matching).toDF("line", "group")
+    equal = occurrences.groupBy("line").count().where("count > 1")
+    groups = equal.join(similar, "line", "full").select("line", F.coalesce("group", "line"))
+    groups = store(groups.toDF("line", "group"))
+    repeats = store(lookup_join(occurrences.drop("simhash"), groups, ["line"]).drop("line"))
+    keepers = store(repeats.groupBy("group").agg(F.min("place").alias("keeper")))
+    surplus = lookup_join(repeats, keepers, ["group"]).where("place != keeper").select("place.*")
+    return surplus.groupBy("doc_id").agg(F.collect_list("line_number").alias("surplus"))
 
 
-def _similar_groups(docs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _similar_groups(docs: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
     """The components of all links, found without comparing all pairs of a crowded bucket.
 
     Each bucket's lines are first compared with one of them. After that, only a pair from two
     different components can change anything, and such a pair has a line outside the bucket's
     largest component. Those lines alone are compared with all others.
     """
-    members = _bucket_members(lines, matching.tile_rows)
+    members = _bucket_members(occurrences, matching.tile_rows)
     wordings = store(_wordings(docs, members))
     alone = members.withColumn("group", F.col("line"))
     first_pairs = store(_candidates(alone.where("line = pivot"), alone, matching))
@@ -179,17 +194,20 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, matching: LineMatching) -
 
 
 @stored
-def _bucket_members(lines: DataFrame, tile_rows: int) -> DataFrame:
-    """A row per line and block that it shares with another line."""
-    blocks = lines.select("line", "first", "simhash", F.posexplode("simhash"))
+def _bucket_members(occurrences: DataFrame, tile_rows: int) -> DataFrame:
+    """A row per distinct line and block that it shares with another, with its ``first`` place."""
     bucket = F.shiftleft(F.col("pos").cast("long"), BLOCK_BITS) + F.col("col")
-    entries = blocks.select(bucket.alias("bucket"), "line", "first", "simhash")
-    shared = entries.groupBy("bucket").agg(
-        F.min("line").alias("pivot"), F.count("*").alias("lines")
-    )
-    tiles = F.ceil(F.col("lines") / tile_rows).alias("tiles")
-    shared = store(shared.where("lines > 1").select("bucket", "pivot", tiles))
-    return lookup_join(entries, shared, ["bucket"])
+    blocks = occurrences.select("line", F.posexplode("simhash"))
+    entries = blocks.select("line", bucket.alias("bucket"))
+    # Only hashes are shuffled to find the lines that are worth a closer look.
+    ends = entries.groupBy("bucket").agg(F.min("line").alias("pivot"), F.max("line").alias("last"))
+    shared = store(ends.where("pivot != last").drop("last"))
+    members = store(lookup_join(entries, shared, ["bucket"]).distinct())
+    suspects = lookup_join(occurrences, store(members.select("line").distinct()), ["line"])
+    lines = suspects.groupBy("line", "simhash").agg(F.min("place").alias("first"))
+    tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded = store(tiles.where("tiles > 1"))
+    return lookup_join(members, crowded, ["bucket"], "left").fillna(1, "tiles").join(lines, "line")
 
 
 def _wordings(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -220,25 +238,47 @@ def _candidates(seekers: DataFrame, members: DataFrame, matching: LineMatching)
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that are similar enough. Words that both begin or end with are skipped."""
+    """The pairs that are similar enough. The exact distance is needed only where a bound fails."""
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // _TASK_PAIRS)
     for end in ("a", "b"):
         pairs = lookup_join(pairs, wordings.toDF(end, f"text_{end}"), [end])
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
+    longer, piece_chars = F.greatest("length_a", "length_b"), _PIECE_ROOTS * F.sqrt("length_a")
     budget = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    x, y, head, tail = (F.col(name) for name in ("x", "y", "head", "tail"))
-    spare = F.least(F.size(x), F.size(y)) - 1
+    is_similar = (
+        F.when(F.abs(F.col("length_a") - F.col("length_b")) > budget, False)
+        .when(_piecewise_distance() <= budget, True)
+        .otherwise(F.call_function("levenshtein", "text_a", "text_b", budget) >= 0)
+    )
+    # Pairs are few bytes but much work. And a filter would be pushed back before the repartition.
+    return (
+        pairs.repartition(tasks, "a", "b")
+        .withColumns({"length_a": F.length("text_a"), "length_b": F.length("text_b")})
+        .withColumn("step", piece_chars.cast("int"))
+        .withColumn("cuts", _matching_cuts())
+        .select(F.inline(F.when(is_similar, F.array(F.struct("a", "b")))))
+    )
 
-    def equal_words(first: Column, second: Column) -> Column:
-        return F.array_position(F.zip_with(first, second, F.equal_null), False).cast("int") - 1
 
-    def middle(words: Column) -> Column:
-        return F.array_join(F.slice(words, head + 1, F.size(words) - head - tail), " ")
+def _matching_cuts() -> Column:
+    """Where in ``text_b`` each piece of ``text_a`` seems to begin, in order, and where it ends."""
 
-    distance = F.call_function("levenshtein", middle(x), middle(y), F.col("budget"))
-    return (
-        pairs.withColumns({"x": F.split("text_a", " "), "y": F.split("text_b", " ")})
-        .withColumns({"head": F.least(equal_words(x, y), spare), "budget": budget})
-        .withColumn("tail", F.least(equal_words(F.reverse(x), F.reverse(y)), spare - head))
-        # A filter would be pushed below these steps, each of which it would then repeat.
-        .select(F.inline(F.when(distance >= 0, F.array(F.struct("a", "b")))))
-    )
+    def find(start: Column) -> Column:
+        expected = ((start - 1) / F.col("length_a") * F.col("length_b")).cast("int") + 1
+        earliest = F.greatest(expected - F.shiftright("step", 1), F.lit(1))
+        found = F.position(F.substr("text_a", start, F.lit(_PROBE_CHARS)), "text_b", earliest)
+        return F.when(start == 1, 1).otherwise(F.coalesce(F.nullifzero(found), expected))
+
+    starts = F.transform(F.sequence(F.lit(1), "length_a", "step"), find)
+    return F.array_append(F.sort_array(starts), F.col("length_b") + 1)
+
+
+def _piecewise_distance() -> Column:
+    """The sum of the pieces' distances. However they are cut, it is no underestimate."""
+    cuts, step = F.col("cuts"), F.col("step")
+
+    def add(total: Column, piece: Column) -> Column:
+        ours = F.substr("text_a", piece * step + 1, step)
+        theirs = F.substr("text_b", cuts[piece], cuts[piece + 1] - cuts[piece])
+        return total + F.when(ours == theirs, 0).otherwise(F.levenshtein(ours, theirs))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(cuts) - 2), F.lit(0), add)

@@ -9,10 +9,12 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampcast.operators.joins import is_broadcastable
+from ampcast.operators.joins import MAX_BROADCAST_BYTES, is_broadcastable
 from ampcast.runtime.workspace import intermediates_scope, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a row of an id and a few numbers takes in a broadcast.
+_NOTE_BYTES = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,7 +71,8 @@ def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
 
     If that table measures as small, the texts stay where they are.
     """
-    return docs.join(F.broadcast(notes) if is_broadcastable(notes) else notes, "doc_id", how)
+    is_small = is_broadcastable(notes, MAX_BROADCAST_BYTES / _NOTE_BYTES)
+    return docs.join(F.broadcast(notes) if is_small else notes, "doc_id", how)
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -81,8 +84,7 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it survives the loss of any executor."""
-    with _freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+    return _write(rows, outlive_scope=False)
 
 
 def stored[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -91,19 +93,23 @@ def stored[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     @wraps(compute)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         with intermediates_scope():
-            result = compute(*args, **kwargs)
-            with _freeing_shuffles(result.sparkSession):
-                return materialize(result, outlive_scope=True)
+            return _write(compute(*args, **kwargs), outlive_scope=True)
 
     return run
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the steps that run inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def _write(rows: DataFrame, outlive_scope: bool) -> DataFrame:
+    # Spark then drops the write's shuffle files when it ends, not at some later garbage collection.
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return materialize(rows, outlive_scope)
