@@ -7,8 +7,9 @@ the strings of the minimum length, always meet:
    have equal anchors. Consecutive windows with one anchor form a *segment*.
 2. A segment whose anchor occurs nowhere else cannot hold a repeat, and its bytes never move.
 3. The other segments go to the suffix array of their anchor. Of identical segments two are enough.
-4. The segments of an anchor with too many different ones are cut again with longer anchors. The
-   last anchor is the window itself, so every array stays small whatever the corpus repeats.
+4. An anchor with too many different segments is *crowded*, and gets several arrays. Each passes on
+   one of each of its distinct windows, and these are dealt again by longer anchors. The last anchor
+   is the window itself, so every array stays small whatever the corpus repeats.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ _FEW_VARIANTS = 16
 _STRETCH_BITS = 14
 
 _PLACE = ("doc_id", "start", "stop")
+# A piece of a document is known by the offset at which it begins.
+_PIECE = ["doc_id", "origin"]
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
@@ -84,10 +87,10 @@ def dedup_substrings(
 @stored
 def _repeated_spans(docs: DataFrame, width: int, max_variants: int) -> DataFrame:
     """The repeated ``spans``, which may overlap, of each document that has any."""
-    pieces, routed, spans = docs.withColumn("start", F.lit(0)), [], []
+    pieces, spans = docs.withColumn("origin", F.lit(0).cast("long")), []
     for anchor_bytes in sorted({width - width * 2 // 3, width - width // 8, width}):
         segments = _shared_segments(pieces, width, anchor_bytes)
-        place = F.struct(*_PLACE)
+        place = F.struct(*_PLACE, "origin")
         variants = store(
             segments.groupBy("anchor", "digest").agg(
                 F.count("*").alias("copies"),
@@ -98,16 +101,14 @@ def _repeated_spans(docs: DataFrame, width: int, max_variants: int) -> DataFrame
         floods = variants.where("copies > 2").select("anchor", "digest")
         spans.append(lookup_join(segments, floods, floods.columns, "left_semi").select(*_PLACE))
         examples = _routed_examples(variants, max_variants if anchor_bytes < width else None)
-        routed.append(examples.where("NOT crowded"))
-        crowded = examples.where("crowded").withColumn("route", F.lit(0))
-        if crowded.isEmpty():
+        routed = _cut_out(pieces, examples, width).repartition("route")
+        search = partial(_search_routes, width=width)
+        schema = "doc_id long, start long, stop long, data binary"
+        found = store(map_batches(routed.sortWithinPartitions("route"), search, schema))
+        spans.append(found.where(F.isnull("data")).select(*_PLACE))
+        pieces = found.where(F.isnotnull("data")).withColumnRenamed("start", "origin").drop("stop")
+        if pieces.isEmpty():
             break
-        pieces = _cut_out(docs, crowded, width)
-
-    pieces = _cut_out(docs, reduce(DataFrame.union, routed), width)
-    in_turn = pieces.repartition("route").sortWithinPartitions("route")
-    schema = "doc_id long, start long, stop long"
-    spans.append(map_batches(in_turn, partial(_search_routes, width=width), schema))
     span_list = F.collect_list(F.struct("start", "stop")).alias("spans")
     return reduce(DataFrame.union, spans).groupBy("doc_id").agg(span_list)
 
@@ -115,9 +116,12 @@ def _repeated_spans(docs: DataFrame, width: int, max_variants: int) -> DataFrame
 @stored
 def _shared_segments(pieces: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     """The places and 128-bit digests of the segments whose anchor occurs more than once."""
-    schema = "anchor long, occurrences long, digest binary, doc_id long, start long, stop long"
+    schema = (
+        "anchor long, occurrences long, digest binary, doc_id long, origin long, start long,"
+        " stop long"
+    )
     cut = partial(_cut_segments, width=width, anchor_bytes=anchor_bytes)
-    segments = store(map_batches(pieces.select("doc_id", "start", "data"), cut, schema))
+    segments = store(map_batches(pieces, cut, schema))
     counts = segments.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
     shared = store(counts.where("occurrences > 1").select("anchor"))
     return lookup_join(segments.drop("occurrences"), shared, ["anchor"], "left_semi")
@@ -125,30 +129,32 @@ def _shared_segments(pieces: DataFrame, width: int, anchor_bytes: int) -> DataFr
 
 @stored
 def _routed_examples(variants: DataFrame, max_variants: int | None) -> DataFrame:
-    """The places of the examples, each with the ``route`` that all of its anchor's take."""
+    """The places of the examples, each with the ``route`` to its suffix array."""
     first, count = F.min(F.col("examples")[0]), F.count("*")
     neighbourhood = F.xxhash64(first["doc_id"], F.shiftright(first["start"], _STRETCH_BITS))
     anchors = variants.groupBy("anchor").agg(
         F.when(count <= _FEW_VARIANTS, neighbourhood).otherwise(F.col("anchor")).alias("route"),
-        (F.lit(False) if max_variants is None else count > max_variants).alias("crowded"),
+        F.ceil(count / (max_variants or count)).alias("arrays"),
+    )
+    route = F.xxhash64("route", F.pmod(F.xxhash64("digest"), "arrays")).alias("route")
+    return lookup_join(variants, store(anchors), ["anchor"]).select(
+        route, (F.col("arrays") > 1).alias("crowded"), F.inline("examples")
     )
-    examples = lookup_join(variants.select("anchor", "examples"), store(anchors), ["anchor"])
-    return examples.select("route", "crowded", F.inline("examples"))
 
 
 @stored
-def _cut_out(docs: DataFrame, segments: DataFrame, width: int) -> DataFrame:
-    """The bytes of ``segments``. Consecutive ones on one route are joined into one piece."""
-    listed = F.sort_array(F.collect_list(F.struct("start", "stop", "route"))).alias("segments")
-    wanted = join_by_id(docs, store(segments.groupBy("doc_id").agg(listed)))
-    schema = "route long, doc_id long, start long, data binary"
-    return map_batches(wanted, partial(_slice_documents, width=width), schema)
+def _cut_out(pieces: DataFrame, segments: DataFrame, width: int) -> DataFrame:
+    """The bytes of ``segments``. Consecutive ones on one route are joined."""
+    listed = F.sort_array(F.collect_list(F.struct("start", "stop", "route", "crowded")))
+    wanted = pieces.join(store(segments.groupBy(*_PIECE).agg(listed.alias("segments"))), _PIECE)
+    schema = "route long, crowded boolean, doc_id long, start long, data binary"
+    return map_batches(wanted, partial(_slice_pieces, width=width), schema)
 
 
 def _cut_segments(batches: Batches, width: int, anchor_bytes: int) -> Batches:
     for batch in slices(batches, "data", 8 * _BLOCK_BYTES):
         data, offsets = flat_bytes(batch["data"])
-        shifts = batch["start"].to_numpy() - offsets[:-1]
+        shifts = batch["origin"].to_numpy() - offsets[:-1]
         window_ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
         borders, memory = np.concatenate([offsets, window_ends]), memoryview(data)
         for low in range(0, len(data) - width + 1, _BLOCK_BYTES):
@@ -177,7 +183,7 @@ def _cut_segments(batches: Batches, width: int, anchor_bytes: int) -> Batches:
                     "anchor": anchors[firsts],
                     "occurrences": occurrences,
                     "digest": [xxhash.xxh3_128_digest(memory[a:b]) for a, b in extents],
-                    "doc_id": batch["doc_id"].take(rows),
+                    **{name: batch[name].take(rows) for name in _PIECE},
                     "start": starts + shifts[rows],
                     "stop": stops + shifts[rows],
                 }
@@ -193,17 +199,20 @@ def _lowest_places(hashes: np.ndarray, count: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
-def _slice_documents(batches: Batches, width: int) -> Batches:
+def _slice_pieces(batches: Batches, width: int) -> Batches:
     for batch in slices(batches, "data", 8 * _BLOCK_BYTES):
-        pieces = []
-        for doc in batch.to_pylist():
+        rows = []
+        for piece in batch.to_pylist():
             joined = []
-            for start, stop, route in map(itemgetter("start", "stop", "route"), doc["segments"]):
-                if joined and joined[-1][1:] == (start + width - 1, route):
+            for start, stop, *way in map(dict.values, piece["segments"]):
+                if joined and joined[-1][1:] == (start + width - 1, way):
                     start = joined.pop()[0]
-                joined.append((start, stop, route))
-            pieces += [(route, doc["doc_id"], a, doc["data"][a:b]) for a, b, route in joined]
-        yield pa.record_batch(list(zip(*pieces)), names=["route", "doc_id", "start", "data"])
+                joined.append((start, stop, way))
+            for start, stop, way in joined:
+                data = piece["data"][start - piece["origin"] : stop - piece["origin"]]
+                rows.append((*way, piece["doc_id"], start, data))
+        names = ["route", "crowded", "doc_id", "start", "data"]
+        yield pa.record_batch(list(zip(*rows)), names=names)
 
 
 def _search_routes(batches: Batches, width: int) -> Batches:
@@ -212,17 +221,17 @@ def _search_routes(batches: Batches, width: int) -> Batches:
     gathered, size = [], 0
     for _, route in groupby(pieces, itemgetter("route")):
         if size >= 2 * _BLOCK_BYTES:
-            yield _repeats_among(gathered, width)
+            yield from _search(gathered, width)
             gathered, size = [], 0
         for piece in route:
             gathered.append(piece)
             size += len(piece["data"])
     if gathered:
-        yield _repeats_among(gathered, width)
+        yield from _search(gathered, width)
 
 
-def _repeats_among(pieces: list[dict], width: int) -> pa.RecordBatch:
-    """The runs of windows that share ``width`` bytes with a neighbour in suffix order."""
+def _search(pieces: list[dict], width: int) -> Batches:
+    """The runs of repeated windows, without data; then those to pass on, with their data."""
     table = pa.RecordBatch.from_pylist(pieces)
     text, offsets = flat_bytes(table["data"])
     is_window = np.zeros(len(text), bool)
@@ -230,17 +239,22 @@ def _repeats_among(pieces: list[dict], width: int) -> pa.RecordBatch:
     order = suffix_array(text, width)
     order = order[is_window[order]]
     equal = common_prefixes(text, order, width) == width
-    repeated = np.zeros(len(text), bool)
-    repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
 
-    begins = changes(repeated)
-    begins[offsets[:-1]] = True
-    starts = np.flatnonzero(begins)
-    lengths = np.diff(starts, append=len(text))[repeated[starts]] + width - 1
-    starts = starts[repeated[starts]]
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    starts += table["start"].to_numpy()[rows] - offsets[rows]
-    return pa.record_batch([table["doc_id"].take(rows), starts, starts + lengths], names=_PLACE)
+    repeated, passed_on = np.zeros((2, len(text)), bool)
+    repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
+    passed_on[np.minimum.reduceat(order, np.flatnonzero(np.append(True, ~equal)))] = True
+    passed_on &= np.repeat(table["crowded"], np.diff(offsets))
+    for marked in (repeated, passed_on):
+        begins = changes(marked)
+        begins[offsets[:-1]] = True
+        starts = np.flatnonzero(begins)
+        stops = np.append(starts[1:], len(text))[marked[starts]] + width - 1
+        starts = starts[marked[starts]]
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        shifts = table["start"].to_numpy()[rows] - offsets[rows]
+        data = [None if marked is repeated else text[a:b].tobytes() for a, b in zip(starts, stops)]
+        places = [table["doc_id"].take(rows), starts + shifts, stops + shifts]
+        yield pa.record_batch([*places, pa.array(data, pa.binary())], names=[*_PLACE, "data"])
 
 
 def _remove_spans(batches: Batches) -> Batches:
