@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +29,8 @@ from ampcast.operators.joins import lookup_join
 
 log = logging.getLogger(__name__)
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 _ITERATIONS = 8
 _SAMPLES_PER_CELL = 16
 _CALIBRATION_PAIRS = 2000
@@ -41,7 +44,8 @@ class CosineSearch:
 
     Attributes:
         threshold: The least cosine of a link.
-        recall: The share of pairs exactly on the threshold that should meet in some cell.
+        recall: The share of links that should meet in some cell, both of those in the sample and
+            of pairs that lie exactly on the threshold.
         sample_values: The most components, over all sampled vectors, that the cells are fitted on.
             It also bounds the broadcast centroids, to a sixteenth of that.
         block_rows: About how many vectors of a cell lie on each side of a tile.
@@ -94,14 +98,21 @@ def near_duplicates(embeddings: DataFrame, search: CosineSearch = CosineSearch()
     return link_classes(members, summaries).withColumnRenamed("id", "vec_id")
 
 
-def spherical_kmeans(points: np.ndarray, cells: int, random: np.random.Generator) -> np.ndarray:
-    """Unit centroids for unit ``points``. A centroid that attracts nothing stays where it is."""
+def spherical_kmeans(
+    points: np.ndarray, cells: int, max_cosine: float, random: np.random.Generator
+) -> np.ndarray:
+    """At most ``cells`` unit centroids for unit ``points``.
+
+    A centroid within ``max_cosine`` of an earlier one is given up: a large group of near copies
+    would otherwise be split among many cells, and lose links across them.
+    """
     centroids = points[random.choice(len(points), cells, replace=False)]
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest_cells(points, centroids, 1)[:, 0], points)
-        moved = sums.any(axis=1)
-        centroids[moved] = _unit(sums[moved])
+        np.add.at(sums, nearest := _nearest_cells(points, centroids, 1)[:, 0], points)
+        centroids = _unit(sums[np.unique(nearest)])
+        apart = [(centroids[:n] @ own < max_cosine).all() for n, own in enumerate(centroids)]
+        centroids = centroids[apart]
     return centroids
 
 
@@ -119,32 +130,47 @@ def _assign_cells(vectors: DataFrame, originals: DataFrame, search: CosineSearch
     centroids, probes = np.ones((1, width), np.float32), 1
     if len(points) >= 2 * _SAMPLES_PER_CELL:
         random = np.random.default_rng(search.seed)
-        centroids = spherical_kmeans(points, len(points) // _SAMPLES_PER_CELL, random)
-        probes = _probes_needed(points, centroids, search, random)
+        cells = len(points) // _SAMPLES_PER_CELL
+        centroids = spherical_kmeans(points, cells, search.threshold, random)
+        trials = (make(points, search.threshold, random) for make in (_real_pairs, _hard_pairs))
+        probes = max(_probes_needed(pairs, centroids, search.recall) for pairs in trials)
     log.info("Each of %d vectors joins %d of %d cells.", count, probes, len(centroids))
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
     schema = f"{rows.schema.toDDL()}, cells array<int>"
     return store(map_batches(rows, partial(_add_cells, centroids=shared, probes=probes), schema))
 
 
-def _probes_needed(
-    points: np.ndarray, centroids: np.ndarray, search: CosineSearch, random: np.random.Generator
-) -> int:
-    """How many cells each vector must join, tried on pairs that lie exactly on the threshold.
+def _probes_needed(pairs: Pairs, centroids: np.ndarray, recall: float) -> int:
+    """How many cells each vector must join for that share of ``pairs`` to meet."""
+    needed = [1]
+    for pair in pairs:
+        ranks = [np.argsort(np.argsort(centroids @ -end)) for end in pair]
+        needed.append(np.maximum(*ranks).min() + 1)
+    return int(np.quantile(needed, recall, method="higher"))
+
 
-    Each pair lies midway between two sampled points, since the points that the centroids were
-    fitted on sit deeper in their cells than others do.
+def _real_pairs(points: np.ndarray, threshold: float, random: np.random.Generator) -> Pairs:
+    """Links among the sampled points, found by brute force from some of them."""
+    chosen = random.permutation(len(points))[:_CALIBRATION_PAIRS]
+    for rows in np.array_split(chosen, math.ceil(len(chosen) * len(points) / _COSINES_AT_ONCE)):
+        for row, is_linked in zip(rows, points[rows] @ points.T >= threshold):
+            is_linked[row] = False
+            if is_linked.any():
+                yield points[row], points[random.choice(np.flatnonzero(is_linked))]
+
+
+def _hard_pairs(points: np.ndarray, threshold: float, random: np.random.Generator) -> Pairs:
+    """Made-up pairs exactly on the threshold, of which a sample holds too few.
+
+    Each lies midway between two sampled points, since the points that the centroids were fitted on
+    sit deeper in their cells than others do.
     """
     one, other, third = points[random.integers(len(points), size=(3, _CALIBRATION_PAIRS))]
     middles = _unit(one + other)
     sideways = _unit(third - (third * middles).sum(axis=1, keepdims=True) * middles)
-    half_angle = math.acos(search.threshold) / 2
+    half_angle = math.acos(threshold) / 2
     along, aside = math.cos(half_angle) * middles, math.sin(half_angle) * sideways
-    needed = []
-    for pair in zip(along + aside, along - aside):
-        ranks = [np.argsort(np.argsort(centroids @ -end)) for end in pair]
-        needed.append(np.maximum(*ranks).min() + 1)
-    return int(np.quantile(needed, search.recall, method="higher"))
+    return zip(along + aside, along - aside)
 
 
 def _compare_in_cells(assigned: DataFrame, search: CosineSearch) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ampcast.llm.embedding_dedup import CosineSearch, near_duplicates
@@ -50,6 +51,16 @@ def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark, slice_rows):
     assert found(spark, enumerate(vectors.tolist()), block_rows=64) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("cosine", [0.995, 0.95])
+def test_a_third_of_all_rows_in_one_group_keeps_its_links(spark, cosine):
+    random = np.random.default_rng(3)
+    points = unit(random.normal(size=(4000, 64)))
+    vectors = np.vstack([points, turned(points[[0] * 2000], np.full(2000, cosine), random)])
+    links = np.count_nonzero(vectors @ vectors.T >= 0.9) - len(vectors)
+    rows = found(spark, enumerate(vectors.tolist()))
+    assert 0.99 * links <= sum(row[0] for row in rows.values()) <= links
+
+
 def test_odd_vectors_and_odd_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     chain = [[math.cos(angle), math.sin(angle)] for angle in (0.0, 0.4, 0.8)]
