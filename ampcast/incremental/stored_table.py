@@ -77,6 +77,8 @@ class StoredTable:
         if self.exists():
             self._rewrite(rows, {*self.partitions(), *self.partitions_of(rows)})
             return
+        if set(files.child_names(self.spark, f"{self.path}/data")) - {"slot=0"}:
+            raise FileExistsError(f"{self.path} holds data that no manifest accounts for.")
         first_slot = self._folder(_WHOLE, 0)
         save_table(rows, first_slot, self.partition_by)
         names = [_WHOLE]

@@ -88,6 +88,8 @@ class ModelRegistry:
         version = version or self.live_version()
         if version is None:
             raise FileNotFoundError(f"No models have been saved to {self.path}.")
+        if not files.exists(self.spark, f"{self.folder(version)}/training.json"):
+            raise ValueError(f"Version {version} has no record of its inputs; train it again.")
         return ModelPair.load(self.spark, self.folder(version))
 
     def folder(self, version: str) -> str:

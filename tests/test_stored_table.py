@@ -99,3 +99,9 @@ def test_rows_of_another_shape_are_refused(spark, table):
     with pytest.raises(ValueError, match="has columns"):
         table.overwrite(rows(spark, *FIRST_ROWS).drop("version"))
     assert content(table) == sorted(FIRST_ROWS)
+
+
+def test_data_without_a_manifest_is_not_taken_for_a_new_table(spark, tmp_path):
+    rows(spark, *FIRST_ROWS).write.parquet(str(tmp_path / "data"), partitionBy="day")
+    with pytest.raises(FileExistsError, match="no manifest"):
+        StoredTable(spark, str(tmp_path), "day").upsert(rows(spark), KEYS, ["version"])
