@@ -11,8 +11,8 @@ from pyspark.sql.types import NumericType
 from ampcast.operators.slicing import MAX_SLICES, wanted_slice_rows
 from ampcast.runtime.workspace import materialize
 
-# A lookup table is broadcast if it has no more rows than this share of a slice, nor more bytes.
-_BROADCAST_SHARE = 0.2
+# A lookup table is broadcast if it has no more rows than this many slices, nor more bytes.
+_BROADCAST_SLICES = 2
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -31,7 +31,7 @@ def lookup_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys, slice_rows = list(keys), wanted_slice_rows(rows.sparkSession)
-    if is_broadcastable(lookup, slice_rows * _BROADCAST_SHARE):
+    if is_broadcastable(lookup, slice_rows * _BROADCAST_SLICES):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # A key that is not among this many largest holds too small a share to hold up a stage.
@@ -54,10 +54,10 @@ def lookup_join(
 
 
 def is_broadcastable(table: DataFrame, max_rows: float) -> bool:
-    """Whether ``table`` is small in rows and, if their length can vary, in bytes too."""
-    if table.count() > max_rows:
+    """Whether ``table`` is small both in rows and in bytes."""
+    if (rows := table.count()) > max_rows:
         return False
     if all(isinstance(field.dataType, NumericType) for field in table.schema):
-        return True
+        return rows * 8 * (len(table.columns) + 2) <= MAX_BROADCAST_BYTES
     written_out = F.sum(F.octet_length(F.to_json(F.struct("*"))))
     return (table.agg(written_out).first()[0] or 0) <= MAX_BROADCAST_BYTES
