@@ -29,11 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not merges:
         return links.toDF("node", "component")
 
-    groups = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        groups = store(relabel(earlier, "component", groups))
+    groups = merges[0]
+    for later in merges[1:]:
+        groups = relabel(groups, "component", later)
     if len(merges) < _SHUFFLED_EVERY:
         return groups
+    groups = store(groups)
     smallest = groups.groupBy("component").agg(F.min("node")).toDF("node", "component")
     return relabel(groups, "component", store(smallest))
 

@@ -7,6 +7,7 @@ Sarma, 2007). Everything here is DataFrame operations.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ SUMS_PER_BLOCK = 5
 BLOCK_BITS = LANES * SUMS_PER_BLOCK
 MAX_WEIGHT = 8
 STRETCH_WORDS = (2**LANE_BITS - 1) // MAX_WEIGHT
+# The most words in a phrase whose back-to-back repeats count as different features.
+MAX_PERIOD = 4
 
 # Edit distance takes quadratic time, so lines are first compared in pieces, each found in the other
 # line by its first characters. A piece is this many times the root of the line's length.
@@ -89,7 +92,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
-    """Per line with words: ``doc_id``, ``line_number``, its hash ``line``, and its ``simhash``."""
+    """Per line with words: ``doc_id``, ``line_number``, hash ``line``, ``chars``, ``simhash``."""
     keys, sums = ["doc_id", "line_number", "line"], range(blocks * SUMS_PER_BLOCK)
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "text"))
@@ -98,34 +101,63 @@ def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
     )
     # An inner explode would make Spark find the words again, to test whether there are any.
     words = lines.select("*", F.posexplode_outer("words").alias("place", "word"))
+    words = words.withColumn("feature", F.xxhash64("word", _repetition()))
     stretch = F.when(F.size("words") > STRETCH_WORDS, F.expr(f"place DIV {STRETCH_WORDS}"))
     features = words.where(F.isnotnull("word")).select(
         *keys,
         stretch.otherwise(-1).alias("stretch"),
+        (F.length("word") + F.least("place", F.lit(1))).alias("chars"),
         F.least(F.octet_length("word"), F.lit(MAX_WEIGHT)).alias("weight"),
-        *[F.xxhash64(F.lit(n), "word").alias(f"hash_{n}") for n in sums[::LANE_BITS]],
+        *[F.xxhash64(F.lit(n), "feature").alias(f"hash_{n}") for n in sums[::LANE_BITS]],
     )
     counted = features.groupBy(*keys, "stretch").agg(
-        F.sum("weight").alias("weight"), *[F.sum(_weighted_bits(n)).alias(f"sum_{n}") for n in sums]
+        *[F.sum(name).alias(name) for name in ("chars", "weight")],
+        *[F.sum(_weighted_bits(n)).alias(f"sum_{n}") for n in sums],
     )
     simhash = F.array(*[_majority_bits(block) for block in range(blocks)]).alias("simhash")
     counters = F.when(F.col("stretch") >= 0, F.array(*[f"sum_{n}" for n in sums], "weight"))
-    stretches = store(counted.select(*keys, simhash, counters.alias("counters")))
-
-    # The stretches of a long line are added up lane by lane, and stand in as one word of weight 1.
-    long_lines = stretches.where(F.isnotnull("counters")).groupBy(*keys)
-    long_lines = long_lines.agg(F.lit(1).alias("weight"), *map(_lane_majorities, sums))
+    stretches = store(counted.select(*keys, "chars", simhash, counters.alias("counters")))
     short_lines = stretches.where(F.isnull("counters")).drop("counters")
-    return short_lines.union(store(long_lines.select(*keys, simhash)))
+    long_lines = _added_up(stretches.where(F.isnotnull("counters")), keys, sums)
+    return short_lines.union(store(long_lines.select(*keys, "chars", simhash)))
 
 
-def _lane_majorities(number: int) -> Column:
-    lanes = (
-        f"if(2 * sum((counters[{number}] >> {shift}) & {2**LANE_BITS - 1})"
-        f" > sum(element_at(counters, -1)), {1 << shift}L, 0L)"
-        for shift in range(0, LANES * LANE_BITS, LANE_BITS)
-    )
-    return F.expr(" + ".join(lanes)).alias(f"sum_{number}")
+def _repetition() -> Column:
+    """In a phrase that keeps repeating, a number that grows with each repeat; otherwise null.
+
+    As one feature, the repeats would outvote the rest of their line, and all lines with that phrase
+    would look alike.
+    """
+
+    def if_repeating(period: int) -> Column:
+        earlier = [F.get("words", F.col("place") - n * period) == F.col("word") for n in (1, 2)]
+        return F.when(earlier[0] & earlier[1], F.expr(f"place DIV {period}"))
+
+    return F.coalesce(*map(if_repeating, range(1, MAX_PERIOD + 1)))
+
+
+def _added_up(stretches: DataFrame, keys: list[str], sums: range) -> DataFrame:
+    """Per long line, the counters of one word of weight 1 that has the line's majority bits.
+
+    The stretches are summed with only two lanes to a long, which leaves room for any line.
+    """
+    half, lane = LANES * LANE_BITS // 2, 2**LANE_BITS - 1
+    shifts = range(0, half, LANE_BITS)
+    totals = [
+        f"sum((counters[{n}] >> {shift}) & {lane << half | lane}L) AS total_{n}_{shift}"
+        for n, shift in product(sums, shifts)
+    ]
+    totals += ["sum(chars) AS chars", "sum(element_at(counters, -1)) AS total"]
+
+    def majorities(n: int) -> str:
+        return " + ".join(
+            f"if(2 * ((total_{n}_{shift} >> {up}) & {2**half - 1}) > total, {1 << shift + up}L, 0)"
+            for shift, up in product(shifts, (0, half))
+        )
+
+    summed = stretches.groupBy(*keys).agg(*map(F.expr, totals))
+    counters = [f"{majorities(n)} AS sum_{n}" for n in sums]
+    return summed.selectExpr(*keys, "chars", "1 AS weight", *counters)
 
 
 def _in_every_lane(value: Column | int) -> Column:
@@ -156,20 +188,20 @@ def _majority_bits(block: int) -> Column:
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The numbers of the lines to remove, for the documents that have any."""
     occurrences = fingerprints(docs, matching.blocks).select(
-        "line", "simhash", F.struct("doc_id", "line_number").alias("place")
+        "line", "chars", "simhash", F.struct("doc_id", "line_number").alias("place")
     )
-    similar = _similar_groups(docs, occurrences, matching).toDF("line", "group")
+    similar = _similar_groups(docs, occurrences, matching)
     equal = occurrences.groupBy("line").count().where("count > 1")
     groups = equal.join(similar, "line", "full").select("line", F.coalesce("group", "line"))
     groups = store(groups.toDF("line", "group"))
-    repeats = store(lookup_join(occurrences.drop("simhash"), groups, ["line"]).drop("line"))
+    repeats = store(lookup_join(occurrences.select("line", "place"), groups, ["line"]).drop("line"))
     keepers = store(repeats.groupBy("group").agg(F.min("place").alias("keeper")))
     surplus = lookup_join(repeats, keepers, ["group"]).where("place != keeper").select("place.*")
     return surplus.groupBy("doc_id").agg(F.collect_list("line_number").alias("surplus"))
 
 
 def _similar_groups(docs: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
-    """The components of all links, found without comparing all pairs of a crowded bucket.
+    """The connected ``group`` of each ``line`` in a bucket, without comparing all pairs there.
 
     Each bucket's lines are first compared with one of them. After that, only a pair from two
     different components can change anything, and such a pair has a line outside the bucket's
@@ -189,8 +221,8 @@ def _similar_groups(docs: DataFrame, occurrences: DataFrame, matching: LineMatch
     divided = lookup_join(grouped, store(largest.where("groups > 1")), ["bucket"])
     outsiders = divided.where("group != largest AND line != pivot")
     pairs = store(_candidates(outsiders, divided.where("line != pivot"), matching))
-    further = _verified(pairs, wordings, matching.min_similarity)
-    return connected_components(groups.toDF("a", "b").union(further))
+    joined = connected_components(_verified(pairs, wordings, matching.min_similarity))
+    return relabel(grouped.select("line", "group").distinct(), "group", joined)
 
 
 @stored
@@ -204,7 +236,7 @@ def _bucket_members(occurrences: DataFrame, tile_rows: int) -> DataFrame:
     shared = store(ends.where("pivot != last").drop("last"))
     members = store(lookup_join(entries, shared, ["bucket"]).distinct())
     suspects = lookup_join(occurrences, store(members.select("line").distinct()), ["line"])
-    lines = suspects.groupBy("line", "simhash").agg(F.min("place").alias("first"))
+    lines = suspects.groupBy("line", "chars", "simhash").agg(F.min("place").alias("first"))
     tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     crowded = store(tiles.where("tiles > 1"))
     return lookup_join(members, crowded, ["bucket"], "left").fillna(1, "tiles").join(lines, "line")
@@ -224,7 +256,7 @@ def _candidates(seekers: DataFrame, members: DataFrame, matching: LineMatching)
     """Distinct pairs from one bucket and two groups. A seeker visits each tile of its bucket."""
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     own_tile = F.pmod("line", "tiles").alias("tile")
-    line = F.struct("line", "group", "simhash")
+    line = F.struct("line", "group", "chars", "simhash")
     met = seekers.select("bucket", line.alias("x"), every_tile).join(
         members.select("bucket", line.alias("y"), own_tile), ["bucket", "tile"]
     )
@@ -233,43 +265,46 @@ def _candidates(seekers: DataFrame, members: DataFrame, matching: LineMatching)
         for n in range(matching.blocks)
     )
     close = differing <= matching.max_bit_share * matching.blocks * BLOCK_BITS
-    ends = [F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")]
-    return met.where((F.col("x.group") != F.col("y.group")) & close).select(*ends).distinct()
+    may_link = (F.col("x.group") != F.col("y.group")) & close
+    may_link &= F.abs(F.col("x.chars") - F.col("y.chars")) <= _edit_budget(matching.min_similarity)
+    ends = [F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")]
+    return met.where(may_link).select(*ends).distinct()
+
+
+def _edit_budget(min_similarity: float) -> Column:
+    return F.floor(F.greatest("x.chars", "y.chars") * (1 - min_similarity) + 1e-9).cast("int")
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that are similar enough. The exact distance is needed only where a bound fails."""
+    """Links between the groups of similar pairs. Only where a bound fails is a distance exact."""
     tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // _TASK_PAIRS)
-    for end in ("a", "b"):
-        pairs = lookup_join(pairs, wordings.toDF(end, f"text_{end}"), [end])
-    longer, piece_chars = F.greatest("length_a", "length_b"), _PIECE_ROOTS * F.sqrt("length_a")
-    budget = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    is_similar = (
-        F.when(F.abs(F.col("length_a") - F.col("length_b")) > budget, False)
-        .when(_piecewise_distance() <= budget, True)
-        .otherwise(F.call_function("levenshtein", "text_a", "text_b", budget) >= 0)
-    )
+    for end in ("x", "y"):
+        texts = wordings.withColumnRenamed("wording", f"text_{end}")
+        pairs = lookup_join(pairs.withColumn("line", F.col(f"{end}.line")), texts, ["line"])
+    budget = _edit_budget(min_similarity)
+    is_within = F.call_function("levenshtein", "text_x", "text_y", budget) >= 0
+    link = F.array(F.struct(F.col("x.group").alias("a"), F.col("y.group").alias("b")))
     # Pairs are few bytes but much work. And a filter would be pushed back before the repartition.
     return (
-        pairs.repartition(tasks, "a", "b")
-        .withColumns({"length_a": F.length("text_a"), "length_b": F.length("text_b")})
-        .withColumn("step", piece_chars.cast("int"))
+        pairs.repartition(tasks, "x.line", "y.line")
+        .withColumn("step", (_PIECE_ROOTS * F.sqrt("x.chars")).cast("int"))
         .withColumn("cuts", _matching_cuts())
-        .select(F.inline(F.when(is_similar, F.array(F.struct("a", "b")))))
+        .select(F.inline(F.when((_piecewise_distance() <= budget) | is_within, link)))
     )
 
 
 def _matching_cuts() -> Column:
-    """Where in ``text_b`` each piece of ``text_a`` seems to begin, in order, and where it ends."""
+    """Where in ``text_y`` each piece of ``text_x`` seems to begin, in order, and where it ends."""
+    ours, theirs = (F.col(f"{end}.chars").cast("int") for end in "xy")
 
     def find(start: Column) -> Column:
-        expected = ((start - 1) / F.col("length_a") * F.col("length_b")).cast("int") + 1
+        expected = ((start - 1) / ours * theirs).cast("int") + 1
         earliest = F.greatest(expected - F.shiftright("step", 1), F.lit(1))
-        found = F.position(F.substr("text_a", start, F.lit(_PROBE_CHARS)), "text_b", earliest)
+        found = F.position(F.substr("text_x", start, F.lit(_PROBE_CHARS)), "text_y", earliest)
         return F.when(start == 1, 1).otherwise(F.coalesce(F.nullifzero(found), expected))
 
-    starts = F.transform(F.sequence(F.lit(1), "length_a", "step"), find)
-    return F.array_append(F.sort_array(starts), F.col("length_b") + 1)
+    starts = F.transform(F.sequence(F.lit(1), ours, "step"), find)
+    return F.array_append(F.sort_array(starts), theirs + 1)
 
 
 def _piecewise_distance() -> Column:
@@ -277,8 +312,8 @@ def _piecewise_distance() -> Column:
     cuts, step = F.col("cuts"), F.col("step")
 
     def add(total: Column, piece: Column) -> Column:
-        ours = F.substr("text_a", piece * step + 1, step)
-        theirs = F.substr("text_b", cuts[piece], cuts[piece + 1] - cuts[piece])
+        ours = F.substr("text_x", piece * step + 1, step)
+        theirs = F.substr("text_y", cuts[piece], cuts[piece + 1] - cuts[piece])
         return total + F.when(ours == theirs, 0).otherwise(F.levenshtein(ours, theirs))
 
     return F.aggregate(F.sequence(F.lit(0), F.size(cuts) - 2), F.lit(0), add)

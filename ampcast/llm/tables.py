@@ -63,7 +63,7 @@ def sampled(ids: DataFrame, key: str, max_rows: int) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of letters, marks and digits in ``text``, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]++"), 0)
 
 
 def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:

@@ -30,8 +30,14 @@ def simhashes(line, blocks):
     votes = np.zeros((blocks * line_dedup.SUMS_PER_BLOCK, line_dedup.LANES), int)
     shifts = np.arange(len(votes))[:, None] % 10 + 10 * np.arange(line_dedup.LANES)
     seeds = [xxhash.xxh64_intdigest(np.int32(n // 10 * 10), 42) for n in range(len(votes))]
-    for word in line.encode().split():
-        hashes = np.array([[xxhash.xxh64_intdigest(word, seed)] for seed in seeds], "u8")
+    words = dict(enumerate(line.encode().split()))
+    for place, word in words.items():
+        feature = xxhash.xxh64_intdigest(word, 42)
+        for period in range(1, line_dedup.MAX_PERIOD + 1):
+            if word == words.get(place - period) == words.get(place - 2 * period):
+                feature = xxhash.xxh64_intdigest(np.int64(place // period), feature)
+                break
+        hashes = np.array([[xxhash.xxh64_intdigest(np.uint64(feature), s)] for s in seeds], "u8")
         votes += (2 * (hashes >> shifts.astype("u8") & 1).astype(int) - 1) * min(len(word), 8)
     return (votes > 0).reshape(blocks, -1)
 
@@ -66,6 +72,7 @@ def test_the_result_is_that_of_comparing_every_pair(spark, matching):
     lines = [prose.mistyped(base, edits % 5) for base in bases for edits in range(10)]
     lines += [prose.reworded(bases[4], 1) for _ in range(30)] + [prose(8) for _ in range(40)]
     lines += [" ".join(reversed(bases[2].split())), bases[1].upper() + "!", "", "---", "---"]
+    lines += [f"{prose(40)}{' ha ho' * 90}", f"{bases[3]}{' ha ho' * 90}", bases[3] + " ha ho" * 89]
     prose.rng.shuffle(lines)
     docs, texts = with_odd_rows(spark, ["\n".join(lines[n::20]) for n in range(20)])
     expected, links = expected_texts(texts, matching)
