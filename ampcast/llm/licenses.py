@@ -14,7 +14,7 @@ MIN_DICE = 0.8
 # The templates' bigrams are broadcast. All licences of the SPDX list fit several times over.
 MAX_TEMPLATE_CHARS = 16_000_000
 # "Copyright (c) 2020 Holder", to the end of its sentence or line: no part of a licence's wording.
-COPYRIGHT_STATEMENT = r"(?i)(copyright|©|\(c\))( |©|\(c\)){0,6}[0-9]{4}[^.\n]{0,120}"
+COPYRIGHT_STATEMENT = r"(?i)(copyright|©|\(c\))( |©|\(c\)){0,6}(19|20)[0-9]{2}[^.\n]{0,120}"
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 # Keeps rounding from pruning a template that lies exactly on a size bound.
 _SLACK = 1e-9
@@ -50,7 +50,7 @@ def scan_licenses(
         raise ValueError(f"Scan with at most {MAX_TEMPLATE_CHARS} template characters at a time.")
     docs = texts_of(docs)
     index = F.broadcast(_template_index(docs.sparkSession, templates))
-    passages = _bigram_rows(_passages(docs), "doc_id", "passage", "scope")
+    passages = _bigram_rows(_passages(docs))
     both = F.col("size") + F.col("template_size")
     could_match = 2 * F.least("size", "template_size") >= (min_dice - _SLACK) * both
     matches = (
@@ -72,45 +72,57 @@ def scan_licenses(
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """The whole text, then its paragraphs and its lines where it has several, numbered."""
+    """The ``words`` of the whole text, then of its paragraphs and lines where it has several."""
+    nested, number = F.col("nested"), F.col("passage")
 
-    def cut(pattern: str) -> Column:
-        return F.when(F.col("text").rlike(pattern), F.split("text", pattern)).otherwise(F.array())
+    def if_several(passages: Column) -> Column:
+        return F.when(F.size(passages) > 1, passages).otherwise(F.array())
 
-    parts = docs.select("doc_id", "text", cut(PARAGRAPH_BREAK).alias("paragraphs")).select(
-        "doc_id",
-        F.size("paragraphs").alias("last_paragraph"),
-        F.concat(F.array("text"), "paragraphs", cut("\n")).alias("parts"),
-    )
-    number = F.col("passage")
-    scope = F.when(number == 0, "text").when(number <= F.col("last_paragraph"), "paragraph")
-    return parts.select("*", F.posexplode_outer("parts").alias("passage", "text")).select(
-        "doc_id", "passage", scope.otherwise("line").alias("scope"), "text"
+    paragraphs = if_several(F.transform(nested, F.flatten))
+    whole, lines = F.array(F.flatten(F.flatten(nested))), if_several(F.flatten(nested))
+    is_paragraph = (number <= F.col("paragraphs")) & (F.col("paragraphs") > 1)
+    scope = F.when(number == 0, "text").when(is_paragraph, "paragraph").otherwise("line")
+    by_line = F.transform(F.split("text", PARAGRAPH_BREAK), _words_by_line)
+    return (
+        docs.select("doc_id", by_line.alias("nested"))
+        .select("doc_id", F.size(nested).alias("paragraphs"), "nested")
+        .select("*", F.posexplode(F.concat(whole, paragraphs, lines)).alias("passage", "words"))
+        .select("doc_id", "passage", scope.alias("scope"), "words")
     )
 
 
+def _words_by_line(text: Column) -> Column:
+    def words(line: Column) -> Column:
+        may_have_year = line.contains("19") | line.contains("20")
+        stripped = F.when(may_have_year, F.regexp_replace(line, COPYRIGHT_STATEMENT, " "))
+        return words_of(stripped.otherwise(line))
+
+    return F.transform(F.split(text, "\n"), words)
+
+
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     names, texts = (F.lit([pair[i] for pair in templates]).cast("array<string>") for i in (0, 1))
     number = F.col("id").cast("int")
     rows = spark.range(len(templates), numPartitions=1).select(
-        number.alias("template"), names[number].alias("license"), texts[number].alias("text")
+        number.alias("template"),
+        names[number].alias("license"),
+        F.flatten(_words_by_line(texts[number])).alias("words"),
     )
-    return _bigram_rows(rows, "template", "license").withColumnsRenamed(
+    return _bigram_rows(rows).withColumnsRenamed(
         {"size": "template_size", "bigram": "template_bigram"}
     )
 
 
-def _bigram_rows(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per distinct ``bigram`` of each normalised ``text``, with their number as ``size``."""
-    words = words_of(F.regexp_replace("text", COPYRIGHT_STATEMENT, " "))
+def _bigram_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``bigram`` of ``words``, hashed, with their number as ``size``."""
     count = F.greatest(F.size("words") - 1, F.lit(0))
     bigrams = F.zip_with(
         F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.xxhash64(a, b)
     )
+    # To test a size that may be null, or an inner explode, Spark would make the bigrams twice.
     return (
-        rows.select(*keep, words.alias("words"))
-        .select(*keep, F.array_distinct(bigrams).alias("bigrams"))
-        .select(*keep, F.size("bigrams").alias("size"), "bigrams")
-        # An inner explode would make Spark compute the array again, to test it for emptiness.
-        .select(*keep, "size", F.explode_outer("bigrams").alias("bigram"))
+        rows.withColumn("bigrams", F.array_distinct(bigrams))
+        .withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)))
+        .withColumn("bigram", F.explode_outer("bigrams"))
+        .drop("words", "bigrams")
     )
