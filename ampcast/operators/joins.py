@@ -6,18 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ampcast.operators.slicing import MAX_SLICES, wanted_slice_rows
 from ampcast.runtime.workspace import materialize
 
-# A lookup table is broadcast if it has no more rows than this many slices, nor more bytes.
-_BROADCAST_SLICES = 2
+# A lookup table is broadcast if it has no more rows than this share of a slice, nor more bytes.
+BROADCAST_SHARE = 0.2
 MAX_BROADCAST_BYTES = 16 << 20
+_ROW_OVERHEAD = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_share: float = BROADCAST_SHARE,
 ) -> DataFrame:
     """Join without sending all rows of a hot key, such as a depot or a fast logger, to one task.
 
@@ -29,9 +34,10 @@ def lookup_join(
         lookup: One row per key. It is measured first.
         keys: The columns to join on.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        broadcast_share: The most rows to broadcast, as a share of a slice.
     """
     keys, slice_rows = list(keys), wanted_slice_rows(rows.sparkSession)
-    if is_broadcastable(lookup, slice_rows * _BROADCAST_SLICES):
+    if is_broadcastable(lookup, slice_rows * broadcast_share):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # A key that is not among this many largest holds too small a share to hold up a stage.
@@ -55,9 +61,13 @@ def lookup_join(
 
 def is_broadcastable(table: DataFrame, max_rows: float) -> bool:
     """Whether ``table`` is small both in rows and in bytes."""
-    if (rows := table.count()) > max_rows:
-        return False
-    if all(isinstance(field.dataType, NumericType) for field in table.schema):
-        return rows * 8 * (len(table.columns) + 2) <= MAX_BROADCAST_BYTES
-    written_out = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return (table.agg(written_out).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    kinds = [type(field.dataType) for field in table.schema]
+    if {ArrayType, MapType, StructType} & set(kinds):
+        if table.count() > max_rows:
+            return False
+        size = F.octet_length(F.to_json(F.struct("*")))
+    else:
+        texts = [table[n] for n, kind in enumerate(kinds) if kind in (StringType, BinaryType)]
+        size = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(kinds)))
+    rows, total = table.agg(F.count("*"), F.sum(size + _ROW_OVERHEAD)).first()
+    return rows <= max_rows and (total or 0) <= MAX_BROADCAST_BYTES
