@@ -74,7 +74,7 @@ def test_a_strict_daily_rhythm_is_learnt_despite_odd_rows(spark, tmp_path):
     rows = []
     for vehicle in range(8):
         soc = 40.0 + vehicle
-        for quarter in range(192):
+        for quarter in range(14 * 96):
             plugged = not 6 <= quarter // 4 % 24 < 18
             soc += 1 if plugged else -1
             rows.append((f"EV_{vehicle}", at(15 * quarter), plugged, soc))
