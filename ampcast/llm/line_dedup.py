@@ -13,26 +13,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampcast.llm.components import connected_components, relabel
-from ampcast.llm.tables import join_by_id, session_setting, store, stored, texts_of, words_of
-from ampcast.operators.joins import lookup_join
-
-# The bit counters of a fingerprint are summed side by side, as lanes of a long. A word weighs its
-# length up to a limit, and a long line is counted in stretches, so no lane overflows.
+from ampcast.llm.tables import (
+    join_by_id,
+    lookup_join,
+    session_settings,
+    store,
+    stored,
+    texts_of,
+    words_of,
+)
+
+# The bit counters of a fingerprint are summed side by side, as lanes of a long. A word weighs half
+# its length up to a limit, and a long line is counted in stretches, so no lane overflows.
 LANES = 6
 LANE_BITS = 10
 SUMS_PER_BLOCK = 5
 BLOCK_BITS = LANES * SUMS_PER_BLOCK
-MAX_WEIGHT = 8
+MAX_WEIGHT = 4
 STRETCH_WORDS = (2**LANE_BITS - 1) // MAX_WEIGHT
 # The most words in a phrase whose back-to-back repeats count as different features.
 MAX_PERIOD = 4
 
 # Edit distance takes quadratic time, so lines are first compared in pieces, each found in the other
-# line by its first characters. A piece is this many times the root of the line's length.
-_PIECE_ROOTS = 2
+# line by its first characters. A piece is as long as the root of the line's length.
 _PROBE_CHARS = 12
 _TASK_PAIRS = 50_000
 
+# The JVM lower-cases accented text ten times as fast as ICU, and no sum here can overflow.
+_QUICK_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false", "spark.sql.ansi.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -73,19 +82,20 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         Per document ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_removed``.
     """
     docs = texts_of(docs)
-    # The JVM lower-cases text that is not ASCII ten times as fast as ICU does.
-    with session_setting(docs.sparkSession, "spark.sql.icu.caseMappings.enabled", "false"):
+    with session_settings(docs.sparkSession, _QUICK_SETTINGS):
         surplus = _surplus_lines(docs, matching)
     marked = join_by_id(docs, surplus, "left").select(
         "doc_id",
+        "text",
         F.split("text", "\n").alias("lines"),
         F.coalesce("surplus", F.array()).alias("surplus"),
     )
     lines = F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "surplus")
+    rebuilt = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     return marked.select(
         "doc_id",
-        F.array_join(F.transform(kept, lambda number: lines[number]), "\n").alias("text"),
+        F.when(F.size("surplus") > 0, rebuilt).otherwise(F.col("text")).alias("text"),
         F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),
         F.size("surplus").cast("long").alias("n_removed"),
     )
@@ -107,7 +117,7 @@ def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
         *keys,
         stretch.otherwise(-1).alias("stretch"),
         (F.length("word") + F.least("place", F.lit(1))).alias("chars"),
-        F.least(F.octet_length("word"), F.lit(MAX_WEIGHT)).alias("weight"),
+        F.least(F.shiftright(F.octet_length("word") + 1, 1), F.lit(MAX_WEIGHT)).alias("weight"),
         *[F.xxhash64(F.lit(n), "feature").alias(f"hash_{n}") for n in sums[::LANE_BITS]],
     )
     counted = features.groupBy(*keys, "stretch").agg(
@@ -287,7 +297,7 @@ def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> D
     # Pairs are few bytes but much work. And a filter would be pushed back before the repartition.
     return (
         pairs.repartition(tasks, "x.line", "y.line")
-        .withColumn("step", (_PIECE_ROOTS * F.sqrt("x.chars")).cast("int"))
+        .withColumn("step", F.sqrt("x.chars").cast("int"))
         .withColumn("cuts", _matching_cuts())
         .select(F.inline(F.when((_piecewise_distance() <= budget) | is_within, link)))
     )
@@ -299,7 +309,7 @@ def _matching_cuts() -> Column:
 
     def find(start: Column) -> Column:
         expected = ((start - 1) / ours * theirs).cast("int") + 1
-        earliest = F.greatest(expected - F.shiftright("step", 1), F.lit(1))
+        earliest = F.greatest(expected - F.col("step"), F.lit(1))
         found = F.position(F.substr("text_x", start, F.lit(_PROBE_CHARS)), "text_y", earliest)
         return F.when(start == 1, 1).otherwise(F.coalesce(F.nullifzero(found), expected))
 

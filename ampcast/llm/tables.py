@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ampcast.operators.joins import MAX_BROADCAST_BYTES, is_broadcastable
+from ampcast.operators import joins
 from ampcast.runtime.workspace import intermediates_scope, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# What a row of an id and a few numbers takes in a broadcast.
-_NOTE_BYTES = 32
+
+# Lookup tables here are mostly a few hashes wide, so more of their rows fit a broadcast's bytes.
+lookup_join = partial(joins.lookup_join, broadcast_share=2)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,7 +64,7 @@ def sampled(ids: DataFrame, key: str, max_rows: int) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of letters, marks and digits in ``text``, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]++"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{javaLetterOrDigit}\p{M}]+"), 0)
 
 
 def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
@@ -71,7 +72,7 @@ def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
 
     If that table measures as small, the texts stay where they are.
     """
-    is_small = is_broadcastable(notes, MAX_BROADCAST_BYTES / _NOTE_BYTES)
+    is_small = joins.is_broadcastable(notes, max_rows=joins.MAX_BROADCAST_BYTES / 32)
     return docs.join(F.broadcast(notes) if is_small else notes, "doc_id", how)
 
 
@@ -99,17 +100,19 @@ def stored[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the steps that run inside."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the steps that run inside."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _write(rows: DataFrame, outlive_scope: bool) -> DataFrame:
     # Spark then drops the write's shuffle files when it ends, not at some later garbage collection.
-    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(rows, outlive_scope)

@@ -38,7 +38,8 @@ def simhashes(line, blocks):
                 feature = xxhash.xxh64_intdigest(np.int64(place // period), feature)
                 break
         hashes = np.array([[xxhash.xxh64_intdigest(np.uint64(feature), s)] for s in seeds], "u8")
-        votes += (2 * (hashes >> shifts.astype("u8") & 1).astype(int) - 1) * min(len(word), 8)
+        signs = 2 * (hashes >> shifts.astype("u8") & 1).astype(int) - 1
+        votes += signs * min((len(word) + 1) // 2, line_dedup.MAX_WEIGHT)
     return (votes > 0).reshape(blocks, -1)
 
 
