@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampcast.llm.tables import store, stored
-from ampcast.operators.joins import lookup_join
+from ampcast.llm.tables import lookup_join, store, stored
 
 # Every so many passes the nodes are ranked by a hash instead of by their ids.
 _SHUFFLED_EVERY = 3

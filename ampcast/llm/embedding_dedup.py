@@ -23,9 +23,8 @@ from ampcast.llm.link_classes import (
     link_classes,
     with_originals,
 )
-from ampcast.llm.tables import one_row_per_id, sampled, store, stored
+from ampcast.llm.tables import lookup_join, one_row_per_id, sampled, store, stored
 from ampcast.llm.tasks import Batches, map_batches, map_groups
-from ampcast.operators.joins import lookup_join
 
 log = logging.getLogger(__name__)
 

@@ -28,9 +28,8 @@ from ampcast.llm.link_classes import (
     link_classes,
     with_originals,
 )
-from ampcast.llm.tables import join_by_id, store, stored, texts_of
+from ampcast.llm.tables import join_by_id, lookup_join, store, stored, texts_of
 from ampcast.llm.tasks import Batches, map_batches, map_groups
-from ampcast.operators.joins import lookup_join
 
 log = logging.getLogger(__name__)
 

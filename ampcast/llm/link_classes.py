@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampcast.llm.components import connected_components, relabel
-from ampcast.llm.tables import store
-from ampcast.operators.joins import lookup_join
+from ampcast.llm.tables import lookup_join, store
 
 TILE = ("low_block", "high_block")
 SUMMARY_SCHEMA = "id long, links long, root long"

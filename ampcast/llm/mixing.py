@@ -8,8 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ampcast.llm.tables import join_by_id, one_row_per_id, store, stored
-from ampcast.operators.joins import lookup_join
+from ampcast.llm.tables import join_by_id, lookup_join, one_row_per_id, store, stored
 from ampcast.operators.ranking import number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
