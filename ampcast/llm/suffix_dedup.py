@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from ampcast.llm.arrays import SpanHasher, changes, flat_bytes, ramps, slices
 from ampcast.llm.suffix_array import common_prefixes, suffix_array
-from ampcast.llm.tables import join_by_id, store, stored, texts_of
+from ampcast.llm.tables import lookup_join, store, stored, texts_of
 from ampcast.llm.tasks import Batches, map_batches
-from ampcast.operators.joins import lookup_join
 
 MIN_BYTES = 400
 MAX_VARIANTS = 1024
@@ -76,7 +75,7 @@ def dedup_substrings(
         raise ValueError("min_bytes must be positive.")
     data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
     docs = texts_of(docs).select("doc_id", data)
-    marked = join_by_id(docs, _repeated_spans(docs, min_bytes, max_variants), "left")
+    marked = docs.join(_repeated_spans(docs, min_bytes, max_variants), "doc_id", "left")
     schema = (
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>,"
         " kept binary"
