@@ -22,6 +22,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in bounded_runs(lengths + _ROW_BYTES, size):
             yield batch.slice(start, stop - start)
+        # Arrow keeps what it frees, where NumPy and the worker's next task cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def bounded_runs(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:

@@ -21,8 +21,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The public split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
-# How much text to encode at a time: the more, the more words recur.
-BATCH_BYTES = 8 << 20
+# How much text to encode at a time: enough for most words to recur, yet little memory.
+BATCH_BYTES = 4 << 20
 
 # Long texts are encoded in parts, since one endless word would overflow the splitter's stack. A
 # part ends between a word and white space, where the pattern splits anyway, if it can.
