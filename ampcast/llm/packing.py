@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.llm.arrays import flat_bytes, offsets_of, ramps, slices
-from ampcast.llm.tables import has_repeats
+from ampcast.llm.tables import STEP_SETTINGS, has_repeats, session_settings
 from ampcast.llm.tasks import Batches, create_file, map_batches, map_groups, open_file
 from ampcast.llm.tokenizer import BATCH_BYTES, Tokenizer
 from ampcast.runtime import files
@@ -96,7 +96,8 @@ def write_packed(
         .repartitionById(shards, "shard")
     )
     write = partial(_write_shard, output=output, tokenizer=tokenizer, length=sequence_length)
-    map_groups(segments, ["shard"], write, _MANIFEST_SCHEMA).write.parquet(f"{output}/manifest")
+    with session_settings(spark, STEP_SETTINGS):
+        map_groups(segments, ["shard"], write, _MANIFEST_SCHEMA).write.parquet(f"{output}/manifest")
     return read_manifest(spark, output)
 
 

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from ampcast.operators import joins
 from ampcast.runtime.workspace import intermediates_scope, materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a step is written. Spark then drops its shuffle files when it ends, not at some
+# later garbage collection, and hands texts to Python in batches that neither side has to grow for.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Lookup tables here are mostly a few hashes wide, so more of their rows fit a broadcast's bytes.
 lookup_join = partial(joins.lookup_join, broadcast_share=2)
@@ -113,6 +118,5 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def _write(rows: DataFrame, outlive_scope: bool) -> DataFrame:
-    # Spark then drops the write's shuffle files when it ends, not at some later garbage collection.
-    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    with session_settings(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows, outlive_scope)

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from ampcast.llm.arrays import offsets_of, slices
 from ampcast.llm.label_model import LabelModel, fit_label_model, logistic
-from ampcast.llm.tables import one_row_per_id, sampled, store, texts_of
+from ampcast.llm.tables import (
+    STEP_SETTINGS,
+    one_row_per_id,
+    sampled,
+    session_settings,
+    store,
+    texts_of,
+)
 from ampcast.llm.tasks import Batches, map_batches
 from ampcast.llm.toxicity_voters import VOTERS, Texts, Voter
 from ampcast.runtime.workspace import intermediates_scope
@@ -150,7 +157,8 @@ def _telling_terms(examples: DataFrame, count: int) -> dict[str, float]:
         .orderBy(F.round(evidence, 6).desc(), F.desc("uses"), "term")
         .limit(count)
     )
-    return {row.term: row.weight / row.texts for row in best.collect()}
+    with session_settings(examples.sparkSession, STEP_SETTINGS):
+        return {row.term: row.weight / row.texts for row in best.collect()}
 
 
 def _mined_voters(examples: DataFrame, max_terms: int) -> list[Voter]:
