@@ -35,7 +35,7 @@ STRETCH_WORDS = (2**LANE_BITS - 1) // MAX_WEIGHT
 MAX_PERIOD = 4
 
 # Edit distance takes quadratic time, so lines are first compared in pieces, each found in the other
-# line by its first characters. A piece is as long as the root of the line's length.
+# line by its first characters. A piece is twice as long as the root of the line's length.
 _PROBE_CHARS = 12
 _TASK_PAIRS = 50_000
 
@@ -117,7 +117,7 @@ def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
         *keys,
         stretch.otherwise(-1).alias("stretch"),
         (F.length("word") + F.least("place", F.lit(1))).alias("chars"),
-        F.least(F.shiftright(F.octet_length("word") + 1, 1), F.lit(MAX_WEIGHT)).alias("weight"),
+        F.expr(f"least(greatest(octet_length(word) >> 1, 1), {MAX_WEIGHT})").alias("weight"),
         *[F.xxhash64(F.lit(n), "feature").alias(f"hash_{n}") for n in sums[::LANE_BITS]],
     )
     counted = features.groupBy(*keys, "stretch").agg(
@@ -292,17 +292,30 @@ def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> D
         texts = wordings.withColumnRenamed("wording", f"text_{end}")
         pairs = lookup_join(pairs.withColumn("line", F.col(f"{end}.line")), texts, ["line"])
     budget = _edit_budget(min_similarity)
-    is_within = F.call_function("levenshtein", "text_x", "text_y", budget) >= 0
+    # From the cheapest test to the dearest; the first that succeeds spares the others.
+    is_within = _wordwise_distance() <= budget
+    is_within |= F.transform(F.array(_matching_cuts()), _piecewise_distance)[0] <= budget
+    is_within |= F.call_function("levenshtein", "text_x", "text_y", budget) >= 0
     link = F.array(F.struct(F.col("x.group").alias("a"), F.col("y.group").alias("b")))
     # Pairs are few bytes but much work. And a filter would be pushed back before the repartition.
     return (
         pairs.repartition(tasks, "x.line", "y.line")
-        .withColumn("step", F.sqrt("x.chars").cast("int"))
-        .withColumn("cuts", _matching_cuts())
-        .select(F.inline(F.when((_piecewise_distance() <= budget) | is_within, link)))
+        .withColumn("step", (2 * F.sqrt("x.chars")).cast("int"))
+        .select(F.inline(F.when(is_within, link)))
     )
 
 
+def _wordwise_distance() -> Column:
+    """The cost of retyping every word that differs from the other line's word at its place."""
+
+    def cost(ours: Column, theirs: Column) -> Column:
+        retyped = F.greatest(F.length(ours), F.length(theirs)) + 1
+        return F.when(ours == theirs, 0).otherwise(retyped)
+
+    costs = F.zip_with(F.split("text_x", " "), F.split("text_y", " "), cost)
+    return F.aggregate(costs, F.lit(0), lambda total, more: total + more)
+
+
 def _matching_cuts() -> Column:
     """Where in ``text_y`` each piece of ``text_x`` seems to begin, in order, and where it ends."""
     ours, theirs = (F.col(f"{end}.chars").cast("int") for end in "xy")
@@ -317,9 +330,9 @@ def _matching_cuts() -> Column:
     return F.array_append(F.sort_array(starts), theirs + 1)
 
 
-def _piecewise_distance() -> Column:
+def _piecewise_distance(cuts: Column) -> Column:
     """The sum of the pieces' distances. However they are cut, it is no underestimate."""
-    cuts, step = F.col("cuts"), F.col("step")
+    step = F.col("step")
 
     def add(total: Column, piece: Column) -> Column:
         ours = F.substr("text_x", piece * step + 1, step)

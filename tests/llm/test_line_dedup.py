@@ -39,7 +39,7 @@ def simhashes(line, blocks):
                 break
         hashes = np.array([[xxhash.xxh64_intdigest(np.uint64(feature), s)] for s in seeds], "u8")
         signs = 2 * (hashes >> shifts.astype("u8") & 1).astype(int) - 1
-        votes += signs * min((len(word) + 1) // 2, line_dedup.MAX_WEIGHT)
+        votes += signs * min(len(word) // 2 or 1, line_dedup.MAX_WEIGHT)
     return (votes > 0).reshape(blocks, -1)
 
 
