@@ -1,18 +1,21 @@
 """Removing lines that repeat across a corpus, exactly or with small edits.
 
 Candidates come from SimHash fingerprints (Charikar, 2002) cut into blocks (Manku, Jain and Das
-Sarma, 2007). Everything here is DataFrame operations.
+Sarma, 2007). A block seldom survives more than a slight edit, so lines that share one of the keys
+of :mod:`~ampcast.llm.line_keys` are compared too. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import product
+from functools import reduce
+from itertools import batched, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampcast.llm.components import connected_components, relabel
+from ampcast.llm.line_keys import SHORT_CHARS, band_keys, deletion_keys, edit_budget
 from ampcast.llm.tables import (
     join_by_id,
     lookup_join,
@@ -38,8 +41,10 @@ MAX_PERIOD = 4
 # line by its first characters. A piece is twice as long as the root of the line's length.
 _PROBE_CHARS = 12
 _TASK_PAIRS = 50_000
+# Bands are searched a few at a time, which keeps the shuffle files small.
+_BANDS_PER_PASS = 4
 
-# The JVM lower-cases accented text ten times as fast as ICU, and no sum here can overflow.
+# The JVM lower-cases accented text ten times as fast as ICU, and only hashes can overflow.
 _QUICK_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false", "spark.sql.ansi.enabled": "false"}
 
 
@@ -52,17 +57,20 @@ class LineMatching:
         blocks: The number of 30-bit blocks in a fingerprint. Lines whose fingerprints differ in
             fewer bits than that are sure to share a block and be compared; others are compared if
             they happen to. More blocks find more edited lines, at a proportional cost.
-        max_bit_share: Lines whose fingerprints differ in a larger share of bits are not compared.
-        tile_rows: How many lines that share a block one task takes.
+        max_bit_share: A shared block is put down to chance if a larger share of all bits differs.
+        tile_rows: How many lines that share a block or key one task takes.
+        bands: The number of MinHash bands. Lines that share one are compared whatever their
+            fingerprints. More bands find more heavily edited lines.
     """
 
     min_similarity: float = 0.8
     blocks: int = 4
     max_bit_share: float = 0.25
     tile_rows: int = 256
+    bands: int = 20
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_similarity <= 1 or min(self.blocks, self.tile_rows) < 1:
+        if not 0 < self.min_similarity <= 1 or min(self.blocks, self.tile_rows, self.bands) < 1:
             raise ValueError(f"Impossible settings: {self}.")
 
 
@@ -104,13 +112,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
     """Per line with words: ``doc_id``, ``line_number``, hash ``line``, ``chars``, ``simhash``."""
     keys, sums = ["doc_id", "line_number", "line"], range(blocks * SUMS_PER_BLOCK)
-    lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "text"))
-        .select("doc_id", "line_number", words_of(F.col("text")).alias("words"))
-        .select("*", F.xxhash64("words").alias("line"))
-    )
     # An inner explode would make Spark find the words again, to test whether there are any.
-    words = lines.select("*", F.posexplode_outer("words").alias("place", "word"))
+    words = _lines(docs).select("*", F.posexplode_outer("words").alias("place", "word"))
     words = words.withColumn("feature", F.xxhash64("word", _repetition()))
     stretch = F.when(F.size("words") > STRETCH_WORDS, F.expr(f"place DIV {STRETCH_WORDS}"))
     features = words.where(F.isnotnull("word")).select(
@@ -132,6 +135,14 @@ def fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
     return short_lines.union(store(long_lines.select(*keys, "chars", simhash)))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    return (
+        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "text"))
+        .select("doc_id", "line_number", words_of(F.col("text")).alias("words"))
+        .select("*", F.xxhash64("words").alias("line"))
+    )
+
+
 def _repetition() -> Column:
     """In a phrase that keeps repeating, a number that grows with each repeat; otherwise null.
 
@@ -217,7 +228,7 @@ def _similar_groups(docs: DataFrame, occurrences: DataFrame, matching: LineMatch
     different components can change anything, and such a pair has a line outside the bucket's
     largest component. Those lines alone are compared with all others.
     """
-    members = _bucket_members(occurrences, matching.tile_rows)
+    members = _bucket_members(docs, occurrences, matching)
     wordings = store(_wordings(docs, members))
     alone = members.withColumn("group", F.col("line"))
     first_pairs = store(_candidates(alone.where("line = pivot"), alone, matching))
@@ -236,24 +247,45 @@ def _similar_groups(docs: DataFrame, occurrences: DataFrame, matching: LineMatch
 
 
 @stored
-def _bucket_members(occurrences: DataFrame, tile_rows: int) -> DataFrame:
-    """A row per distinct line and block that it shares with another, with its ``first`` place."""
+def _bucket_members(docs: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row per distinct line and bucket that it shares with another, with its ``first`` place."""
+    members = _shared_buckets(docs, occurrences, matching)
+    suspects = lookup_join(occurrences, store(members.select("line").distinct()), ["line"])
+    lines = suspects.groupBy("line", "chars", "simhash").agg(F.min("place").alias("first"))
+    tiles = F.ceil(F.count("*") / matching.tile_rows).alias("tiles")
+    crowded = store(members.groupBy("bucket").agg(tiles).where("tiles > 1"))
+    return lookup_join(members, crowded, ["bucket"], "left").fillna(1, "tiles").join(lines, "line")
+
+
+@stored
+def _shared_buckets(docs: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
+    """``bucket``, ``line`` and ``pivot`` for every block or key that several lines have."""
     bucket = F.shiftleft(F.col("pos").cast("long"), BLOCK_BITS) + F.col("col")
     blocks = occurrences.select("line", F.posexplode("simhash"))
-    entries = blocks.select("line", bucket.alias("bucket"))
+    short = occurrences.where(F.col("chars") <= SHORT_CHARS)
+    short = store(_wordings(docs, short.groupBy("line").agg(F.min("place").alias("first"))))
+    variants = deletion_keys(short, matching.min_similarity)
+    passes = [blocks.select("line", bucket.alias("bucket")).union(variants)]
+
+    # Without the explode, a filter on the wording would be pushed down and find the words again.
+    wording = F.explode_outer(F.array(F.array_join("words", " "))).alias("wording")
+    lines = _lines(docs).select("line", wording).repartition("line").distinct()
+    bands = store(band_keys(lines, matching.min_similarity, matching.bands))
+    for names in batched(bands.drop("line").columns, _BANDS_PER_PASS):
+        passes.append(bands.select("line", F.explode(F.array(*names)).alias("bucket")))
+    return reduce(DataFrame.union, map(_shared, passes))
+
+
+@stored
+def _shared(entries: DataFrame) -> DataFrame:
     # Only hashes are shuffled to find the lines that are worth a closer look.
     ends = entries.groupBy("bucket").agg(F.min("line").alias("pivot"), F.max("line").alias("last"))
     shared = store(ends.where("pivot != last").drop("last"))
-    members = store(lookup_join(entries, shared, ["bucket"]).distinct())
-    suspects = lookup_join(occurrences, store(members.select("line").distinct()), ["line"])
-    lines = suspects.groupBy("line", "chars", "simhash").agg(F.min("place").alias("first"))
-    tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = store(tiles.where("tiles > 1"))
-    return lookup_join(members, crowded, ["bucket"], "left").fillna(1, "tiles").join(lines, "line")
+    return lookup_join(entries, shared, ["bucket"]).distinct()
 
 
 def _wordings(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The normalised text of the lines that share a block, read from their first occurrences."""
+    """The normalised text of each ``line`` of ``members``, read from its ``first`` occurrence."""
     wanted = members.groupBy("first.doc_id").agg(
         F.collect_set(F.struct("line", "first.line_number")).alias("wanted")
     )
@@ -275,14 +307,15 @@ def _candidates(seekers: DataFrame, members: DataFrame, matching: LineMatching)
         for n in range(matching.blocks)
     )
     close = differing <= matching.max_bit_share * matching.blocks * BLOCK_BITS
-    may_link = (F.col("x.group") != F.col("y.group")) & close
+    is_key = F.col("bucket") < 0
+    may_link = (F.col("x.group") != F.col("y.group")) & (is_key | close)
     may_link &= F.abs(F.col("x.chars") - F.col("y.chars")) <= _edit_budget(matching.min_similarity)
     ends = [F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")]
     return met.where(may_link).select(*ends).distinct()
 
 
 def _edit_budget(min_similarity: float) -> Column:
-    return F.floor(F.greatest("x.chars", "y.chars") * (1 - min_similarity) + 1e-9).cast("int")
+    return edit_budget(F.greatest("x.chars", "y.chars"), min_similarity)
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:

@@ -48,15 +48,12 @@ def expected_texts(texts, matching):
     for doc_id in sorted(texts):
         for number, line in enumerate((texts[doc_id] or "").split("\n")):
             places.setdefault(normalised(line), (doc_id, number))
-    prints = {line: simhashes(line, matching.blocks) for line in places if line}
 
     def linked(a, b):
-        differ = prints[a] != prints[b]
-        close = not differ.any(axis=1).all() and differ.mean() <= matching.max_bit_share
         budget = (1 - matching.min_similarity) * max(len(a), len(b)) + 1e-9
-        return close and edit_distance(a, b) <= budget
+        return abs(len(a) - len(b)) <= budget and edit_distance(a, b) <= budget
 
-    links = [(places[a], places[b]) for a, b in combinations(prints, 2) if linked(a, b)]
+    links = [(places[a], places[b]) for a, b in combinations(places, 2) if linked(a, b)]
     keepers = set(components(places.values(), links).values())
 
     def kept(doc_id, text):
@@ -83,6 +80,37 @@ def test_the_result_is_that_of_comparing_every_pair(spark, matching):
     assert [(rows[n]["n_lines"], rows[n]["n_removed"]) for n in (-1, -2)] == [(0, 0), (1, 0)]
 
 
+def test_nine_in_ten_similar_pairs_are_found_whatever_the_kind_of_edit(spark):
+    prose = Prose(4)
+    # The edits are made up: other words, typing errors and additions.
+    kinds = [
+        (4, lambda line: prose.mistyped(line, 2)),
+        (10, lambda line: prose.reworded(line, 1)),
+        (25, lambda line: prose.reworded(line, 2)),
+        (25, lambda line: f"{prose(4)} {line}"),
+        (50, lambda line: prose.mistyped(line, 8)),
+        (100, lambda line: prose.reworded(line, 8)),
+    ]
+    pairs = [(line := prose(words), edit(line)) for words, edit in kinds for _ in range(60)]
+    rows = by_id(dedup_lines(documents(spark, ["\n".join(pair) for pair in pairs])))
+    similar = np.array([5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs])
+    removed = np.array([rows[n]["n_removed"] for n in range(len(pairs))])
+    assert similar.mean() > 0.9 and not removed[~similar].any()
+    recalls = removed.reshape(-1, 60).sum(axis=1) / similar.reshape(-1, 60).sum(axis=1)
+    assert recalls.min() >= 0.9, recalls
+
+
+def test_all_similar_short_lines_are_found(spark):
+    prose = Prose(5)
+    bases = [prose(5)[: 4 + n % 9] for n in range(60)]
+    texts = ["\n".join(prose.mistyped(base, edits) for edits in range(3)) for base in bases]
+    texts = dict(enumerate([*texts, "日本語のテキスト\n日本のテキスト"]))
+    expected, links = expected_texts(texts, LineMatching())
+    rows = by_id(dedup_lines(documents(spark, texts)))
+    assert len(links) > 50
+    assert {doc_id: row["text"] for doc_id, row in rows.items()} == expected
+
+
 def test_floods_and_very_long_lines(spark, slice_rows):
     slice_rows(4)
     prose = Prose(2)
