@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ampcast.llm.license_templates import TEMPLATES
-from ampcast.llm.tables import texts_of, words_of
+from ampcast.llm.tables import join_by_id, store, texts_of, words_of
 
 MIN_DICE = 0.8
 # The templates' bigrams are broadcast. All licences of the SPDX list fit several times over.
@@ -18,6 +18,11 @@ COPYRIGHT_STATEMENT = r"(?i)(copyright|©|\(c\))( |©|\(c\)){0,6}(19|20)[0-9]{2}
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 # Keeps rounding from pruning a template that lies exactly on a size bound.
 _SLACK = 1e-9
+# Runs are numbered after all other passages, which therefore win a tie.
+_RUN_PASSAGE = 2**31 - 1
+# A long text's runs are worked out for so many first lines at a time, and meet in blocks of words.
+_CHUNK_LINES = 32
+_BLOCK_WORDS = 128
 
 
 def scan_licenses(
@@ -25,15 +30,17 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licences whose wording each document holds.
 
-    The whole text, each paragraph and each line are compared with the templates, so a licence file
-    is found as well as a header or a one-line notice. Both sides lose their copyright statements,
-    case and punctuation, and become sets of word bigrams. A passage shows the licence of the
-    template with the highest Dice coefficient, if that reaches ``min_dice``. Templates too large
-    or too small to reach it are pruned before anything is counted. No text is shuffled.
+    The whole text, each paragraph, each line and each run of consecutive lines are compared with
+    the templates, so a licence is found in a file of its own, in a header, amid other text or as a
+    one-line notice. Both sides lose their copyright statements, case and punctuation, and become
+    sets of word bigrams. A passage shows the licence of the template with the highest Dice
+    coefficient, if that reaches ``min_dice``. Part of one licence may resemble another, so a run
+    does not count if more than half of its words lie in a run with a higher coefficient. Only texts
+    with enough of a template's bigrams are searched for runs.
 
-    Ties go to the first licence name, then to the wider passage. A null, empty or one-word text
-    matches nothing. Odd ids follow :func:`~ampcast.llm.tables.one_row_per_id`, other columns are
-    ignored, and an empty table gives no rows.
+    Ties go to the first licence name, then to the scope listed first below. A null, empty or
+    one-word text matches nothing. Odd ids follow :func:`~ampcast.llm.tables.one_row_per_id`, other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -42,26 +49,25 @@ def scan_licenses(
 
     Returns:
         Per document ``doc_id``; the best match's ``license``, ``dice`` and ``scope`` (``text``,
-        ``paragraph`` or ``line``), null without one; and all ``licenses`` found, sorted.
+        ``paragraph``, ``line`` or ``run``), null without one; and all ``licenses`` found, sorted.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     if sum(len(name) + len(text) for name, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Scan with at most {MAX_TEMPLATE_CHARS} template characters at a time.")
     docs = texts_of(docs)
-    index = F.broadcast(_template_index(docs.sparkSession, templates))
-    passages = _bigram_rows(_passages(docs))
-    both = F.col("size") + F.col("template_size")
-    could_match = 2 * F.least("size", "template_size") >= (min_dice - _SLACK) * both
+    wordings = _template_bigrams(docs.sparkSession, templates)
+    overlaps = store(_overlaps(docs, wordings, min_dice))
+    suspects = store(_suspects(overlaps, min_dice))
+    runs = store(_run_matches(_run_starts(join_by_id(docs, suspects)), wordings, min_dice))
     matches = (
-        passages.join(index, (F.col("bigram") == F.col("template_bigram")) & could_match)
-        .groupBy("doc_id", "passage", "scope", "size", "template", "license", "template_size")
-        .agg((2 * F.count("*") / both).alias("dice"))
+        overlaps.select("doc_id", "license", _dice(F.col("shared")), "passage", "scope")
         .where(F.col("dice") >= min_dice)
+        .union(_unrivalled(runs).select("*", F.lit(_RUN_PASSAGE), F.lit("run")))
     )
     best_first = F.struct(-F.col("dice"), "license", "passage", "scope", "dice")
     found = (
-        matches.groupBy("doc_id", "passage")
+        matches.groupBy("doc_id", "passage", F.when(F.col("scope") == "run", F.col("license")))
         .agg(F.min(best_first).alias("match"))
         .groupBy("doc_id")
         .agg(F.min("match").alias("best"), F.collect_set("match.license").alias("licenses"))
@@ -71,6 +77,117 @@ def scan_licenses(
     return every_document.select("doc_id", "best.license", "best.dice", "best.scope", licenses)
 
 
+def _dice(shared: Column) -> Column:
+    return (2 * shared / (F.col("size") + F.col("template_size"))).alias("dice")
+
+
+def _suffices(shared: Column, size: Column, min_dice: float) -> Column:
+    """Whether ``shared`` of a set's ``size`` bigrams, and no others, would match that set."""
+    return 2 * shared >= (min_dice - _SLACK) * (shared + size)
+
+
+def _overlaps(docs: DataFrame, wordings: DataFrame, min_dice: float) -> DataFrame:
+    """The bigrams ``shared`` by a passage and a template, where they may be enough for a match."""
+    size, template_size = F.col("size"), F.col("template_size")
+    index = wordings.withColumn("template_bigram", F.explode("wording")).drop("wording")
+    # A whole text that is too large for a template may still have a run that is not.
+    could_match = _suffices(template_size, size, min_dice) | (F.col("passage") == 0)
+    could_match &= _suffices(size, template_size, min_dice)
+    return (
+        _bigram_rows(_passages(docs))
+        .join(F.broadcast(index), (F.col("bigram") == F.col("template_bigram")) & could_match)
+        .groupBy("doc_id", "passage", "scope", "size", "template", "license", "template_size")
+        .agg(F.count("*").alias("shared"))
+        .where(_suffices(F.col("shared"), template_size, min_dice))
+    )
+
+
+def _suspects(overlaps: DataFrame, min_dice: float) -> DataFrame:
+    """Per document, the ``templates`` that a run could match, and the ``max_size`` of such runs."""
+    max_size = F.ceil(F.max("template_size") * (2 / min_dice - 1))
+    return (
+        overlaps.where("passage = 0")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list("template").alias("templates"),
+            F.least(max_size, F.max("size")).cast("int").alias("max_size"),
+        )
+    )
+
+
+def _run_starts(docs: DataFrame) -> DataFrame:
+    """Per line, the number ``start`` of its first word, and the distinct ``bigrams`` from there on.
+
+    They are listed as they appear, up to one more than ``max_size``, so every run's set is a prefix
+    of them. For each, ``stops`` has the number after the last word of the line where it appears.
+    """
+    bigrams, left, max_size = F.col("bigrams"), F.col("left"), F.col("max_size")
+
+    def ahead(start: Column) -> Column:
+        # Only where a text repeats itself is it necessary to look far.
+        tries = [F.slice(bigrams, start + 1, max_size * times) for times in (2, 16)]
+        enough = [F.when(F.size(F.array_distinct(part)) > max_size, part) for part in tries]
+        window = F.coalesce(*enough, F.slice(bigrams, start + 1, F.size(bigrams)))
+        return F.struct(start.alias("start"), window.alias("window"))
+
+    def stop(bigram: Column) -> Column:
+        second_word = F.col("start") + F.array_position("window", bigram).cast("int")
+        return second_word + left[second_word]
+
+    lines = F.filter(_words_by_line(F.col("text")), lambda words: F.size(words) > 0)
+    left_in_line = F.flatten(F.transform("lines", lambda line: F.sequence(F.size(line), F.lit(1))))
+    numbers = F.sequence(F.lit(0), F.size(left) - 1)
+    starts = F.filter(numbers, lambda n: (n == 0) | (F.get(left, n - 1) == 1))
+    chunks = F.sequence(F.lit(1), F.size("starts"), F.lit(_CHUNK_LINES))
+    windows = F.transform(F.slice("starts", F.col("chunk"), _CHUNK_LINES), ahead)
+    return (
+        docs.withColumn("lines", lines)
+        .withColumn("words", F.flatten("lines"))
+        .withColumns({"bigrams": _bigrams(), "left": left_in_line})
+        .withColumn("starts", starts)
+        .withColumn("chunk", F.explode_outer(chunks))
+        .select("doc_id", "templates", "max_size", "left", F.inline_outer(windows))
+        .withColumn("bigrams", F.slice(F.array_distinct("window"), 1, max_size + 1))
+        .select("doc_id", "templates", "start", bigrams, F.transform(bigrams, stop).alias("stops"))
+    )
+
+
+def _run_matches(starts: DataFrame, wordings: DataFrame, min_dice: float) -> DataFrame:
+    """The best ``license`` and ``dice`` of each matching run, from word ``start`` to ``stop``."""
+    stops, size = F.col("stops"), F.col("size")
+
+    def shared(bigrams: Column) -> Column:
+        return F.size(F.array_intersect(bigrams, "wording"))
+
+    counts = F.sequence(F.lit(1), F.size(stops))
+    sizes = F.filter(counts, lambda n: ~F.get(stops, n - 1).eqNullSafe(F.get(stops, n)))
+    return (
+        starts.withColumn("template", F.explode_outer("templates"))
+        .join(F.broadcast(wordings), "template")
+        .where(_suffices(shared(F.col("bigrams")), F.col("template_size"), min_dice))
+        .withColumn("size", F.explode_outer(sizes))
+        .select("*", stops[size - 1].alias("stop"), _dice(shared(F.slice("bigrams", 1, size))))
+        .where(F.col("dice") >= min_dice)
+        .groupBy("doc_id", "start", "stop")
+        .agg(F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best"))
+        .select("doc_id", "start", "stop", "best.license", "best.dice")
+    )
+
+
+def _unrivalled(runs: DataFrame) -> DataFrame:
+    """``doc_id``, ``license`` and ``dice`` of the runs that do not lie mostly in a better one."""
+    # What holds more than half of a run holds its middle.
+    ours = runs.withColumn("block", F.expr(f"(start + stop) DIV {2 * _BLOCK_WORDS}"))
+    blocks = F.expr(f"sequence(start DIV {_BLOCK_WORDS}, stop DIV {_BLOCK_WORDS})")
+    rivals = runs.withColumn("block", F.explode(blocks))
+    outdone = F.expr(
+        "x.doc_id = y.doc_id AND x.block = y.block AND y.dice > x.dice"
+        " AND 2 * (least(x.stop, y.stop) - greatest(x.start, y.start)) > x.stop - x.start"
+    )
+    standing = ours.alias("x").join(rivals.alias("y"), outdone, "left_anti")
+    return standing.select("doc_id", "license", "dice")
+
+
 def _passages(docs: DataFrame) -> DataFrame:
     """The ``words`` of the whole text, then of its paragraphs and lines where it has several."""
     nested, number = F.col("nested"), F.col("passage")
@@ -100,7 +217,7 @@ def _words_by_line(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), words)
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     names, texts = (F.lit([pair[i] for pair in templates]).cast("array<string>") for i in (0, 1))
     number = F.col("id").cast("int")
     rows = spark.range(len(templates), numPartitions=1).select(
@@ -108,20 +225,22 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         names[number].alias("license"),
         F.flatten(_words_by_line(texts[number])).alias("words"),
     )
-    return _bigram_rows(rows).withColumnsRenamed(
-        {"size": "template_size", "bigram": "template_bigram"}
-    )
+    wordings = rows.select("template", "license", F.array_distinct(_bigrams()).alias("wording"))
+    return store(wordings.withColumn("template_size", F.size("wording")))
 
 
-def _bigram_rows(rows: DataFrame) -> DataFrame:
-    """One row per distinct ``bigram`` of ``words``, hashed, with their number as ``size``."""
+def _bigrams() -> Column:
     count = F.greatest(F.size("words") - 1, F.lit(0))
-    bigrams = F.zip_with(
+    return F.zip_with(
         F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.xxhash64(a, b)
     )
+
+
+def _bigram_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``bigram`` of ``words``, hashed, with their number as ``size``."""
     # To test a size that may be null, or an inner explode, Spark would make the bigrams twice.
     return (
-        rows.withColumn("bigrams", F.array_distinct(bigrams))
+        rows.withColumn("bigrams", F.array_distinct(_bigrams()))
         .withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)))
         .withColumn("bigram", F.explode_outer("bigrams"))
         .drop("words", "bigrams")

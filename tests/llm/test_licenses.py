@@ -1,7 +1,7 @@
 """Licence scans against Dice coefficients of all passages with all templates."""
 
 import re
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -13,16 +13,36 @@ from tests.llm.corpora import Prose, by_id, documents, with_odd_rows
 FULL_TEXTS = dict(reversed(TEMPLATES))
 
 
-def bigrams(text):
+def words(text):
     stripped = re.sub(licenses.COPYRIGHT_STATEMENT, " ", text)
-    return set(pairwise(re.findall(r"[^\W_]+", stripped.lower())))
+    return re.findall(r"[^\W_]+", stripped.lower())
+
+
+def bigrams(text):
+    return set(pairwise(words(text)))
+
+
+def best_match(ours, templates):
+    return min((-2 * len(ours & t) / (len(ours) + len(t)), n) for n, t in templates)
+
+
+def run_matches(text, templates):
+    """The best match of every run of lines that does not lie mostly in a better one."""
+    cuts = sorted({0, *accumulate(len(words(line)) for line in text.split("\n"))})
+    spans, every = combinations(cuts, 2), words(text)
+    runs = [(a, b, best_match(set(pairwise(every[a:b])), templates)) for a, b in spans]
+    return [
+        ours
+        for a, b, ours in runs
+        if all(ours[0] <= dice for c, d, (dice, _) in runs if 2 * (min(b, d) - max(a, c)) > b - a)
+    ]
 
 
 def expected_row(text, min_dice):
-    templates, matches = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
+    templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
     passages = [text, *re.split(licenses.PARAGRAPH_BREAK, text), *text.split("\n")]
-    for ours in map(bigrams, passages):
-        matches.append(min((-2 * len(ours & t) / (len(ours) + len(t)), n) for n, t in templates))
+    matches = [best_match(ours, templates) for ours in map(bigrams, passages)]
+    matches += run_matches(text, templates)
     matches = sorted((dice, name) for dice, name in matches if -dice >= min_dice)
     best = (matches[0][1], -matches[0][0]) if matches else (None, None)
     return *best, sorted({name for _, name in matches})
@@ -56,6 +76,34 @@ def test_files_headers_and_notices_are_each_found(spark):
     assert [(rows[n]["license"], rows[n]["scope"]) for n in range(5)] == list(cases.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_amid_other_text(spark):
+    prose = Prose(3)
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"]
+    cases = [
+        (name, gap.join([prose(500), FULL_TEXTS[name].replace("\n\n", gap), prose(500)]))
+        for name in names
+        for gap in ("\n\n", "\n", "\r\n#\r\n")
+    ]
+    cases.append(("MIT", f"{prose(500)} {FULL_TEXTS['MIT']} {prose(500)}".replace(" ", "\n")))
+    rows = by_id(scan_licenses(documents(spark, [text for _, text in cases])))
+    assert [tuple(rows[n].values())[1:] for n in range(len(cases))] == [
+        (name, 1.0, "run", [name]) for name, _ in cases
+    ]
+
+
+def test_adjoining_and_interrupted_licences_are_all_named(spark):
+    prose = Prose(4)
+    names = ["BSD-3-Clause", "GPL-3.0", "MIT"]
+    middles = [
+        "\n".join(FULL_TEXTS[name] for name in names),
+        FULL_TEXTS["MIT"].replace("\n\n", "\nAll rights reserved.\n", 1),
+        FULL_TEXTS["MIT"].replace("\n\n", "\n" + f"{'la ' * 100}\n" * 60, 1),
+    ]
+    texts = [f"{prose(500)}\n{middle}\n{prose(500)}" for middle in middles]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [rows[n]["licenses"] for n in range(3)] == [names, [TEMPLATES[4][0], "MIT"], ["MIT"]]
+
+
 def test_a_tie_goes_to_the_first_name_and_a_size_bound_is_inclusive(spark):
     templates = [("Z", "a b c"), ("Y", "a b c"), ("empty", "")]
     row = scan_licenses(documents(spark, ["a b c d"]), templates).first()
