@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ampcast.llm.arrays import slices
 from ampcast.llm.qgram_index import MAX_Q, Normalised, QGramIndex
-from ampcast.llm.tables import texts_of
-from ampcast.llm.tasks import Batches, map_batches
+from ampcast.llm.tables import store, texts_of
+from ampcast.llm.tasks import Batches, create_file, map_batches, map_groups, open_file
+from ampcast.runtime.session import small_table
+from ampcast.runtime.workspace import intermediates_scope, scratch_folder
 
 _SLICE_BYTES = 1 << 19
 _EXCERPT_STEPS = 4
-# The benchmark is fetched for broadcasting in this many parts, each of which costs a Spark job.
-_FETCHES = 16
+# The items' lengths are added up in this many parts, so that no task has to see them all.
+_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class PassageSearch:
         excerpt_chars: The length of the excerpts of an item that are looked for; a shorter item is
             looked for whole. An excerpt begins at every quarter of this length.
         min_item_chars: A shorter item, such as a bare answer, is no evidence and is ignored.
-        shard_chars: How much of the benchmark is broadcast for one pass over the corpus.
+        shard_chars: How much of the benchmark a task loads for one pass over the corpus.
     """
 
     max_error_rate: float = 0.1
@@ -110,11 +110,12 @@ def flag_contaminated(
 def _passages(docs: DataFrame, benchmark: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.where(F.isnotnull("text")).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, item_id long, excerpt long, edits int, stop long, start long"
-    matches = []
-    for number, shard in enumerate(_shards(benchmark, search.shard_chars)):
-        items = docs.sparkSession.sparkContext.broadcast(shard)
-        found = map_batches(texts, partial(_match, items=items, search=search), schema)
-        matches.append(found.withColumn("shard", F.lit(number)))
+    folder = scratch_folder(docs.sparkSession, "benchmark")
+    passes = [
+        map_batches(texts, partial(_match, path=_shard_path(folder, number), search=search), schema)
+        for number in range(_write_shards(benchmark, folder, search.shard_chars))
+    ] or [small_table(docs.sparkSession, [], schema)]
+    matches = [found.withColumn("shard", F.lit(number)) for number, found in enumerate(passes)]
     return (
         reduce(DataFrame.union, matches)
         .groupBy("doc_id", "item_id", "shard", "excerpt")
@@ -129,18 +130,43 @@ def _passages(docs: DataFrame, benchmark: DataFrame, search: PassageSearch) -> D
     )
 
 
-def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
-    """The distinct items in sets that exceed ``shard_chars`` by less than their last item."""
-    text = F.make_valid_utf8(F.col("text").cast("string"))
+def _write_shards(benchmark: DataFrame, folder: str, shard_chars: int) -> int:
+    """Have tasks write a file per shard into ``folder``, and return how many there are."""
+
+    def write(items: pa.Table) -> pa.Table:
+        path = _shard_path(folder, items["shard"][0].as_py())
+        with create_file(path) as stream, pa.ipc.new_file(stream, items.schema) as writer:
+            writer.write_table(items)
+        return items.select(["shard"]).slice(0, 1)
+
+    with intermediates_scope():
+        return map_groups(_sharded(benchmark, shard_chars), ["shard"], write, "shard long").count()
+
+
+def _shard_path(folder: str, number: int) -> str:
+    return f"{folder}/shard-{number}.arrow"
+
+
+def _sharded(benchmark: DataFrame, shard_chars: int) -> DataFrame:
+    """The distinct items, by a ``shard`` that exceeds ``shard_chars`` by less than its last item.
+
+    No item counts for more than a whole shard, so the numbers run from 0 without a gap.
+    """
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     items = benchmark.where(F.isnotnull("text")).select(F.col("item_id").cast("long"), text)
-    shard, size = [], 0
-    for item_id, text in items.distinct().coalesce(_FETCHES).toLocalIterator():
-        if size >= shard_chars:
-            yield tuple(shard)
-            shard, size = [], 0
-        shard.append((item_id, text))
-        size += len(text) + 1
-    yield tuple(shard)
+    chars = F.least(F.length("text") + 1, F.lit(shard_chars))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(_PARTS))
+    items = store(items.distinct().withColumns({"chars": chars, "part": part}))
+
+    totals = items.groupBy("part").agg(F.sum("chars").alias("chars"))
+    before_part = F.sum("chars").over(Window.orderBy("part")) - F.col("chars")
+    offsets = F.broadcast(totals.select("part", before_part.alias("offset")))
+    in_part = Window.partitionBy("part").orderBy("item_id", "text")
+    return (
+        items.join(offsets, "part")
+        .withColumn("offset", F.col("offset") + F.sum("chars").over(in_part) - F.col("chars"))
+        .selectExpr("item_id", "text", f"offset DIV {shard_chars} AS shard")
+    )
 
 
 class _Matcher:
@@ -181,10 +207,14 @@ class _Matcher:
                 )
 
 
-_matcher_for = lru_cache(maxsize=1)(_Matcher)
+@lru_cache(maxsize=1)
+def _matcher_for(path: str, search: PassageSearch) -> _Matcher:
+    with open_file(path) as stream:
+        items = pa.ipc.open_file(stream).read_all().to_pydict()
+    return _Matcher(tuple(zip(items["item_id"], items["text"])), search)
 
 
-def _match(batches: Batches, items: Broadcast, search: PassageSearch) -> Batches:
-    matcher = _matcher_for(items.value, search)
+def _match(batches: Batches, path: str, search: PassageSearch) -> Batches:
+    matcher = _matcher_for(path, search)
     for batch in slices(batches, "text", _SLICE_BYTES):
         yield from matcher.matches(batch)

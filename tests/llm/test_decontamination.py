@@ -68,6 +68,24 @@ def test_a_passage_is_located_in_a_very_long_text_whatever_its_case(spark):
     assert (passage["item_id"], texts[0][passage["start"] : passage["stop"]]) == (7, shown)
 
 
+def test_the_benchmark_is_neither_fetched_nor_broadcast(spark, monkeypatch):
+    prose = Prose(3)
+    items = [prose(words) for words in (8, 8, 8, 10, 12, 20, 200)]
+    docs, benchmark = documents(spark, items), benchmark_of(spark, enumerate(items))
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("The items must stay on the executors.")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.sparkContext), "broadcast", refuse)
+        for name in ("toLocalIterator", "toArrow", "toPandas"):
+            patched.setattr(type(benchmark), name, refuse)
+        found = find_passages(docs, benchmark, PassageSearch(shard_chars=120))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [
+        (n, n, 0) for n in range(len(items))
+    ]
+
+
 def test_empty_tables(spark):
     assert not flag_contaminated(documents(spark, ["a"]), benchmark_of(spark, [])).first().n_items
     assert flag_contaminated(documents(spark, []), benchmark_of(spark, [(1, "a" * 30)])).isEmpty()
