@@ -7,11 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from ampcast.models import splits
-from ampcast.models.boosted import FEATURES, BoostingSpec, fit_models, with_features
+from ampcast.models import histograms, splits
+from ampcast.models.boosted import FEATURES, BoostingSpec, ModelPair, fit_models, with_features
 from ampcast.models.registry import ModelRegistry
 from ampcast.operators.features import MODEL_INPUTS, scorable, training_table
 from ampcast.operators.forecasts import PREDICTIONS
@@ -114,6 +117,42 @@ def test_a_split_is_learnt_wherever_the_data_puts_it(spark):
     assert auc(cases.plug_future, cases.plug_probability) > 0.95 and mae(cases) < 1
 
 
+def random_cases(spark, count):
+    rng = np.random.default_rng(2)
+    cases = pd.DataFrame(rng.uniform(0, 100, (count, len(MODEL_INPUTS))), columns=MODEL_INPUTS)
+    cases["hour"] //= 4
+    cases["plug_future"] = (rng.uniform(0, 125, count) < cases.soc + cases.hour).astype(int)
+    cases["energy_to_full_future"] = rng.normal(100 - cases.soc + cases.soc_delta / 5)
+    return spark.createDataFrame(pa.Table.from_pandas(cases))
+
+
+def test_the_models_are_those_that_spark_ml_fits(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "CHECKPOINT_TREES", 2)
+    monkeypatch.setattr("ampcast.models.boosted._MIN_TASK_ROWS", 1000)
+    rows = random_cases(spark, 3000)
+    settings = dict(
+        featuresCol=FEATURES, maxIter=4, stepSize=0.3, maxBins=255, minInstancesPerNode=20
+    )
+    plug = GBTClassifier(labelCol="plug_future", **settings).setProbabilityCol("_chances")
+    energy = GBTRegressor(labelCol="energy_to_full_future", predictionCol="_energy", **settings)
+    expected = ModelPair(plug.fit(with_features(rows)), energy.fit(with_features(rows)))
+    assert_same_rows(fit_models(rows, BoostingSpec(4, 0.3)).score(rows), expected.score(rows))
+
+
+def test_a_tree_level_of_both_models_takes_one_pass(spark):
+    rows, context = random_cases(spark, 1000), spark.sparkContext
+
+    def jobs(trees):
+        context.setLocalProperty("spark.jobGroup.id", f"{trees} trees")
+        try:
+            fit_models(rows, BoostingSpec(trees, depth=3))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{trees} trees"))
+
+    assert 0 < jobs(5) - jobs(1) <= 4 * 3 + 2
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
