@@ -36,11 +36,13 @@ class StoredTable:
         spark: The session.
         path: The table's folder.
         partition_by: A date column that is never null, or None for a table rewritten whole.
+        rebalance: Whether to shuffle rows by date for writing; needless if they come that way.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
@@ -80,7 +82,7 @@ class StoredTable:
         if set(files.child_names(self.spark, f"{self.path}/data")) - {"slot=0"}:
             raise FileExistsError(f"{self.path} holds data that no manifest accounts for.")
         first_slot = self._folder(_WHOLE, 0)
-        save_table(rows, first_slot, self.partition_by)
+        save_table(rows, first_slot, self.partition_by, rebalance=self.rebalance)
         names = [_WHOLE]
         if self.partition_by:
             names = [name.partition("=")[2] for name in files.child_names(self.spark, first_slot)]
@@ -167,8 +169,10 @@ class StoredTable:
             return
         name = F.col(self.partition_by).cast("string")
         slot = name.isin([n for n in slots if slots[n]]).cast("int")
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        rows = rows.where(name.isin(list(slots))).hint("rebalance", self.partition_by)
+        rows = rows.where(name.isin(list(slots)))
+        if self.rebalance:
+            # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.withColumn("slot", slot).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.path}/data", mode=mode, partitionBy=["slot", self.partition_by])
 

@@ -43,9 +43,18 @@ def with_arrival(readings: DataFrame) -> DataFrame:
     return checkpoint(readings.withColumn("seq", F.monotonically_increasing_id()))
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """The rows of the clean series, for work that does not look at neighbours."""
-    latest = keep_latest(identified(with_arrival(readings)), READING_KEY, ["seq"])
+def clean_readings(readings: DataFrame, together: str | None = None) -> DataFrame:
+    """The rows of the clean series, for work that does not look at neighbours.
+
+    ``together`` may name a column that follows from vehicle and time, such as the date. Its values
+    then come in long sorted runs, and can be written as partitions without another shuffle.
+    """
+    rows = with_arrival(readings)
+    if together:
+        runs = slice_groups(rows, [together], READING_KEY, required=READING_KEY, version="seq")
+        latest = runs.result()
+    else:
+        latest = keep_latest(identified(rows), READING_KEY, ["seq"])
     return latest.drop(*added_arrival(readings))
 
 

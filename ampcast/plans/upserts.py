@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ampcast.functions.clock import instant
@@ -24,6 +24,8 @@ from ampcast.sources import messages
 from ampcast.sources.tables import holds_csv, locate, read_table
 from ampcast.sources.telemetry import read_telemetry, read_telemetry_files
 
+_STORED_READING = (*CORE_COLUMNS, "received_at", "origin", "reading_date")
+
 
 @intermediates_scope()
 def merge_edge_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -32,10 +34,12 @@ def merge_edge_uploads(spark: SparkSession, source: str, output: str | None = No
     The first run stores the clean telemetry. ``origin`` tells whether a row was kept from it,
     inserted by an upload or replaced by an upload that was received later.
     """
-    table = StoredTable(spark, output or scratch_folder(spark, "telemetry"), "reading_date")
+    output = output or scratch_folder(spark, "telemetry")
+    table = StoredTable(spark, output, "reading_date", rebalance=False)
     if not table.exists():
-        clean = clean_readings(read_telemetry(spark, source, ["received_at"])).drop("seq")
-        table.overwrite(with_reading_date(clean.withColumn("origin", F.lit("kept"))))
+        readings = with_reading_date(read_telemetry(spark, source, ["received_at"]))
+        clean = clean_readings(readings, "reading_date").withColumn("origin", F.lit("kept"))
+        table.overwrite(clean.select(*_STORED_READING))
     parsed = materialize(messages.parse_messages(read_table(spark, source, "edge_messages")))
     table.merge(with_reading_date(messages.accepted(parsed)), _apply_uploads)
     return table.read().drop("reading_date")
@@ -100,19 +104,20 @@ def _load(
 
 
 def _apply_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Match the two in ranges of dates, so that the result can be written as it lies."""
     keys = ["reading_date", *READING_KEY]
-    values = ["is_plugged_in", "soc", "received_at"]
     newest = keep_latest(uploads, keys, messages.UPLOAD_ORDER)
-    old, new = F.col("old"), F.col("new")
-    merged = (
-        F.when(old.isNull(), new.withField("origin", F.lit("inserted")))
-        .when(new["received_at"] > old["received_at"], new.withField("origin", F.lit("replaced")))
-        .otherwise(old)
-    )
+    newest = newest.withColumn("origin", F.lit(None).cast("string")).select(*_STORED_READING)
+    # An upload has no origin yet. It wins only if it is known to be later than the stored row.
+    is_incomparable = F.isnotnull("origin") & F.isnull("received_at")
+    order = is_incomparable.desc(), F.desc("received_at"), F.desc("origin")
+    best_first = Window.partitionBy(*keys).orderBy(*order)
+    rival = F.lead("origin").over(best_first)
+    origin = F.coalesce("origin", F.when(rival.isNull(), "inserted").otherwise("replaced"))
     return (
-        stored.select(*keys, F.struct(*values, "origin").alias("old"))
-        .join(newest.select(*keys, F.struct(*values).alias("new")), keys, "full")
-        .withColumn("merged", merged)
-        .select(*keys, "merged.*")
-        .select(*CORE_COLUMNS, "received_at", "origin", "reading_date")
+        stored.unionByName(newest)
+        .repartitionByRange(*keys)
+        .withColumns({"place": F.row_number().over(best_first), "origin": origin})
+        .where("place = 1")
+        .select(*_STORED_READING)
     )
