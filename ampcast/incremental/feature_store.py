@@ -27,8 +27,11 @@ class FeatureStore:
 
     @property
     def features(self) -> StoredTable:
-        """The training rows, partitioned by ``reading_date``."""
-        return StoredTable(self.spark, f"{self.path}/features", "reading_date")
+        """The training rows, partitioned by ``reading_date``.
+
+        They are twice as wide as readings, so each task writes its own instead of shuffling them.
+        """
+        return StoredTable(self.spark, f"{self.path}/features", "reading_date", rebalance=False)
 
     @property
     def ledger(self) -> StoredTable:

@@ -22,6 +22,9 @@ MAX_APPENDS = 16
 # The name of the only partition of a table that has no partition column.
 _WHOLE = ""
 
+# Keys are narrow, so more of them fit a broadcast's bytes.
+_key_join = partial(lookup_join, broadcast_share=2)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -128,19 +131,21 @@ class StoredTable:
         """Within ``scope``, a table of distinct keys, put ``rows`` in place of the stored rows.
 
         Rows outside the scope are ignored, except by a new table, which takes them all. Partitions
-        whose content comes out the same are not written.
+        whose content comes out the same, by a 64-bit checksum per key, are not written.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         self._check_columns(rows)
-        scope = materialize(scope)
-        rows = lookup_join(materialize(rows), scope, scope.columns, "left_semi")
+        scope, rows = materialize(scope), materialize(rows)
         by_partition = self.partition_by in scope.columns
         stored = self.read_partitions_of(scope) if by_partition else self.read()
-        outgoing = lookup_join(stored, scope, scope.columns, "left_semi")
-        staying = lookup_join(stored, scope, scope.columns, "left_anti")
-        self._rewrite(staying.unionByName(rows), self.partitions_of(_differences(outgoing, rows)))
+        keys = list(dict.fromkeys(filter(None, [*scope.columns, self.partition_by])))
+        changed = _differing_keys(stored, rows, keys).join(scope, scope.columns, "left_semi")
+        changed = materialize(changed)
+        partitions = [] if changed.isEmpty() else self.partitions_of(changed)
+        staying = _key_join(self.read(partitions), changed, keys, "left_anti")
+        self._rewrite(staying.unionByName(_key_join(rows, changed, keys, "left_semi")), partitions)
 
     def _rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Give ``partitions`` their share of ``rows`` as their new content."""
@@ -201,7 +206,9 @@ class StoredTable:
             raise ValueError(f"{self.path} has columns {stored}, not {dict(rows.dtypes)}.")
 
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that occur more often in one table than in the other."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    return signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+def _differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows are not the same in both tables. Only checksums are shuffled."""
+    # A hash skips nulls, and alone would not tell which column holds a value.
+    checksum = F.xxhash64(*new.columns, *map(F.isnull, new.columns)).cast("decimal(28)")
+    signed = new.select(*keys, checksum.alias("_sum")).union(old.select(*keys, -checksum))
+    return signed.groupBy(*keys).agg(F.sum("_sum").alias("_sum")).where("_sum != 0").drop("_sum")

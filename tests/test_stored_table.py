@@ -55,6 +55,14 @@ def test_replacing_can_empty_a_date_and_skips_dates_that_stay_the_same(spark, ta
     assert files_of(tmp_path, MONDAY) == untouched
 
 
+def test_replacing_notices_a_value_that_moves_to_another_column(spark, tmp_path):
+    table, schema = StoredTable(spark, str(tmp_path)), "key string, low int, high int"
+    table.overwrite(small_table(spark, [("a", 1, None)], schema))
+    moved = small_table(spark, [("a", None, 1)], schema)
+    table.replace(moved.select("key"), moved)
+    assert content(table) == [("a", None, 1)]
+
+
 def test_overwriting_leaves_nothing_behind(spark, any_table):
     any_table.overwrite(rows(spark, ("z", WEDNESDAY, 1)))
     assert content(any_table) == [("z", WEDNESDAY, 1)]

@@ -12,6 +12,7 @@ from ampcast.plans import monitoring, upserts, upserts_sql
 from ampcast.sources.telemetry import read_telemetry
 from tests.builders import DAY, at, awkward_tables, column, land, write_fleet
 from tests.comparing import JOBS, assert_same_rows, run_sql, statement_of
+from tests.plans import record_writes, shuffles
 
 
 @pytest.mark.parametrize(
@@ -91,3 +92,12 @@ def test_a_file_of_backfilled_rows_is_applied_and_no_file_twice(spark, tmp_path,
     monkeypatch.delattr(FeatureStore, "apply")
     result = upserts.feature_store_refresh(spark, str(source), str(tmp_path / "store"))
     assert_same_rows(result, run_sql(upserts_sql.FEATURE_STORE_REFRESH, source))
+
+
+def test_finished_training_rows_are_not_shuffled(spark, tmp_path, monkeypatch):
+    rows = [(n, "a", at(90 * n), True, 1.0 * n, at(40 * DAY * (n == 30))) for n in range(40)]
+    source, writes = write_fleet(tmp_path, telemetry=rows), record_writes(spark, monkeypatch)
+    result = upserts.feature_store_refresh(spark, source)
+    # Readings are shuffled for the first build and for the increment, and nothing for the rewrite.
+    assert [len(shuffles(plan)) for columns, plan in writes if "soc_lag_1" in columns] == [1, 1, 0]
+    assert_same_rows(result, run_sql(upserts_sql.FEATURE_STORE_REFRESH, source))
