@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ampcast.llm import line_dedup
 from ampcast.llm.line_dedup import LineMatching, dedup_lines, fingerprints
@@ -100,6 +101,24 @@ def test_nine_in_ten_similar_pairs_are_found_whatever_the_kind_of_edit(spark):
     assert recalls.min() >= 0.9, recalls
 
 
+def test_no_pair_of_lines_is_aligned_twice(spark, monkeypatch):
+    prose, band_keys, verified, aligned = Prose(6), line_dedup.band_keys, line_dedup._verified, []
+    lines = [prose(40) for _ in range(20)]
+    # The edits are made up, and so are two bands that unrelated lines share, as in a large corpus.
+    lines += [prose.reworded(line, 1) for line in lines[:5]]
+    shared = {"band_0": F.lit(-1).cast("long"), "band_1": -2 - F.pmod("line", F.lit(2))}
+
+    def recording(pairs, *others):
+        aligned.extend(map(tuple, pairs.select("x.line", "y.line").collect()))
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "band_keys", lambda *args: band_keys(*args).withColumns(shared))
+    monkeypatch.setattr(line_dedup, "_verified", recording)
+    rows = by_id(dedup_lines(documents(spark, lines)))
+    assert [rows[n]["n_removed"] for n in range(25)] == [0] * 20 + [1] * 5
+    assert len(aligned) == len(set(aligned)) > 100
+
+
 def test_all_similar_short_lines_are_found(spark):
     prose = Prose(5)
     bases = [prose(5)[: 4 + n % 9] for n in range(60)]
