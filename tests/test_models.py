@@ -26,6 +26,7 @@ from ampcast.sources.telemetry import read_telemetry
 from ampcast.streaming import forecasting
 from tests.builders import at, awkward_tables, land, write_fleet
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import plan_of, shuffles
 
 FEW_TREES = {"trees": 6, "learning_rate": 0.3}
 STUMP = {"trees": 1, "depth": 1}
@@ -153,6 +154,19 @@ def test_a_tree_level_of_both_models_takes_one_pass(spark):
     assert 0 < jobs(5) - jobs(1) <= 4 * 3 + 2
 
 
+def test_retraining_bins_its_rows_before_they_are_shuffled(spark, awkward_fleet, monkeypatch):
+    kind, binned = type(spark.range(0)), []
+    map_in_arrow = kind.mapInArrow
+
+    def recording(rows, *args):
+        binned.append(rows)
+        return map_in_arrow(rows, *args)
+
+    monkeypatch.setattr(kind, "mapInArrow", recording)
+    training.retrain_and_promote(spark, awkward_fleet, **STUMP)
+    assert binned and not any(shuffles(plan_of(rows)) for rows in binned)
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
