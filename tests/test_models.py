@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -167,6 +168,24 @@ def test_retraining_bins_its_rows_before_they_are_shuffled(spark, awkward_fleet,
     assert binned and not any(shuffles(plan_of(rows)) for rows in binned)
 
 
+def is_scored_once_in_batches(plan):
+    return plan.count("ArrowEvalPython") == plan.count("predict(") == 1 and "UDF(" not in plan
+
+
+@pytest.mark.parametrize("depth", [0, 5, 6, 9])
+def test_batches_get_the_scores_of_walking_every_tree(spark, depth):
+    rows = random_cases(spark, 3000)
+    pair = fit_models(rows, BoostingSpec(3, 0.3, depth, min_leaf_rows=2))
+    # Half hours lie exactly on the thresholds.
+    rows = rows.union(rows.withColumn("hour", F.col("hour") + 0.5))
+    rows = rows.union(rows.withColumn("soc", F.lit(float("inf"))))
+    walked = pair.energy.transform(pair.plug.transform(with_features(rows)))
+    expected = walked.select(*rows.columns, vector_to_array(F.col("_chances"))[1], "_energy")
+    scored = pair.score(rows)
+    assert ("UDF(" in plan_of(pair.score(rows.repartition(2)))) == (depth > 6)
+    np.testing.assert_allclose(frame(scored).values, frame(expected).values, 1e-12, 1e-12)
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
