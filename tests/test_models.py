@@ -186,6 +186,18 @@ def test_batches_get_the_scores_of_walking_every_tree(spark, depth):
     np.testing.assert_allclose(frame(scored).values, frame(expected).values, 1e-12, 1e-12)
 
 
+def test_blocks_keep_the_gradients_of_their_scores_over_many_trees():
+    rng = np.random.default_rng(3)
+    bins, plug, energy = rng.integers(0, 8, (1, 500)), rng.integers(0, 2, 500), rng.random(500)
+    block, scores = histograms.Block(bins, np.stack([4 * plug - 2, 2 * energy])), np.zeros(500)
+    for last, (left, right) in zip(rng.integers(0, 7, 200), rng.uniform(-4, 4, (200, 2))):
+        tree = histograms.Tree(0.05, {1: (2, 0), 2: (1, left), 3: (1, right)}, {1: (0, last, 1)})
+        block = histograms._advance((tree, tree), block)
+        scores += 0.05 * np.where(bins[0] <= last, left, right)
+    expected = 4 * (plug - 1 / (1 + np.exp(-2 * scores))), 2 * (energy - scores)
+    np.testing.assert_allclose(block.gradients, expected, 0, 1e-10)
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
