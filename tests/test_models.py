@@ -1,5 +1,6 @@
 """Fitted models, judged by accuracy on held-out rows and against plain numpy."""
 
+import gc
 import json
 import shutil
 from datetime import date, datetime
@@ -23,6 +24,7 @@ from ampcast.plans import preparation_sql, scoring, training
 from ampcast.plans.shared_sql import CLEAN, PREPARED
 from ampcast.plans.training import Trial
 from ampcast.runtime.session import small_table
+from ampcast.runtime.shipping import supply_library
 from ampcast.sources.telemetry import read_telemetry
 from ampcast.streaming import forecasting
 from tests.builders import at, awkward_tables, land, write_fleet
@@ -198,6 +200,14 @@ def test_blocks_keep_the_gradients_of_their_scores_over_many_trees():
     np.testing.assert_allclose(block.gradients, expected, 0, 1e-10)
 
 
+def test_summing_tasks_spare_their_workers_from_collecting_imports(spark):
+    def add(sums, block):
+        sums += gc.get_freeze_count() > len(gc.get_objects())
+
+    supply_library(spark)
+    assert histograms._total(spark.sparkContext.parallelize(range(4), 4), (1,), add) == 4
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
