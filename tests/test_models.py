@@ -208,6 +208,10 @@ def test_summing_tasks_spare_their_workers_from_collecting_imports(spark):
     assert histograms._total(spark.sparkContext.parallelize(range(4), 4), (1,), add) == 4
 
 
+def test_held_out_rows_are_scored_once_for_all_their_columns(spark, awkward_fleet):
+    assert is_scored_once_in_batches(plan_of(training.holdout_predictions(spark, awkward_fleet, 1)))
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
