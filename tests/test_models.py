@@ -29,7 +29,7 @@ from ampcast.sources.telemetry import read_telemetry
 from ampcast.streaming import forecasting
 from tests.builders import at, awkward_tables, land, write_fleet
 from tests.comparing import assert_same_rows, run_sql
-from tests.plans import plan_of, shuffles
+from tests.plans import plan_of, record_writes, shuffles
 
 FEW_TREES = {"trees": 6, "learning_rate": 0.3}
 STUMP = {"trees": 1, "depth": 1}
@@ -212,6 +212,12 @@ def test_held_out_rows_are_scored_once_for_all_their_columns(spark, awkward_flee
     assert is_scored_once_in_batches(plan_of(training.holdout_predictions(spark, awkward_fleet, 1)))
 
 
+def test_models_from_storage_score_in_batches_too(spark, awkward_fleet, trained, monkeypatch):
+    writes = record_writes(spark, monkeypatch)
+    scoring.score_latest_readings(spark, awkward_fleet, trained[0])
+    assert is_scored_once_in_batches(writes[-1][1])
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
