@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ampcast.models import histograms, splits
 from ampcast.models.boosted import FEATURES, BoostingSpec, ModelPair, fit_models, with_features
 from ampcast.models.registry import ModelRegistry
+from ampcast.models.tree_sums import tree_sum
 from ampcast.operators.features import MODEL_INPUTS, scorable, training_table
 from ampcast.operators.forecasts import PREDICTIONS
 from ampcast.plans import preparation_sql, scoring, training
@@ -218,6 +219,20 @@ def test_models_from_storage_score_in_batches_too(spark, awkward_fleet, trained,
     assert is_scored_once_in_batches(writes[-1][1])
 
 
+def test_a_stream_prepares_each_model_once(spark, trained, tmp_path, monkeypatch):
+    telemetry, models = awkward_tables()["telemetry"], []
+
+    def recording(model):
+        models.append(model)
+        return tree_sum(model)
+
+    monkeypatch.setattr("ampcast.models.boosted.tree_sum", recording)
+    for delivery in (telemetry[::2], telemetry[1::2]):
+        land(tmp_path, "telemetry", delivery)
+    live = forecasting.stream_scores(spark, str(tmp_path), files_per_batch=1, models=trained[0])
+    assert live.count() and len(models) == 2
+
+
 def test_the_edge_table_scores_like_the_models(spark, small_fleet, trained, prepared, tmp_path):
     nodes = frame(training.export_edge_models(spark, small_fleet, trained[0], str(tmp_path)))
     nodes = nodes.set_index(["model_name", "tree", "node"])
