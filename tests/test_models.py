@@ -2,7 +2,9 @@
 
 import gc
 import json
+import pickle
 import shutil
+import tracemalloc
 from datetime import date, datetime
 from pathlib import Path
 
@@ -209,6 +211,40 @@ def test_summing_tasks_spare_their_workers_from_collecting_imports(spark):
     assert histograms._total(spark.sparkContext.parallelize(range(4), 4), (1,), add) == 4
 
 
+@pytest.mark.parametrize("term", [0.1 + 3j, -2j / 3, (2**24 + 1) * 1j, -0.7])
+def test_tasks_send_only_their_filled_bins_and_lose_nothing(spark, monkeypatch, term):
+    blocks, sent = spark.sparkContext.parallelize(range(4), 4), []
+    collect, expected = type(blocks).collect, np.zeros((16, 7, 255), complex)
+
+    def add(sums, block):
+        sums[block : block + 2, :, ::9] += term
+
+    def recording(results):
+        sent.append(collect(results))
+        return sent[-1]
+
+    for block in range(4):
+        add(expected, block)
+    supply_library(spark)
+    monkeypatch.setattr(type(blocks), "collect", recording)
+    np.testing.assert_array_equal(histograms._total(blocks, expected.shape, add), expected)
+    assert len(pickle.dumps(sent[0])) < expected.nbytes / 10
+
+
+def test_finding_the_leaves_takes_memory_by_depth_rather_than_by_node():
+    bins = np.random.default_rng(4).integers(0, 2, (7, 40_000), np.uint8)
+    inner = {node: (node.bit_length() - 1, 0, 1) for node in range(1, 128)}
+    tree = histograms.Tree(1, {node: (1, node) for node in range(1, 256)}, inner)
+    tracemalloc.start()
+    try:
+        steps, places = histograms._leaves(tree, bins)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(steps[places], 128 + 2 ** np.arange(6, -1, -1) @ bins)
+    assert peak < 16 * bins.shape[1]
+
+
 def test_held_out_rows_are_scored_once_for_all_their_columns(spark, awkward_fleet):
     assert is_scored_once_in_batches(plan_of(training.holdout_predictions(spark, awkward_fleet, 1)))
 
