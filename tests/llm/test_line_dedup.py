@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ampcast.llm import line_dedup
 from ampcast.llm.line_dedup import LineMatching, dedup_lines, fingerprints
+from ampcast.runtime.session import small_table
 from tests.llm.corpora import Prose, by_id, components, documents, with_odd_rows
 
 
@@ -119,6 +120,56 @@ def test_no_pair_of_lines_is_aligned_twice(spark, monkeypatch):
     assert len(aligned) == len(set(aligned)) > 100
 
 
+def test_the_pairs_of_a_crowd_are_all_judged_but_never_listed(spark, monkeypatch):
+    prose, verified, listed = Prose(7), line_dedup._verified, []
+    lines = [prose(30)[:120] for _ in range(90)]
+    # The edits are made up, and so are the bands: every line has the same two and no others.
+    texts = dict(enumerate(lines + [prose.mistyped(line, 16) for line in lines[:30]]))
+
+    def band_keys(lines, *_):
+        return lines.selectExpr("line", "-1L AS band_0", "-2L AS band_1")
+
+    def recording(pairs, *others):
+        listed.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "band_keys", band_keys)
+    monkeypatch.setattr(line_dedup, "_verified", recording)
+    expected, links = expected_texts(texts, matching := LineMatching(tile_rows=25))
+    rows = by_id(dedup_lines(documents(spark, texts), matching))
+    assert len(links) == 30
+    assert {doc_id: row["text"] for doc_id, row in rows.items()} == expected
+    assert sum(listed) < 2 * len(texts)
+
+
+def test_the_buckets_of_a_lone_pair_become_one_key_and_one_block(spark):
+    entries = [(line, bucket) for line in (7, 8) for bucket in range(-5, 3)] + [(9, -5), (9, -9)]
+    shared = line_dedup._shared(small_table(spark, entries, "line long, bucket long")).distinct()
+    buckets = shared.groupBy("bucket", "pivot").agg(F.sort_array(F.collect_list("line"))).collect()
+    assert sorted((bucket < 0, pivot, lines) for bucket, pivot, lines in buckets) == [
+        (False, 7, [7, 8]),
+        (True, 7, [7, 8]),
+        (True, 7, [7, 8, 9]),
+    ]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 0.95])
+def test_bounds_decide_like_the_whole_distance_with_edits_at_either_end(spark, min_similarity):
+    prose, rows = Prose(8), []
+    for size in range(2, 200):
+        line = prose(60)[:size]
+        # The edits are made up: about as many as the budget allows, all in one run.
+        run = int(size * (1 - min_similarity)) + size % 3
+        filler = "é" * prose.rng.randint(1, run + 1)
+        for other in (filler + line[run:], line[: size - run] + filler, line[run // 2 :] + filler):
+            budget = (1 - min_similarity) * max(size, len(other)) + 1e-9
+            chars = [{"chars": len(text)} for text in (line, other)]
+            rows.append((*chars, line, other, bool(edit_distance(line, other) <= budget)))
+    schema = "x struct<chars long>, y struct<chars long>, text_x string, text_y string, ok boolean"
+    judged = small_table(spark, rows, schema).select("ok", line_dedup._is_similar(min_similarity))
+    assert set(map(tuple, judged.collect())) == {(False, False), (True, True)}
+
+
 def test_all_similar_short_lines_are_found(spark):
     prose = Prose(5)
     bases = [prose(5)[: 4 + n % 9] for n in range(60)]
